@@ -3,9 +3,12 @@
 Layout under the table folder::
 
     data/_snapshot=<id>/part-*.parquet   one folder per written state
-    _history/                            one row per version (Parquet)
+    _history/<version>.json              one commit record per version
     _removed/                            snapshot ids removed by retention
 
+A version is committed by creating its history file, which fails if the
+file exists, so two writers can never both commit the same version.
+
 Every change writes a complete new snapshot (copy on write); a version is a
 history row naming the snapshot that holds its state and that state's column
 list, so an old version keeps its old columns after a schema change.
@@ -30,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from tessera.operators import changes
 from tessera.operators.changes import CHANGE_COL
-from tessera.sources.storage import path_exists, remove_owned_folder
+from tessera.sources.storage import create_text_file, path_exists, remove_owned_folder
 
 HISTORY_SCHEMA = (
     "version bigint, timestamp timestamp_ntz, operation string, "
@@ -38,6 +41,7 @@ HISTORY_SCHEMA = (
     "operationMetrics map<string,string>, userMetadata string, "
     "snapshot string, columns string, rows bigint"
 )
+_HISTORY_FIELDS = [f.split()[0] for f in HISTORY_SCHEMA.split(", ")]
 REMOVED_SCHEMA = "snapshot string, removed_at timestamp_ntz, retention_hours double"
 
 DEFAULT_RETENTION_HOURS = 168.0
@@ -59,6 +63,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.clock = clock
         self._history: list[Row] | None = None
+        self._removed: set[str] | None = None
 
     # -- paths -------------------------------------------------------------
     @property
@@ -81,13 +86,14 @@ class VersionedTable:
         if self._history is None:
             rows = []
             if path_exists(self.spark, self._history_dir):
-                rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_dir).collect()
+                rows = self._history_frame().collect()
             self._history = sorted(rows, key=lambda r: r.version)
         return self._history
 
     def refresh(self) -> VersionedTable:
         """Forget cached history, e.g. after another job wrote to the table."""
         self._history = None
+        self._removed = None
         return self
 
     def exists(self) -> bool:
@@ -111,11 +117,13 @@ class VersionedTable:
                 return r
         raise LookupError(f"version {v} does not exist (latest is {h[-1].version})")
 
+    def _history_frame(self) -> DataFrame:
+        return self.spark.read.schema(HISTORY_SCHEMA).json(self._history_dir)
+
     def history(self) -> DataFrame:
         """One row per version, newest first."""
         return (
-            self.spark.read.schema(HISTORY_SCHEMA)
-            .parquet(self._history_dir)
+            self._history_frame()
             .select(
                 "version", "timestamp", "operation", "operationParameters", "readVersion",
                 "isBlindAppend", "operationMetrics", "userMetadata",
@@ -124,10 +132,12 @@ class VersionedTable:
         )
 
     def _removed_snapshots(self) -> set[str]:
-        if not path_exists(self.spark, self._removed_dir):
-            return set()
-        rows = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select("snapshot").collect()
-        return {r.snapshot for r in rows}
+        if self._removed is None:
+            self._removed = set()
+            if path_exists(self.spark, self._removed_dir):
+                rows = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select("snapshot").collect()
+                self._removed = {r.snapshot for r in rows}
+        return self._removed
 
     # -- reads -------------------------------------------------------------
     def schema(self, version: int | str | None = None) -> StructType:
@@ -149,10 +159,11 @@ class VersionedTable:
 
     # -- writes ------------------------------------------------------------
     def _append_history(self, row: dict) -> None:
-        df = self.spark.createDataFrame([row], HISTORY_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._history_dir)
+        record = dict(row)
+        record["timestamp"] = row["timestamp"].isoformat()
+        create_text_file(self.spark, f"{self._history_dir}/{row['version']:020d}.json", json.dumps(record) + "\n")
         h = self._load_history()
-        h.append(Row(**row))
+        h.append(Row(**{k: row[k] for k in _HISTORY_FIELDS}))
 
     def _write_snapshot(self, df: DataFrame) -> tuple[str, dict]:
         snapshot = uuid.uuid4().hex
@@ -318,11 +329,12 @@ class VersionedTable:
             self.spark.createDataFrame(rows, REMOVED_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._removed_dir
             )
+            self._removed = None
         return doomed
 
     def readable_versions(self) -> DataFrame:
         """One row per version: whether its state can still be read."""
-        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_dir).select("version", "snapshot")
+        hist = self._history_frame().select("version", "snapshot")
         if not path_exists(self.spark, self._removed_dir):
             return hist.select("version", F.lit(True).alias("readable"))
         removed = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir)

@@ -31,3 +31,17 @@ def remove_owned_folder(spark: SparkSession, owner_root: str, path: str) -> bool
         raise ValueError(f"refusing to remove {path!r}: not inside {owner_root!r}")
     fs, p = _fs_path(spark, path)
     return bool(fs.delete(p, True))
+
+
+def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create ``path`` holding ``text``; fails if the file already exists.
+
+    Creation without overwrite is atomic on HDFS and local disk, which makes
+    it usable as a commit: two writers cannot both create the same file.
+    """
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
