@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.shop import dedup_latest_orders, distinct_payments
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 NUMERIC_FEATURES = [
@@ -82,9 +83,16 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     )
 
 
-def fit_late_delivery_model(features: DataFrame) -> PipelineModel:
+def fit_late_delivery_model(features: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit on labelled rows, save the pipeline to ``model_dir`` and return the saved model.
+
+    Scoring uses the model as loaded from storage: it is what later jobs
+    would use, and it carries no training summary that ties it to this
+    session.
+    """
     train = with_class_weights(features.filter(F.col("late").isNotNull()))
-    return late_delivery_pipeline().fit(train)
+    late_delivery_pipeline().fit(train).write().overwrite().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def time_cutoff(features: DataFrame, quantile: float = 0.8):
@@ -102,7 +110,9 @@ def order_late_delivery_model(spark: SparkSession, base_dir: str, quantile: floa
     """
     feats = order_features(read_table(spark, base_dir, "shop_orders"), read_table(spark, base_dir, "payments"))
     cutoff = time_cutoff(feats, quantile)
-    model = fit_late_delivery_model(feats.filter(F.col("order_purchase_timestamp") < cutoff))
+    model = fit_late_delivery_model(
+        feats.filter(F.col("order_purchase_timestamp") < cutoff), new_work_dir(spark, "late_delivery_model")
+    )
     scored = model.transform(feats.filter(F.col("order_purchase_timestamp") >= cutoff))
     return scored.select(
         "order_id",
@@ -117,6 +127,8 @@ def held_out_auc(spark: SparkSession, base_dir: str, quantile: float = 0.8) -> f
     """Area under the ROC curve on delivered orders after the cutoff."""
     feats = order_features(read_table(spark, base_dir, "shop_orders"), read_table(spark, base_dir, "payments"))
     cutoff = time_cutoff(feats, quantile)
-    model = fit_late_delivery_model(feats.filter(F.col("order_purchase_timestamp") < cutoff))
+    model = fit_late_delivery_model(
+        feats.filter(F.col("order_purchase_timestamp") < cutoff), new_work_dir(spark, "late_delivery_model")
+    )
     test = model.transform(feats.filter((F.col("order_purchase_timestamp") >= cutoff) & F.col("late").isNotNull()))
     return BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(test)

@@ -63,6 +63,27 @@ def staged_batches(updates: DataFrame) -> DataFrame:
 
 # --- single-change jobs -----------------------------------------------------
 
+def products_name_search(
+    spark: SparkSession, base_dir: str, contains: str = "Drone", prefix: str = "Smart", suffix: str = "9"
+) -> DataFrame:
+    """Flags for names containing, starting with or ending with literal texts (case-sensitive)."""
+    name = F.col("product_name")
+    return _products(spark, base_dir).select(
+        "product_id",
+        "product_name",
+        name.contains(F.lit(contains)).alias("has_text"),
+        name.startswith(F.lit(prefix)).alias("has_prefix"),
+        name.endswith(F.lit(suffix)).alias("has_suffix"),
+    )
+
+
+PRODUCTS_NAME_SEARCH_SQL = """
+SELECT product_id, product_name, contains(product_name, 'Drone') AS has_text,
+       starts_with(product_name, 'Smart') AS has_prefix, suffix(product_name, '9') AS has_suffix
+FROM products
+"""
+
+
 def products_upsert_batch(spark: SparkSession, base_dir: str, batch_id: int = 1) -> DataFrame:
     """Replace matched products with the batch's winning rows, insert new ids."""
     src = batch_changes(_updates(spark, base_dir), batch_id)

@@ -4,8 +4,8 @@ Text files carry no types, so every dataset is read with a declared schema;
 inference costs an extra pass over the data and guesses differently from one
 file to the next. Writers and readers share one option set so a round trip
 is lossless: values keep leading and trailing spaces, NULL is written as an
-empty unquoted field and an empty string as ``""``, and timestamps keep
-microseconds.
+empty unquoted field and an empty string as ``""`` (read back as an empty
+string, not NULL), and timestamps keep microseconds.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options shared by CSV writers and readers so text survives unchanged.
@@ -31,6 +32,20 @@ LOSSLESS_OPTIONS: dict[str, str] = {
 }
 
 
+# Stand-in the parser gives a quoted empty field ("") so it is not confused with
+# NULL, which is written as an empty unquoted field; readers turn it back into
+# an empty string. It holds NUL characters, which text data does not contain.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    cols = [
+        F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+        for c, t in df.dtypes
+    ]
+    return df.select(*cols)
+
+
 def write_csv(df: DataFrame, path: str, options: Mapping[str, str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of CSV files with a header line."""
     opts = dict(LOSSLESS_OPTIONS)
@@ -53,6 +68,7 @@ def csv_scan(
     types are inferred, which costs an extra pass over the files.
     """
     opts = dict(LOSSLESS_OPTIONS)
+    opts["emptyValue"] = _EMPTY_MARK
     opts.update(options or {})
     reader = spark.read.options(**opts)
     if schema is not None:
@@ -61,7 +77,7 @@ def csv_scan(
             reader = reader.option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _restore_empty(reader.csv(path))
 
 
 def csv_landing_load(

@@ -75,3 +75,10 @@ def compare(spark_df, con, sql: str, ordered: bool = False, digits: int = 10) ->
         only_d = list((cd - cs).elements())[:3]
         return False, f"rows differ ({len(s_rows)} vs {len(d_rows)}); spark only {only_s}; duckdb only {only_d}"
     return True, ""
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Write made-up DataFrames as ``<folder>/<name>.parquet`` so jobs can read them."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
