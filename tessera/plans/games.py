@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.reshape import melt
+from tessera.operators.reshape import melt, melt_stack
 from tessera.sources.tables import read_table
 
 
@@ -233,6 +233,20 @@ SELECT title, company, system, production_year, 'revenue' AS measure, revenue AS
 """
 
 
+def games_measures_stack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same long form as :func:`games_measures_long`, through the SQL ``stack`` generator."""
+    return melt_stack(
+        _games(spark, base_dir),
+        ids=["title", "company", "system", "production_year"],
+        values=["production_cost", "revenue"],
+        name_col="measure",
+        value_col="amount",
+    )
+
+
+GAMES_MEASURES_STACK_SQL = GAMES_MEASURES_LONG_SQL
+
+
 def games_title_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     """First four characters and length of each distinct title."""
     return (

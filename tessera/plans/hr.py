@@ -103,6 +103,20 @@ def employees_name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def employees_contact_line(spark: SparkSession, base_dir: str, sep: str = " | ") -> DataFrame:
+    """One contact text per employee: name, e-mail and phone joined, NULL parts skipped."""
+    return _employees(spark, base_dir).select(
+        "employee_id",
+        F.concat_ws(sep, full_name(), F.col("email"), F.col("phone_number")).alias("contact"),
+    )
+
+
+EMPLOYEES_CONTACT_LINE_SQL = """
+SELECT employee_id, concat_ws(' | ', first_name || ' ' || last_name, email, phone_number) AS contact
+FROM employees
+"""
+
+
 def employees_padded_ids(spark: SparkSession, base_dir: str, id_width: int = 12, name_width: int = 20) -> DataFrame:
     """Zero-padded id text and dot-padded surname, both cut to width."""
     return _employees(spark, base_dir).select(

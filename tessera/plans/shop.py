@@ -529,6 +529,19 @@ SELECT * FROM shop_orders WHERE order_status = 'invoiced' AND year(order_approve
 """
 
 
+DEFAULT_ORDER_PREDICATE = 'order_status == "canceled" AND order_approved_at IS NOT NULL'
+
+
+def orders_filter_sql(spark: SparkSession, base_dir: str, predicate: str = DEFAULT_ORDER_PREDICATE) -> DataFrame:
+    """Orders matching a predicate written as SQL text (``==`` and double-quoted strings allowed)."""
+    return _orders(spark, base_dir).filter(predicate)
+
+
+ORDERS_FILTER_SQL_SQL = """
+SELECT * FROM shop_orders WHERE order_status = 'canceled' AND order_approved_at IS NOT NULL
+"""
+
+
 def orders_first_rows(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
     """Any ``n`` rows; which ones is left to Spark (a limit is the feature)."""
     return _orders(spark, base_dir).limit(n)
