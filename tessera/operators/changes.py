@@ -5,7 +5,7 @@ Semantics follow the usual lakehouse MERGE/UPDATE/DELETE rules:
 * A condition that evaluates to NULL changes nothing (``coalesce(cond, false)``).
 * Every assignment reads the old row, so all assignments of one change are
   applied in a single projection and cast to the target's column types.
-* A match is found with presence flags from a full outer join, not from key
+* A match is found with a presence flag from the join, not from key
   nullness, because the target may hold NULL keys. NULL keys never match, so
   such source rows are inserted and such target rows pass through untouched.
 * Several source rows matching one target row is an error; it is detected
@@ -98,6 +98,15 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     The change column ``_change`` marks each output row as inserted, updated
     or copied; deleted rows are dropped. Callers project it away or use it for
     metrics.
+
+    Planned as two joins rather than one full outer join: target rows are
+    left-joined to the source (updated, deleted or copied), and source rows
+    without a target match are found with an anti join against the target's
+    key columns (inserted). A change batch is usually small next to the table,
+    so the first join broadcasts the source and the whole table is never
+    shuffled; the second reads only the target's key columns. Spark and
+    adaptive execution choose broadcast or shuffle for each join from the
+    measured sizes.
     """
     keys = list(spec.on)
     if spec.evolve_schema:
@@ -115,19 +124,16 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     if not spec.source_unique:
         src = src.withColumn("_s_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     src = src.withColumn("_s_present", F.lit(True))
-    tgt = t_keyed.withColumn("_t_present", F.lit(True))
 
-    t = tgt.alias("t")
-    s = src.alias("s")
-    cond = None
-    for k in keys:
-        c = F.col(f"t.{k}") == F.col(f"s.{k}")
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
+    def on(left: str, right: str) -> Column:
+        cond = None
+        for k in keys:
+            c = F.col(f"{left}.{k}") == F.col(f"{right}.{k}")
+            cond = c if cond is None else cond & c
+        return cond
 
-    t_here = F.col("t._t_present").isNotNull()
-    s_here = F.col("s._s_present").isNotNull()
-    matched = t_here & s_here
+    joined = t_keyed.alias("t").join(src.alias("s"), on("t", "s"), "left")
+    matched = F.col("s._s_present").isNotNull()
     if not spec.source_unique:
         matched = F.when(
             matched & (F.col("s._s_n") > 1),
@@ -141,7 +147,6 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     do_delete = matched if spec.delete_matched else F.lit(False)
     if spec.update is not None and spec.delete_matched:
         do_delete = matched & ~upd_hit
-    do_insert = (~t_here & s_here) if spec.insert is not None else F.lit(False)
 
     def update_value(c: str) -> Column:
         if spec.update == "*":
@@ -150,31 +155,32 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
             return _expr(spec.update[c])
         return F.col(f"t.{c}")
 
-    def insert_value(c: str) -> Column:
-        if spec.insert == "*":
-            return F.col(f"s.{c}") if c in source.columns else F.lit(None)
-        if c in spec.insert:
-            return _expr(spec.insert[c])
-        return F.lit(None)
-
     out_cols = []
     for c in tcols:
         v = F.col(f"t.{c}")
         if spec.update is not None:
             v = F.when(do_update, update_value(c)).otherwise(v)
-        if spec.insert is not None:
-            v = F.when(do_insert, insert_value(c)).otherwise(v)
         out_cols.append(v.cast(ttypes[c]).alias(c))
-    change = (
-        F.when(do_delete, F.lit(DELETED))
-        .when(do_insert, F.lit(INSERTED))
-        .when(do_update, F.lit(UPDATED))
-        .when(t_here, F.lit(COPIED))
-    )
-    merged = joined.select(*out_cols, change.alias(CHANGE_COL)).filter(
-        F.col(CHANGE_COL).isNotNull() & (F.col(CHANGE_COL) != DELETED)
-    )
-    return merged.unionByName(t_null.withColumn(CHANGE_COL, F.lit(COPIED)))
+    change = F.when(do_delete, F.lit(DELETED)).when(do_update, F.lit(UPDATED)).otherwise(F.lit(COPIED))
+    kept = joined.select(*out_cols, change.alias(CHANGE_COL)).filter(F.col(CHANGE_COL) != DELETED)
+    result = kept.unionByName(t_null.withColumn(CHANGE_COL, F.lit(COPIED)))
+
+    if spec.insert is not None:
+
+        def insert_value(c: str) -> Column:
+            if spec.insert == "*":
+                return F.col(f"s.{c}") if c in source.columns else F.lit(None)
+            if c in spec.insert:
+                return _expr(spec.insert[c])
+            return F.lit(None)
+
+        target_keys = t_keyed.select(*keys).alias("tk")
+        unmatched = src.alias("s").join(target_keys, on("s", "tk"), "left_anti")
+        inserted = unmatched.select(
+            *[insert_value(c).cast(ttypes[c]).alias(c) for c in tcols], F.lit(INSERTED).alias(CHANGE_COL)
+        )
+        result = result.unionByName(inserted)
+    return result
 
 
 def upsert(target: DataFrame, source: DataFrame, on: Sequence[str], evolve_schema: bool = False,

@@ -48,10 +48,16 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 def paid_per_order(payments: DataFrame) -> DataFrame:
     """Exact total paid per order id, as decimal, from distinct payments.
 
-    Aggregating before any join shrinks payments to one row per order.
+    Payments are hash-partitioned on ``order_id`` once; the de-duplication on
+    (order_id, payment_sequential) and the per-order sum both reuse that
+    partitioning, and so does a later join on ``order_id``. Aggregating before
+    any join shrinks payments to one row per order.
     """
-    return distinct_payments(payments).groupBy("order_id").agg(
-        F.sum(F.col("payment_value").cast(SUM_TYPE)).alias("paid")
+    return (
+        payments.repartition("order_id")
+        .dropDuplicates(["order_id", "payment_sequential"])
+        .groupBy("order_id")
+        .agg(F.sum(F.col("payment_value").cast(SUM_TYPE)).alias("paid"))
     )
 
 
@@ -154,7 +160,13 @@ FROM shop_orders GROUP BY customer_id
 
 
 def _customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _orders(spark, base_dir).select("customer_id", "order_id").distinct()
+    """Distinct (customer, order) pairs, hash-partitioned on ``order_id``.
+
+    Partitioning on the order (not the customer) keeps the hot customer
+    spread out and lets the join with per-order payments run without a
+    further shuffle.
+    """
+    return _orders(spark, base_dir).select("customer_id", "order_id").repartition("order_id").distinct()
 
 
 def customer_spend_profile(spark: SparkSession, base_dir: str) -> DataFrame:
