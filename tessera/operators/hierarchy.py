@@ -63,7 +63,7 @@ def chain_tops(df: DataFrame, node: str = "employee_id", parent: str = "manager_
         )
         .checkpoint()
     )
-    while state.filter(F.col("status") == OPEN).limit(1).count() > 0:
+    while not state.filter(F.col("status") == OPEN).isEmpty():
         done = state.filter(F.col("status") != OPEN)
         open_ = state.filter(F.col("status") == OPEN).alias("o")
         a = state.alias("a")
@@ -109,26 +109,36 @@ def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "m
         F.col("node").alias("d"), F.lit(True).alias("_cyc")
     ).checkpoint()
 
+    has_cycles = not cyclic.isEmpty()
+
     frontier = links.select(F.col("node").alias("d"), F.col("parent").alias("a")).filter(
         F.col("d") != F.col("a")
     )
-    frontier = frontier.join(cyclic, "d", "left").checkpoint()
+    if has_cycles:
+        frontier = frontier.join(cyclic, "d", "left")
+    else:
+        frontier = frontier.withColumn("_cyc", F.lit(None).cast("boolean"))
+    frontier = frontier.checkpoint()
     closure_parts = [frontier.select("d", "a")]
-    seen_cyclic = frontier.filter(F.col("_cyc").isNotNull()).select("d", "a").checkpoint()
+    seen_cyclic = frontier.filter(F.col("_cyc").isNotNull()).select("d", "a").checkpoint() if has_cycles else None
     up = links.select(F.col("node").alias("a"), F.col("parent").alias("a2"))
-    while frontier.limit(1).count() > 0:
+    while not frontier.isEmpty():
         step = frontier.join(up, "a").select("d", F.col("a2").alias("a"), "_cyc").filter(F.col("d") != F.col("a"))
-        plain = step.filter(F.col("_cyc").isNull())
-        cyc = (
-            step.filter(F.col("_cyc").isNotNull())
-            .select("d", "a")
-            .distinct()
-            .join(seen_cyclic, ["d", "a"], "left_anti")
-            .withColumn("_cyc", F.lit(True))
-        )
-        frontier = plain.unionByName(cyc).checkpoint()
+        if has_cycles:
+            plain = step.filter(F.col("_cyc").isNull())
+            cyc = (
+                step.filter(F.col("_cyc").isNotNull())
+                .select("d", "a")
+                .distinct()
+                .join(seen_cyclic, ["d", "a"], "left_anti")
+                .withColumn("_cyc", F.lit(True))
+            )
+            frontier = plain.unionByName(cyc).checkpoint()
+            seen_cyclic = seen_cyclic.unionByName(frontier.filter(F.col("_cyc").isNotNull()).select("d", "a"))
+            seen_cyclic = seen_cyclic.checkpoint()
+        else:
+            frontier = step.checkpoint()
         closure_parts.append(frontier.select("d", "a"))
-        seen_cyclic = seen_cyclic.unionByName(cyc.select("d", "a")).checkpoint()
 
     closure = closure_parts[0]
     for part in closure_parts[1:]:

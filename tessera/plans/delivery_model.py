@@ -102,17 +102,30 @@ def time_cutoff(features: DataFrame, quantile: float = 0.8):
     return F.timestamp_seconds(F.lit(int(cut))).cast("timestamp_ntz")
 
 
+def materialized_features(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
+    """Order features written once under ``work`` and read back.
+
+    The cutoff, class weights, indexer, training passes and scoring all read
+    the features; writing them once keeps the order de-duplication and the
+    payment join from running again for each of those passes.
+    """
+    path = f"{work}/features"
+    order_features(read_table(spark, base_dir, "shop_orders"), read_table(spark, base_dir, "payments")).write.parquet(
+        path
+    )
+    return spark.read.parquet(path)
+
+
 def order_late_delivery_model(spark: SparkSession, base_dir: str, quantile: float = 0.8) -> DataFrame:
     """Late-delivery probability for orders purchased after the training cutoff.
 
     Columns: order_id, order_purchase_timestamp, late_probability,
     predicted_late, actually_late (NULL while the order is not delivered).
     """
-    feats = order_features(read_table(spark, base_dir, "shop_orders"), read_table(spark, base_dir, "payments"))
+    work = new_work_dir(spark, "late_delivery_model")
+    feats = materialized_features(spark, base_dir, work)
     cutoff = time_cutoff(feats, quantile)
-    model = fit_late_delivery_model(
-        feats.filter(F.col("order_purchase_timestamp") < cutoff), new_work_dir(spark, "late_delivery_model")
-    )
+    model = fit_late_delivery_model(feats.filter(F.col("order_purchase_timestamp") < cutoff), f"{work}/model")
     scored = model.transform(feats.filter(F.col("order_purchase_timestamp") >= cutoff))
     return scored.select(
         "order_id",
@@ -125,10 +138,9 @@ def order_late_delivery_model(spark: SparkSession, base_dir: str, quantile: floa
 
 def held_out_auc(spark: SparkSession, base_dir: str, quantile: float = 0.8) -> float:
     """Area under the ROC curve on delivered orders after the cutoff."""
-    feats = order_features(read_table(spark, base_dir, "shop_orders"), read_table(spark, base_dir, "payments"))
+    work = new_work_dir(spark, "late_delivery_model")
+    feats = materialized_features(spark, base_dir, work)
     cutoff = time_cutoff(feats, quantile)
-    model = fit_late_delivery_model(
-        feats.filter(F.col("order_purchase_timestamp") < cutoff), new_work_dir(spark, "late_delivery_model")
-    )
+    model = fit_late_delivery_model(feats.filter(F.col("order_purchase_timestamp") < cutoff), f"{work}/model")
     test = model.transform(feats.filter((F.col("order_purchase_timestamp") >= cutoff) & F.col("late").isNotNull()))
     return BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(test)

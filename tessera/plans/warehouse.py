@@ -66,7 +66,10 @@ def hr_catalog_publish(spark: SparkSession, base_dir: str, database: str | None
         )
     finally:
         spark.catalog.dropTempView(view)
-    spark.table(f"`{db}`.countries").createOrReplaceGlobalTempView(f"{db}_countries")
+    view_name = f"{db}_countries"
+    spark.table(f"`{db}`.countries").createOrReplaceGlobalTempView(view_name)
+    global_db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    spark.newSession().table(f"{global_db}.{view_name}").limit(1).collect()
     return spark.table(f"`{db}`.countries")
 
 
