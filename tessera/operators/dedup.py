@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 _LONG_MAX = 9223372036854775807
 
 
+def wall_clock_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, from its fields.
+
+    Converting through the session time zone would reorder wall-clock times
+    inside a daylight-saving gap; field arithmetic involves no zone.
+    """
+    day = F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return day + clock + seconds
+
+
 def descending_nulls_low(col: Column | str, kind: str) -> Column:
     """A sort key that puts larger values first and NULL last.
 
@@ -25,10 +37,10 @@ def descending_nulls_low(col: Column | str, kind: str) -> Column:
     negated epoch numbers, NULL to the largest long.
     """
     c = F.col(col) if isinstance(col, str) else col
-    if kind in ("timestamp", "timestamp_ntz"):
-        num = F.unix_micros(c.cast("timestamp")) if kind == "timestamp" else F.unix_micros(
-            F.to_utc_timestamp(c.cast("timestamp"), "UTC")
-        )
+    if kind == "timestamp":
+        num = F.unix_micros(c)
+    elif kind == "timestamp_ntz":
+        num = wall_clock_micros(c)
     elif kind == "date":
         num = F.unix_date(c).cast("long")
     else:

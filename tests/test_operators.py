@@ -107,10 +107,17 @@ def test_pick_one_per_key_prefers_latest_non_null(spark):
 
 
 def test_descending_key_is_exact_for_local_timestamps(spark):
-    a, b = dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 3, 10)
-    df = spark.createDataFrame([(a,), (b,)], "ts timestamp_ntz")
-    keys = [r.k for r in df.select(descending_nulls_low("ts", "timestamp_ntz").alias("k")).collect()]
-    assert keys[0] - keys[1] == 40 * 60 * 1_000_000
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; the key must not care.
+        a, b = dt.datetime(2021, 3, 14, 2, 30, 0, 5), dt.datetime(2021, 3, 14, 3, 10)
+        df = spark.createDataFrame([(a,), (b,)], "ts timestamp_ntz")
+        keys = [r.k for r in df.select(descending_nulls_low("ts", "timestamp_ntz").alias("k")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert keys[0] - keys[1] == 40 * 60 * 1_000_000 - 5
+    assert -keys[1] == int((b - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
 
 
 def test_pivot_and_unpivot_round_trip(spark):
