@@ -78,18 +78,19 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, folder: str, verify_inferr
 
     With ``verify_inferred`` the folder is also read with type inference, cast
     back to the declared types, and checked against the declared read with a
-    row count and an order-independent checksum (one aggregation per side, no
-    shuffle of rows). A mismatch raises.
+    row count and an order-independent checksum (both sides aggregated in one
+    job, no shuffle of rows). A mismatch raises.
     """
     write_csv(df, folder)
     declared = csv_scan(spark, folder, df.schema)
     if verify_inferred:
         inferred = csv_scan(spark, folder)
         recast = inferred.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
-        a = _xxhash_digest(declared).collect()[0]
-        b = _xxhash_digest(recast).collect()[0]
-        if (a.n, a.h) != (b.n, b.h):
-            raise ValueError(f"CSV read with inference differs from the declared read: {a} vs {b}")
+        a = _xxhash_digest(declared)
+        b = _xxhash_digest(recast).withColumnsRenamed({"n": "n2", "h": "h2"})
+        r = a.crossJoin(b).collect()[0]
+        if (r.n, r.h) != (r.n2, r.h2):
+            raise ValueError(f"CSV read with inference differs from the declared read: {r}")
     return declared
 
 

@@ -102,3 +102,11 @@ def test_replayed_history_metrics(spark, small_dir):
     for newer, older in zip(h, h[1:]):
         if newer.operation == "MERGE" and newer.batch_id is not None:
             assert newer.rows_after == older.rows_after + newer.inserted
+
+
+def test_merge_with_a_small_batch_does_not_shuffle_the_table(spark, small_dir):
+    df = products.products_upsert_batch(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df)
+    assert "SortMergeJoin" not in text and "FullOuter" not in text
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
