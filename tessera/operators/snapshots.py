@@ -2,22 +2,29 @@
 
 Layout under the table folder::
 
-    data/_snapshot=<id>/part-*.parquet   one folder per written state
+    data/_snapshot=<id>/part-*.parquet   one folder per written part
     _history/<version>.json              one commit record per version
-    _removed/                            snapshot ids removed by retention
+    _layout/                             parts of versions re-based by retention
+    _removed/                            parts removed by retention
+
+A version's state is a list of parts: a full snapshot, optionally followed by
+delta parts. Most changes (overwrite, append, delete, update, general merges)
+write a new full snapshot (copy on write). A plain upsert into a table with
+declared unique keys writes only the upserted rows as a delta part (merge on
+read); reading such a version takes the full snapshot minus the keys the
+deltas touch (an anti join against the deltas' keys, which are small and
+broadcast) plus the latest delta row per key. After ``max_chain`` parts the
+next upsert writes a full snapshot again, which bounds the cost of a read.
 
 A version is committed by creating its history file, which fails if the
-file exists, so two writers can never both commit the same version.
-
-Every change writes a complete new snapshot (copy on write); a version is a
-history row naming the snapshot that holds its state and that state's column
-list, so an old version keeps its old columns after a schema change.
-Restoring writes no data: the new version names the old snapshot. The data
-is written first and the history row last, so a failed write leaves only an
-unreferenced folder that no reader sees.
-
-Limits: one writer at a time; every change costs a full copy of the table;
-the history is small metadata and is read on the driver.
+file exists, so two writers can never both commit the same version. The data
+is written first and the history record last, so a failed write leaves only
+an unreferenced folder that no reader sees. Each version records its own
+column list, so an old version keeps its old columns after a schema change.
+Restoring writes no data: the new version names the old version's parts.
+
+Limits: one writer at a time; copy-on-write changes cost a full copy of the
+table; the history is small metadata and is read on the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +40,22 @@ from pyspark.sql.types import StructType
 
 from tessera.operators import changes
 from tessera.operators.changes import CHANGE_COL
+from tessera.operators.dedup import latest_per_key
 from tessera.sources.storage import create_text_file, path_exists, remove_owned_folder
 
 HISTORY_SCHEMA = (
     "version bigint, timestamp timestamp_ntz, operation string, "
     "operationParameters map<string,string>, readVersion bigint, isBlindAppend boolean, "
     "operationMetrics map<string,string>, userMetadata string, "
-    "snapshot string, columns string, rows bigint"
+    "snapshot string, columns string, rows bigint, parts array<string>, keys array<string>"
 )
 _HISTORY_FIELDS = [f.split()[0] for f in HISTORY_SCHEMA.split(", ")]
 REMOVED_SCHEMA = "snapshot string, removed_at timestamp_ntz, retention_hours double"
+LAYOUT_SCHEMA = "version bigint, parts array<string>, written_at timestamp_ntz"
 
 DEFAULT_RETENTION_HOURS = 168.0
+DEFAULT_MAX_CHAIN = 16
+_POS = "_part_pos"
 
 
 class VersionExpiredError(RuntimeError):
@@ -56,14 +67,29 @@ def _now() -> dt.datetime:
 
 
 class VersionedTable:
-    """A path-addressed table with numbered versions."""
+    """A path-addressed table with numbered versions.
+
+    ``keys`` declares columns that are unique and non-NULL in every row of the
+    table; with it, upserts are stored as delta parts. Without it every change
+    is copy on write.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], dt.datetime] = _now):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        clock: Callable[[], dt.datetime] = _now,
+        keys: Sequence[str] | None = None,
+        max_chain: int = DEFAULT_MAX_CHAIN,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.clock = clock
+        self.keys = list(keys) if keys else None
+        self.max_chain = max_chain
         self._history: list[Row] | None = None
         self._removed: set[str] | None = None
+        self._layout: dict[int, list[str]] | None = None
 
     # -- paths -------------------------------------------------------------
     @property
@@ -78,10 +104,17 @@ class VersionedTable:
     def _removed_dir(self) -> str:
         return f"{self.path}/_removed"
 
+    @property
+    def _layout_dir(self) -> str:
+        return f"{self.path}/_layout"
+
     def _snapshot_dir(self, snapshot: str) -> str:
         return f"{self._data_dir}/_snapshot={snapshot}"
 
-    # -- history -----------------------------------------------------------
+    # -- metadata ----------------------------------------------------------
+    def _history_frame(self) -> DataFrame:
+        return self.spark.read.schema(HISTORY_SCHEMA).json(self._history_dir)
+
     def _load_history(self) -> list[Row]:
         if self._history is None:
             rows = []
@@ -90,10 +123,29 @@ class VersionedTable:
             self._history = sorted(rows, key=lambda r: r.version)
         return self._history
 
+    def _removed_snapshots(self) -> set[str]:
+        if self._removed is None:
+            self._removed = set()
+            if path_exists(self.spark, self._removed_dir):
+                rows = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select("snapshot").collect()
+                self._removed = {r.snapshot for r in rows}
+        return self._removed
+
+    def _layouts(self) -> dict[int, list[str]]:
+        """Parts of versions re-based by retention (latest entry per version)."""
+        if self._layout is None:
+            self._layout = {}
+            if path_exists(self.spark, self._layout_dir):
+                rows = self.spark.read.schema(LAYOUT_SCHEMA).parquet(self._layout_dir).collect()
+                for r in sorted(rows, key=lambda r: r.written_at):
+                    self._layout[r.version] = list(r.parts)
+        return self._layout
+
     def refresh(self) -> VersionedTable:
-        """Forget cached history, e.g. after another job wrote to the table."""
+        """Forget cached metadata, e.g. after another job wrote to the table."""
         self._history = None
         self._removed = None
+        self._layout = None
         return self
 
     def exists(self) -> bool:
@@ -117,8 +169,11 @@ class VersionedTable:
                 return r
         raise LookupError(f"version {v} does not exist (latest is {h[-1].version})")
 
-    def _history_frame(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).json(self._history_dir)
+    def _parts(self, e: Row) -> list[str]:
+        layout = self._layouts().get(e.version)
+        if layout is not None:
+            return layout
+        return list(e.parts) if e.parts else [e.snapshot]
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""
@@ -131,31 +186,54 @@ class VersionedTable:
             .orderBy(F.col("version").desc())
         )
 
-    def _removed_snapshots(self) -> set[str]:
-        if self._removed is None:
-            self._removed = set()
-            if path_exists(self.spark, self._removed_dir):
-                rows = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select("snapshot").collect()
-                self._removed = {r.snapshot for r in rows}
-        return self._removed
-
     # -- reads -------------------------------------------------------------
     def schema(self, version: int | str | None = None) -> StructType:
         return StructType.fromJson(json.loads(self._entry(version).columns))
 
+    def _read_part(self, snapshot: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._snapshot_dir(snapshot))
+
+    def _read_deltas(self, parts: list[str], schema: StructType) -> DataFrame:
+        """All delta parts in one scan, with the version that wrote each row."""
+        names = [f.name for f in schema.fields]
+        delta_schema = StructType(schema.fields).add(_POS, "long")
+        return self.spark.read.schema(delta_schema).parquet(*[self._snapshot_dir(p) for p in parts]).select(
+            *names, _POS
+        )
+
+    def _resolve(self, parts: list[str], schema: StructType, keys: list[str] | None) -> DataFrame:
+        names = [f.name for f in schema.fields]
+        base = self._read_part(parts[0], schema).select(*names)
+        if len(parts) == 1:
+            return base
+        deltas = self._read_deltas(parts[1:], schema)
+        no_key = F.lit(False)
+        for k in keys:
+            no_key = no_key | F.col(k).isNull()
+        # Rows without a key never replace anything; they are kept as written.
+        unkeyed = deltas.filter(no_key).select(*names)
+        latest = latest_per_key(deltas.filter(~no_key), keys, [_POS]).select(*names)
+        touched = latest.select(*keys).alias("_d")
+        cond = None
+        for k in keys:
+            c = F.col(f"_b.{k}") == F.col(f"_d.{k}")
+            cond = c if cond is None else cond & c
+        untouched = base.alias("_b").join(touched, cond, "left_anti")
+        return untouched.unionByName(latest).unionByName(unkeyed)
+
     def read(self, version: int | str | None = None) -> DataFrame:
         """The table's state at ``version`` (latest by default).
 
-        Reads exactly one snapshot folder with the version's own column list,
-        so no partition listing or schema inference runs. A version whose data
-        was removed raises :class:`VersionExpiredError`.
+        Reads the version's parts with its own column list, so no partition
+        listing or schema inference runs. A version whose data was removed by
+        retention raises :class:`VersionExpiredError`.
         """
         e = self._entry(version)
-        if e.snapshot in self._removed_snapshots():
+        parts = self._parts(e)
+        if set(parts) & self._removed_snapshots():
             raise VersionExpiredError(f"version {e.version} of {self.path} was removed by retention")
         schema = StructType.fromJson(json.loads(e.columns))
-        names = [f.name for f in schema.fields]
-        return self.spark.read.schema(schema).parquet(self._snapshot_dir(e.snapshot)).select(*names)
+        return self._resolve(parts, schema, list(e.keys) if e.keys else None)
 
     # -- writes ------------------------------------------------------------
     def _append_history(self, row: dict) -> None:
@@ -163,7 +241,7 @@ class VersionedTable:
         record["timestamp"] = row["timestamp"].isoformat()
         create_text_file(self.spark, f"{self._history_dir}/{row['version']:020d}.json", json.dumps(record) + "\n")
         h = self._load_history()
-        h.append(Row(**{k: row[k] for k in _HISTORY_FIELDS}))
+        h.append(Row(**{k: row.get(k) for k in _HISTORY_FIELDS}))
 
     def _write_snapshot(self, df: DataFrame) -> tuple[str, dict]:
         snapshot = uuid.uuid4().hex
@@ -182,6 +260,28 @@ class VersionedTable:
         measured.write.mode("errorifexists").parquet(self._snapshot_dir(snapshot))
         return snapshot, dict(obs.get)
 
+    def _record(self, version: int, at, operation: str, parameters, metrics: dict, snapshot: str,
+                columns: str, rows: int, parts: list[str], blind_append: bool = False,
+                user_metadata: str | None = None) -> None:
+        h = self._load_history()
+        self._append_history(
+            dict(
+                version=version,
+                timestamp=at or self.clock(),
+                operation=operation,
+                operationParameters={k: str(v) for k, v in (parameters or {}).items()},
+                readVersion=h[-1].version if h else None,
+                isBlindAppend=blind_append,
+                operationMetrics={k: str(v) for k, v in metrics.items()},
+                userMetadata=user_metadata,
+                snapshot=snapshot,
+                columns=columns,
+                rows=int(rows),
+                parts=parts,
+                keys=self.keys,
+            )
+        )
+
     def commit(
         self,
         df: DataFrame,
@@ -191,14 +291,13 @@ class VersionedTable:
         blind_append: bool = False,
         user_metadata: str | None = None,
     ) -> int:
-        """Write ``df`` as the next version; returns the new version number.
+        """Write ``df`` as the full state of the next version; returns its number.
 
         ``df`` may carry the change column from :mod:`tessera.operators.changes`;
         it is stored for metrics but never shown by :meth:`read`.
         """
         h = self._load_history()
         version = h[-1].version + 1 if h else 0
-        read_version = h[-1].version if h else None
         prev_rows = h[-1].rows if h else 0
         schema = StructType([f for f in df.schema.fields if f.name != CHANGE_COL])
         snapshot, m = self._write_snapshot(df)
@@ -210,21 +309,8 @@ class VersionedTable:
                 numTargetRowsCopied=m["copied"],
                 numTargetRowsDeleted=max(prev_rows - m["updated"] - m["copied"], 0),
             )
-        self._append_history(
-            dict(
-                version=version,
-                timestamp=at or self.clock(),
-                operation=operation,
-                operationParameters={k: str(v) for k, v in (parameters or {}).items()},
-                readVersion=read_version,
-                isBlindAppend=blind_append,
-                operationMetrics={k: str(v) for k, v in metrics.items()},
-                userMetadata=user_metadata,
-                snapshot=snapshot,
-                columns=schema.json(),
-                rows=int(m["rows"]),
-            )
-        )
+        self._record(version, at, operation, parameters, metrics, snapshot, schema.json(), m["rows"],
+                     [snapshot], blind_append, user_metadata)
         return version
 
     def create(self, schema: StructType | str, at: dt.datetime | None = None) -> bool:
@@ -258,35 +344,74 @@ class VersionedTable:
         nxt = changes.update_flagged(self.read(), condition, assignments)
         return self.commit(nxt, "UPDATE", {"predicate": str(condition)}, at=at)
 
+    def _delta_eligible(self, source: DataFrame, spec: changes.MergeSpec) -> bool:
+        if not self.keys or list(spec.on) != self.keys or not self.exists():
+            return False
+        plain = (
+            spec.update == "*" and spec.insert == "*" and spec.update_condition is None
+            and not spec.delete_matched and spec.source_unique and not spec.evolve_schema
+        )
+        if not plain:
+            return False
+        e = self._entry(None)
+        if len(self._parts(e)) >= self.max_chain:
+            return False
+        current = [(f.name, f.dataType) for f in self.schema().fields]
+        return [(f.name, f.dataType) for f in source.schema.fields] == current
+
     def merge(self, source: DataFrame, spec: changes.MergeSpec, parameters: Mapping[str, object] | None = None,
               at: dt.datetime | None = None) -> int:
-        nxt = changes.merge(self.read(), source, spec)
         params = {"mergePredicate": " AND ".join(f"t.{k} = s.{k}" for k in spec.on)}
         params.update(parameters or {})
+        if self._delta_eligible(source, spec):
+            return self._upsert_delta(source, params, at)
+        nxt = changes.merge(self.read(), source, spec)
         return self.commit(nxt, "MERGE", params, at=at)
 
+    def _upsert_delta(self, source: DataFrame, parameters: Mapping[str, object], at) -> int:
+        """Store an upsert as a delta part: the source rows, flagged inserted or updated.
+
+        Keys already in the table are found by streaming the stored keys (base
+        and deltas, key columns only) against the small set of source keys;
+        only the source rows are written.
+        """
+        e = self._entry(None)
+        keys = self.keys
+        parts = self._parts(e)
+        schema = self.schema()
+        stored = self._read_part(parts[0], schema).select(*keys)
+        if len(parts) > 1:
+            stored = stored.unionByName(self._read_deltas(parts[1:], schema).select(*keys))
+        present = stored.join(source.select(*keys), keys).distinct().withColumn("_hit", F.lit(True))
+        version = e.version + 1
+        flagged = source.join(present, keys, "left").select(
+            *schema.fieldNames(),
+            F.lit(version).cast("long").alias(_POS),
+            F.when(F.col("_hit"), F.lit(changes.UPDATED)).otherwise(F.lit(changes.INSERTED)).alias(CHANGE_COL),
+        )
+        snapshot, m = self._write_snapshot(flagged)
+        rows_after = e.rows + m["inserted"]
+        metrics = {
+            "numOutputRows": rows_after,
+            "numTargetRowsInserted": m["inserted"],
+            "numTargetRowsUpdated": m["updated"],
+            "numTargetRowsCopied": rows_after - m["inserted"] - m["updated"],
+            "numTargetRowsDeleted": 0,
+            "numSourceRows": m["rows"],
+        }
+        self._record(version, at, "MERGE", parameters, metrics, snapshot, e.columns, rows_after,
+                     parts + [snapshot])
+        return version
+
     def restore(self, version: int | str, at: dt.datetime | None = None) -> int:
         """Make ``version`` current again by adding a new version; no data is copied."""
         e = self._entry(version)
-        if e.snapshot in self._removed_snapshots():
+        parts = self._parts(e)
+        if set(parts) & self._removed_snapshots():
             raise VersionExpiredError(f"version {e.version} of {self.path} was removed by retention")
-        h = self._load_history()
-        new_version = h[-1].version + 1
-        self._append_history(
-            dict(
-                version=new_version,
-                timestamp=at or self.clock(),
-                operation="RESTORE",
-                operationParameters={"version": str(e.version)},
-                readVersion=h[-1].version,
-                isBlindAppend=False,
-                operationMetrics={"numRestoredRows": str(e.rows)},
-                userMetadata=None,
-                snapshot=e.snapshot,
-                columns=e.columns,
-                rows=e.rows,
-            )
-        )
+        new_version = self.latest_version() + 1
+        self._record(new_version, at, "RESTORE", {"version": str(e.version)}, {"numRestoredRows": e.rows},
+                     e.snapshot, e.columns, e.rows, parts)
         return new_version
 
     # -- retention ---------------------------------------------------------
@@ -294,10 +419,30 @@ class VersionedTable:
         """Per version: True if it is current or was superseded within the period."""
         h = self._load_history()
         cutoff = now - dt.timedelta(hours=retention_hours)
-        keep = {}
-        for i, r in enumerate(h):
-            keep[r.version] = i == len(h) - 1 or h[i + 1].timestamp >= cutoff
-        return keep
+        return {r.version: i == len(h) - 1 or h[i + 1].timestamp >= cutoff for i, r in enumerate(h)}
+
+    def _rebase(self, keep: dict[int, bool], now: dt.datetime) -> None:
+        """Give the oldest retained version a full snapshot of its own.
+
+        Retained versions whose parts start with that version's parts are
+        re-pointed at the new snapshot, so the older parts they shared are no
+        longer needed and expired versions stop being readable.
+        """
+        h = self._load_history()
+        retained = [r for r in h if keep[r.version]]
+        oldest = retained[0]
+        old_parts = self._parts(oldest)
+        if len(old_parts) == 1:
+            return
+        full = self.read(oldest.version)
+        snapshot, _ = self._write_snapshot(full)
+        rows = []
+        for r in retained:
+            parts = self._parts(r)
+            if parts[: len(old_parts)] == old_parts:
+                rows.append(dict(version=r.version, parts=[snapshot] + parts[len(old_parts):], written_at=now))
+        self.spark.createDataFrame(rows, LAYOUT_SCHEMA).coalesce(1).write.mode("append").parquet(self._layout_dir)
+        self._layout = None
 
     def vacuum(
         self,
@@ -305,7 +450,7 @@ class VersionedTable:
         now: dt.datetime | None = None,
         enforce_minimum: bool = True,
     ) -> list[str]:
-        """Remove snapshots needed by no version within the retention period.
+        """Remove parts needed by no version within the retention period.
 
         A period under the default minimum (168 hours) is refused unless
         ``enforce_minimum`` is False. The history keeps every row; reading a
@@ -317,11 +462,14 @@ class VersionedTable:
                 "minimum; pass enforce_minimum=False to override"
             )
         now = now or self.clock()
-        h = self._load_history()
         keep = self.retained_versions(retention_hours, now)
-        needed = {r.snapshot for r in h if keep[r.version]}
+        if not all(keep.values()):
+            self._rebase(keep, now)
+        h = self._load_history()
+        needed = {p for r in h if keep[r.version] for p in self._parts(r)}
+        every = {p for r in h for p in self._parts(r)} | {r.snapshot for r in h}
         gone = self._removed_snapshots()
-        doomed = sorted({r.snapshot for r in h if not keep[r.version]} - needed - gone)
+        doomed = sorted(every - needed - gone)
         for snap in doomed:
             remove_owned_folder(self.spark, self.path, self._snapshot_dir(snap))
         if doomed:
@@ -333,12 +481,28 @@ class VersionedTable:
         return doomed
 
     def readable_versions(self) -> DataFrame:
-        """One row per version: whether its state can still be read."""
-        hist = self._history_frame().select("version", "snapshot")
+        """One row per version: whether all of its parts can still be read.
+
+        Joins the history (parts per version, with re-based layouts taking
+        precedence) with the removal log.
+        """
+        hist = self._history_frame().select(
+            "version", F.coalesce("parts", F.array("snapshot")).alias("parts"), F.lit(0).alias("_rank")
+        )
+        if path_exists(self.spark, self._layout_dir):
+            lay = self.spark.read.schema(LAYOUT_SCHEMA).parquet(self._layout_dir).select(
+                "version", "parts", F.lit(1).alias("_rank"), "written_at"
+            )
+            hist = hist.withColumn("written_at", F.lit(None).cast("timestamp_ntz")).unionByName(lay)
+            hist = latest_per_key(hist, ["version"], ["_rank", "written_at"])
+        per_part = hist.select("version", F.explode("parts").alias("snapshot"))
         if not path_exists(self.spark, self._removed_dir):
             return hist.select("version", F.lit(True).alias("readable"))
-        removed = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir)
-        gone = removed.select("snapshot", F.lit(True).alias("_gone")).distinct()
-        return hist.join(gone, "snapshot", "left").select(
-            "version", F.col("_gone").isNull().alias("readable")
+        gone = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select(
+            "snapshot", F.lit(1).alias("_gone")
+        ).distinct()
+        return (
+            per_part.join(gone, "snapshot", "left")
+            .groupBy("version")
+            .agg((F.count("_gone") == 0).alias("readable"))
         )

@@ -183,13 +183,15 @@ def replay_catalog(
     """Create the versioned catalogue if absent, load it, then apply each batch as a version.
 
     Version 0 is empty, version 1 upserts the catalogue, then one MERGE per
-    batch in ascending batch order. Rows without an id are quarantined under
+    batch in ascending batch order. Product ids are unique and non-NULL in the
+    table, so each batch is stored as a delta part holding only its changed
+    rows (a full snapshot is written again every few versions). Rows without an id are quarantined under
     the table folder. Progress is the table's own history: a rerun after a
     stop skips every batch already committed and never applies one twice.
     ``commit_time(batch_id)`` fixes commit times (``None`` for versions 0, 1).
     """
     at = (lambda b: commit_time(b)) if commit_time else (lambda b: None)
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, keys=KEY)
     table.create(products.schema, at=at(None))
     done = {r.operationParameters.get("batch_id") for r in table._load_history() if r.operationParameters}
     if "catalogue" not in {r.operationParameters.get("source") for r in table._load_history() if r.operationParameters}:

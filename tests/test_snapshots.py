@@ -109,3 +109,40 @@ def test_replay_resumes_without_applying_a_batch_twice(spark, scratch):
     assert got[2] == (2, "b", "c1", 2.0, None)
     assert got[3][1] == "new"
     assert spark.read.parquet(f"{path}/_quarantine").count() == 1
+
+
+def test_delta_parts_match_copy_on_write_at_every_version(spark, scratch):
+    import random
+
+    rnd = random.Random(9)
+    schema = "id bigint, name string, price double"
+    keyed = VersionedTable(spark, f"{scratch}/keyed", keys=["id"], max_chain=3)
+    plain = VersionedTable(spark, f"{scratch}/plain")
+    spec = MergeSpec(on=["id"], update="*", insert="*", source_unique=True)
+    for t in (keyed, plain):
+        t.create(schema, at=T0)
+    for b in range(7):
+        ids = rnd.sample(range(12), 4)
+        batch = spark.createDataFrame([(i, f"b{b}", float(b)) for i in ids], schema)
+        at = T0 + dt.timedelta(days=b + 1)
+        keyed.merge(batch, spec, at=at)
+        plain.merge(batch, spec, at=at)
+    parts = [len(keyed._parts(r)) for r in keyed._load_history()]
+    assert max(parts) == 3 and 1 in parts[2:]  # chains grow, then a full snapshot is written again
+    for v in range(8):
+        assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect())), v
+    km = {r.version: r.operationMetrics for r in keyed.history().collect()}
+    pm = {r.version: r.operationMetrics for r in plain.history().collect()}
+    for v in range(1, 8):
+        for m in ("numOutputRows", "numTargetRowsInserted", "numTargetRowsUpdated"):
+            assert km[v][m] == pm[v][m], (v, m)
+    keyed.restore(5, at=T0 + dt.timedelta(days=9))
+    assert sorted(map(tuple, keyed.read().collect())) == sorted(map(tuple, plain.read(5).collect()))
+    keyed.vacuum(168, now=T0 + dt.timedelta(days=12))
+    readable = {r.version: r.readable for r in keyed.readable_versions().collect()}
+    # Version 4 was superseded at day 5, exactly 168 hours before the run, so it stays.
+    assert [v for v, ok in sorted(readable.items()) if ok] == [4, 5, 6, 7, 8]
+    for v in (4, 6):
+        assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect()))
+    with pytest.raises(VersionExpiredError):
+        keyed.read(3)
