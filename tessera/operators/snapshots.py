@@ -34,7 +34,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -348,7 +348,7 @@ class VersionedTable:
         if not self.keys or list(spec.on) != self.keys or not self.exists():
             return False
         plain = (
-            spec.update == "*" and spec.insert == "*" and spec.update_condition is None
+            spec.update == "*" and spec.insert == "*"
             and not spec.delete_matched and spec.source_unique and not spec.evolve_schema
         )
         if not plain:
@@ -364,30 +364,40 @@ class VersionedTable:
         params = {"mergePredicate": " AND ".join(f"t.{k} = s.{k}" for k in spec.on)}
         params.update(parameters or {})
         if self._delta_eligible(source, spec):
-            return self._upsert_delta(source, params, at)
+            return self._upsert_delta(source, params, at, spec.update_condition)
         nxt = changes.merge(self.read(), source, spec)
         return self.commit(nxt, "MERGE", params, at=at)
 
-    def _upsert_delta(self, source: DataFrame, parameters: Mapping[str, object], at) -> int:
-        """Store an upsert as a delta part: the source rows, flagged inserted or updated.
+    def _upsert_delta(self, source: DataFrame, parameters: Mapping[str, object], at, condition=None) -> int:
+        """Store an upsert as a delta part holding only the rows it changes.
 
-        Keys already in the table are found by streaming the stored keys (base
-        and deltas, key columns only) against the small set of source keys;
-        only the source rows are written.
+        The stored rows of the keys the source touches are found with a semi
+        join against the (small) source keys, so the table is streamed, not
+        shuffled. A source row is written when its key is new, or when it
+        matches and ``condition`` (over ``s.`` and ``t.`` columns) holds or is
+        absent; it is flagged inserted or updated.
         """
         e = self._entry(None)
         keys = self.keys
-        parts = self._parts(e)
         schema = self.schema()
-        stored = self._read_part(parts[0], schema).select(*keys)
-        if len(parts) > 1:
-            stored = stored.unionByName(self._read_deltas(parts[1:], schema).select(*keys))
-        present = stored.join(source.select(*keys), keys).distinct().withColumn("_hit", F.lit(True))
+        names = schema.fieldNames()
+        stored = self.read().join(source.select(*keys), keys, "left_semi").withColumn("_t_present", F.lit(True))
+        cond = None
+        for k in keys:
+            c = F.col(f"s.{k}") == F.col(f"t.{k}")
+            cond = c if cond is None else cond & c
+        joined = source.alias("s").join(stored.alias("t"), cond, "left")
+        matched = F.col("t._t_present").isNotNull()
+        if condition is None:
+            apply = F.lit(True)
+        else:
+            cond_col = condition if isinstance(condition, Column) else F.expr(condition)
+            apply = ~matched | F.coalesce(cond_col, F.lit(False))
         version = e.version + 1
-        flagged = source.join(present, keys, "left").select(
-            *schema.fieldNames(),
+        flagged = joined.filter(apply).select(
+            *[F.col(f"s.{c}").alias(c) for c in names],
             F.lit(version).cast("long").alias(_POS),
-            F.when(F.col("_hit"), F.lit(changes.UPDATED)).otherwise(F.lit(changes.INSERTED)).alias(CHANGE_COL),
+            F.when(matched, F.lit(changes.UPDATED)).otherwise(F.lit(changes.INSERTED)).alias(CHANGE_COL),
         )
         snapshot, m = self._write_snapshot(flagged)
         rows_after = e.rows + m["inserted"]
@@ -397,10 +407,9 @@ class VersionedTable:
             "numTargetRowsUpdated": m["updated"],
             "numTargetRowsCopied": rows_after - m["inserted"] - m["updated"],
             "numTargetRowsDeleted": 0,
-            "numSourceRows": m["rows"],
         }
         self._record(version, at, "MERGE", parameters, metrics, snapshot, e.columns, rows_after,
-                     parts + [snapshot])
+                     self._parts(e) + [snapshot])
         return version
 
     def restore(self, version: int | str, at: dt.datetime | None = None) -> int:

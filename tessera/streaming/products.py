@@ -58,7 +58,7 @@ def stream_product_upserts(
     max_files_per_trigger: int = 1,
 ) -> VersionedTable:
     """Start the table as ``products`` (if absent), then apply the feed in micro-batches."""
-    table = VersionedTable(spark, f"{work_dir}/products")
+    table = VersionedTable(spark, f"{work_dir}/products", keys=["product_id"])
     if not table.exists():
         base = products.select(
             *PRODUCT_COLUMNS, F.lit(None).cast("bigint").alias("_batch_id"),

@@ -146,3 +146,23 @@ def test_delta_parts_match_copy_on_write_at_every_version(spark, scratch):
         assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect()))
     with pytest.raises(VersionExpiredError):
         keyed.read(3)
+
+
+def test_conditional_delta_upsert_matches_copy_on_write(spark, scratch):
+    schema = "id bigint, name string, rank bigint"
+    keyed = VersionedTable(spark, f"{scratch}/keyed", keys=["id"])
+    plain = VersionedTable(spark, f"{scratch}/plain")
+    spec = MergeSpec(on=["id"], update="*", insert="*", update_condition="s.rank > t.rank", source_unique=True)
+    start = spark.createDataFrame([(1, "a", 5), (2, "b", None), (3, "c", 1)], schema)
+    for t in (keyed, plain):
+        t.overwrite(start, at=T0)
+    for rows in ([(1, "x", 4), (2, "y", 0), (4, "new", 1)], [(1, "z", 6), (3, "w", None), (4, "n2", 0)]):
+        batch = spark.createDataFrame(rows, schema)
+        keyed.merge(batch, spec, at=T0)
+        plain.merge(batch, spec, at=T0)
+    for v in range(3):
+        assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect())), v
+    assert len(keyed._parts(keyed._entry(None))) == 3
+    k = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in keyed.history().collect()}
+    p = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in plain.history().collect()}
+    assert k[1] == p[1] and k[2] == p[2]
