@@ -628,9 +628,12 @@ def shop_orders_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """(order id, reason) for every rule broken by some row of the order.
 
     Clean rows and quarantined rows with their reasons are written in one
-    pass under a fresh job folder; per-reason counts come from the quarantine.
+    pass under a fresh job folder; a report of failing rows per reason is
+    written beside them from the quarantine.
     """
-    checked = check_rules(_orders(spark, base_dir), order_rules(), new_work_dir(spark, "shop_orders_validate"))
+    work = new_work_dir(spark, "shop_orders_validate")
+    checked = check_rules(_orders(spark, base_dir), order_rules(), f"{work}/checked")
+    checked.reason_counts().write.parquet(f"{work}/reason_counts")
     return checked.failures("order_id")
 
 
