@@ -381,7 +381,17 @@ class VersionedTable:
         keys = self.keys
         schema = self.schema()
         names = schema.fieldNames()
-        stored = self.read().join(source.select(*keys), keys, "left_semi").withColumn("_t_present", F.lit(True))
+        if condition is None:
+            # Only whether a key exists matters: probe the stored key columns
+            # (base and deltas, no resolution) with the small set of source keys.
+            parts = self._parts(e)
+            stored = self._read_part(parts[0], schema).select(*keys)
+            if len(parts) > 1:
+                stored = stored.unionByName(self._read_deltas(parts[1:], schema).select(*keys))
+            stored = stored.join(source.select(*keys), keys).distinct()
+        else:
+            stored = self.read().join(source.select(*keys), keys, "left_semi")
+        stored = stored.withColumn("_t_present", F.lit(True))
         cond = None
         for k in keys:
             c = F.col(f"s.{k}") == F.col(f"t.{k}")
