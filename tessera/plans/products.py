@@ -4,8 +4,9 @@ The catalogue (``products``) has one row per product id. The change feed
 (``product_updates``) carries full new product states in numbered batches; a
 product can change several times per batch and across batches, some rows
 have no id, and some rows repeat. Jobs keep the catalogue as a
-:class:`~tessera.operators.snapshots.VersionedTable` where the contract is
-about versions, and as plain DataFrames otherwise.
+:class:`~tessera.operators.snapshots.VersionedTable` where versions matter
+(history, time travel, restore, retention), and as plain DataFrames
+otherwise.
 """
 
 from __future__ import annotations
