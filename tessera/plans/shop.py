@@ -294,6 +294,37 @@ FROM o LEFT JOIN paid USING (order_id) GROUP BY 1
 """
 
 
+def customer_repeat_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per purchase month: customers buying, how many had bought in an earlier month, and the share.
+
+    Customer-months are collapsed first (partial aggregation map-side, so the
+    hot customer costs one row per task), then each customer's first month
+    is joined back on the customer key.
+    """
+    month = F.trunc(F.to_date("order_purchase_timestamp"), "month")
+    active = _orders(spark, base_dir).groupBy("customer_id", month.alias("month")).agg(F.lit(1).alias("_one"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    return (
+        active.join(first, "customer_id")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("first_month") < F.col("month"), 1)).alias("returning_customers"),
+        )
+        .withColumn("repeat_rate", F.col("returning_customers") / F.col("customers"))
+    )
+
+
+CUSTOMER_REPEAT_RATE_BY_MONTH_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+                FROM shop_orders),
+first AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
+SELECT a.month, count(*) AS customers, count(*) FILTER (WHERE f.first_month < a.month) AS returning_customers,
+       count(*) FILTER (WHERE f.first_month < a.month) / count(*) AS repeat_rate
+FROM active a JOIN first f USING (customer_id) GROUP BY a.month
+"""
+
+
 def orders_by_status_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return _orders(spark, base_dir).groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
 
