@@ -26,6 +26,7 @@ def employees(spark, folder, rows):
 
 
 def emp(i, first="Ana", last="Silva", email=None, phone=None, hire=None, salary=None):
+    """A made-up employee row."""
     return (i, first, last, email, phone, hire, 1, salary, None, 10)
 
 
@@ -54,6 +55,7 @@ def test_name_cleanup_keeps_unicode_forms(spark, scratch):
 
 
 def test_padding_phone_email_and_patterns(spark, scratch):
+    # Made-up e-mail addresses and phone numbers.
     folder = employees(spark, scratch, [
         emp(1234567890123, last="A" * 30, email="x.y@corp.example", phone="(0551) 3098"),
         emp(7, last="Lee", email="no-at-sign", phone="766.319.4410"),
@@ -126,6 +128,7 @@ PROFILE_SCHEMA = (
 
 
 def test_profile_lists(spark, scratch):
+    # Made-up people.
     rows = [
         (1, "Ana,,Faria", ["sql", "SQL", "python", "sql"], ["sql", "dev"], "Pará", None, "f"),
         (2, "Bo,Li", [], ["x"], None, None, None),
