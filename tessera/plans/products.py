@@ -268,6 +268,38 @@ def product_restore(spark: SparkSession, base_dir: str, version: int = 1) -> Dat
     return table.read()
 
 
+def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every price each product has had in the replayed catalogue, with the version that set it.
+
+    Follows the replay's versions without replaying them: version 1 loads the
+    catalogue, and the k-th distinct batch id (ascending) is version k + 1,
+    whose winning row per product sets that product's price. Rows whose price
+    equals the product's previous price are dropped. The winners of all
+    batches come from one aggregation; the per-product window holds at most
+    one row per version.
+    """
+    from pyspark.sql import Window
+
+    batches = updates.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct()
+    numbered = batches.select(
+        "batch_id", (F.row_number().over(Window.orderBy("batch_id")) + 1).cast("bigint").alias("version")
+    )
+    winners = staged_batches(updates).join(numbered, "batch_id").select(
+        "product_id", "version", "product_price"
+    )
+    loaded = products.select("product_id", F.lit(1).cast("bigint").alias("version"), "product_price")
+    rows = loaded.unionByName(winners)
+    w = Window.partitionBy("product_id").orderBy("version")
+    prev = F.lag("product_price").over(w)
+    first = F.row_number().over(w) == 1
+    return rows.withColumn("_keep", first | ~prev.eqNullSafe(F.col("product_price"))).filter("_keep").drop("_keep")
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's price changes across the versions of the replayed catalogue."""
+    return price_history(_products(spark, base_dir), _updates(spark, base_dir))
+
+
 RETENTION_EPOCH = dt.datetime(2021, 1, 1)
 
 

@@ -166,3 +166,33 @@ def test_conditional_delta_upsert_matches_copy_on_write(spark, scratch):
     k = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in keyed.history().collect()}
     p = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in plain.history().collect()}
     assert k[1] == p[1] and k[2] == p[2]
+
+
+def test_price_history_matches_reading_every_version(spark, scratch):
+    products = spark.createDataFrame(
+        [(1, "a", "c", 1.0, None), (2, "b", "c", None, None), (3, "c", "c", 3.0, None)],
+        "product_id bigint, product_name string, product_category_name string, product_price double, status string",
+    )
+    ts = dt.datetime(2021, 2, 1)
+    updates = spark.createDataFrame(
+        [
+            (2, 1, "a", "c", 1.0, None, ts),  # same price: no history row
+            (2, 2, "b", "c", 5.0, None, ts),
+            (5, 1, "a", "c", 2.0, None, ts),
+            (5, 1, "a", "c", 9.0, None, ts - dt.timedelta(days=1)),
+            (7, 4, "d", "c", 4.0, None, ts),
+            (7, None, "x", "c", 0.0, None, ts),
+            (9, 2, "b", "c", None, None, ts),
+        ],
+        "batch_id bigint, product_id bigint, product_name string, product_category_name string, "
+        "product_price double, status string, updated_at timestamp_ntz",
+    )
+    got = sorted(map(tuple, P.price_history(products, updates).collect()), key=repr)
+    table = P.replay_catalog(spark, products, updates, f"{scratch}/replay")
+    seen, expected = {}, []
+    for v in range(1, table.latest_version() + 1):
+        for r in table.read(v).collect():
+            if r.product_id not in seen or seen[r.product_id] != r.product_price:
+                expected.append((r.product_id, v, r.product_price))
+            seen[r.product_id] = r.product_price
+    assert got == sorted(expected, key=repr)
