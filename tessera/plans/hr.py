@@ -428,19 +428,18 @@ FROM regions r FULL OUTER JOIN countries c ON r.region_id = c.region_id
 """
 
 
-COUNTRIES_PER_REGION_SQL = """
+COUNTRIES_PER_REGION = """
 SELECT r.region_name, count(*) AS countries
-FROM countries c INNER JOIN regions r ON c.region_id = r.region_id
+FROM {countries} c INNER JOIN {regions} r ON c.region_id = r.region_id
 GROUP BY r.region_name
 """
+COUNTRIES_PER_REGION_SQL = COUNTRIES_PER_REGION.format(countries="countries", regions="regions")
 
 
 def countries_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL join of countries with regions, counting joined rows per region name."""
     return spark.sql(
-        COUNTRIES_PER_REGION_SQL.replace("FROM countries c", "FROM {countries} c").replace(
-            "JOIN regions r", "JOIN {regions} r"
-        ),
+        COUNTRIES_PER_REGION,
         countries=read_table(spark, base_dir, "countries"),
         regions=read_table(spark, base_dir, "regions"),
     )
