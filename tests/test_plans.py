@@ -110,3 +110,25 @@ def test_merge_with_a_small_batch_does_not_shuffle_the_table(spark, small_dir):
     text = plan_text(df)
     assert "SortMergeJoin" not in text and "FullOuter" not in text
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
+
+
+def test_hot_key_groupings_combine_before_the_shuffle(spark, small_dir):
+    jobs = [
+        (shop.customer_order_counts, "customer_id"),
+        (shop.customer_spend_profile, "customer_id"),
+        (shop.top_customers_by_spend, "customer_id"),
+        (games.games_revenue_by_company, "company"),
+        (games.games_busy_companies, "company"),
+        (hr.job_email_lists, "jod_title"),
+    ]
+    for fn, key in jobs:
+        text = plan_text(fn(spark, small_dir))
+        exchange = text.find(f"Exchange hashpartitioning({key}")
+        assert exchange >= 0, fn.__name__
+        below = text[exchange:]
+        assert "partial_" in below.split("Exchange")[1] or "partial_" in below[:2000], fn.__name__
+
+
+def test_products_merge_splits_off_null_keys(spark, small_dir):
+    text = plan_text(products.product_merge_listed_columns(spark, small_dir))
+    assert "isnull(product_id" in text
