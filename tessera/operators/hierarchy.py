@@ -9,10 +9,11 @@ number of rows:
   of length L resolves in about log2(L) rounds. A node still unresolved after
   its jump distance exceeds the number of nodes sits on or leads into a
   cycle.
-* :func:`descendant_counts` expands (descendant, ancestor) pairs one level
-  per round until no new pair appears. Pairs are unique by construction on
-  acyclic chains; only nodes whose chain enters a cycle are checked against
-  the pairs already seen, so cycles terminate.
+* :func:`descendant_counts` sums subtree sizes bottom-up, one tree level per
+  round, touching every node once. Only nodes whose chain enters a cycle
+  (where every basin node reaches every cycle node) are counted by walking
+  (descendant, ancestor) pairs, with pairs already seen removed each round so
+  walks around a cycle stop.
 
 Every round's state is cut from its lineage with ``checkpoint()`` into the
 session's shared checkpoint folder, so plans stay small and a lost executor
@@ -26,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import work_root
+from tessera.session import new_work_dir, work_root
 
 ROOT, BROKEN, OPEN, CYCLE = "root", "broken", "open", "cycle"
 
@@ -42,7 +43,8 @@ def chain_tops(df: DataFrame, node: str = "employee_id", parent: str = "manager_
     when a node with NULL parent was reached (``depth`` 0 for such a node),
     ``broken`` when the chain reaches a parent that is not a node, and
     ``cycle`` when it returns to a node already visited; ``top`` and ``depth``
-    are NULL unless the status is ``root``.
+    are NULL unless the status is ``root``. ``level`` is the number of steps to
+    the last known node of the chain (NULL for ``cycle``).
     """
     spark = df.sparkSession
     work_root(spark)
@@ -89,61 +91,107 @@ def chain_tops(df: DataFrame, node: str = "employee_id", parent: str = "manager_
         F.when(F.col("status") == ROOT, F.col("top")).alias("top"),
         F.when(F.col("status") == ROOT, F.col("dist")).cast("int").alias("depth"),
         "status",
+        # Steps to the last known node of the chain (the root, or the node whose parent is unknown).
+        F.when(F.col("status") == ROOT, F.col("dist"))
+        .when(F.col("status") == BROKEN, F.col("dist") - 1)
+        .cast("int")
+        .alias("level"),
     )
 
 
+def _acyclic_counts(links: DataFrame, tops: DataFrame, work: str) -> DataFrame:
+    """All descendants of nodes whose chains end (no cycle), bottom-up by level.
+
+    A node's count is the sum over its children of one plus the child's
+    count. Nodes are stored partitioned by level, so each round reads one
+    level and every node is handled once; rounds equal the tree height.
+    """
+    spark = links.sparkSession
+    acyclic = tops.filter(F.col("status") != CYCLE).select("node", "level")
+    levels = acyclic.join(links.select("node", "parent"), "node", "left")
+    path = f"{work}/levels"
+    levels.write.partitionBy("level").parquet(path)
+    stored = spark.read.parquet(path)
+    top_level = stored.agg(F.max("level")).collect()[0][0]
+    carry = None
+    parts = []
+    for level in range(top_level or 0, 0, -1):
+        nodes = stored.filter(F.col("level") == level).select("node", "parent")
+        sized = nodes if carry is None else nodes.join(carry, "node", "left")
+        size = F.lit(0).cast("long") if carry is None else F.coalesce(F.col("all"), F.lit(0).cast("long"))
+        carry = (
+            sized.filter(F.col("parent").isNotNull())
+            .groupBy(F.col("parent").alias("node"))
+            .agg(F.sum(size + 1).alias("all"))
+            .checkpoint()
+        )
+        parts.append(carry)
+    if not parts:
+        return spark.createDataFrame([], "node bigint, all bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _cyclic_counts(links: DataFrame, cyclic: DataFrame) -> DataFrame:
+    """All descendants of nodes whose chains enter a cycle, by walking upward.
+
+    Each (descendant, ancestor) pair is produced once: pairs already seen are
+    removed every round, so walks around a cycle stop. Only nodes of such
+    basins take part.
+    """
+    spark = links.sparkSession
+    links = links.join(cyclic.select(F.col("d").alias("node")), "node", "left_semi").checkpoint()
+    frontier = (
+        links.select(F.col("node").alias("d"), F.col("parent").alias("a"))
+        .filter(F.col("d") != F.col("a"))
+        .checkpoint()
+    )
+    seen = frontier
+    parts = [frontier]
+    up = links.select(F.col("node").alias("a"), F.col("parent").alias("a2"))
+    while not frontier.isEmpty():
+        step = (
+            frontier.join(up, "a")
+            .select("d", F.col("a2").alias("a"))
+            .filter(F.col("d") != F.col("a"))
+            .distinct()
+            .join(seen, ["d", "a"], "left_anti")
+        )
+        frontier = step.checkpoint()
+        parts.append(frontier)
+        seen = seen.unionByName(frontier).checkpoint()
+    closure = parts[0]
+    for part in parts[1:]:
+        closure = closure.unionByName(part)
+    if closure.isEmpty():
+        return spark.createDataFrame([], "node bigint, all bigint")
+    return closure.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("all"))
+
+
 def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
     """Per node that is the parent of another node: direct and all descendants.
 
     ``direct`` counts distinct nodes whose parent it is; ``all`` counts
     distinct nodes reachable downward any number of steps, never the node
-    itself even inside a cycle.
+    itself even inside a cycle. Nodes whose chains end are counted bottom-up
+    one tree level per round; only nodes whose chains enter a cycle (whose
+    descendants share the cycle) are counted by walking pairs.
     """
     spark = df.sparkSession
     work_root(spark)
+    work = new_work_dir(spark, "descendants")
     edges = _edges(df, node, parent).checkpoint()
     nodes = edges.select(F.col("node").alias("_n"))
     # Only links to known nodes can be followed.
     links = edges.join(nodes, edges.parent == nodes._n, "left_semi").checkpoint()
-    cyclic = chain_tops(edges, "node", "parent").filter(F.col("status") == "cycle").select(
-        F.col("node").alias("d"), F.lit(True).alias("_cyc")
-    ).checkpoint()
+    tops = chain_tops(edges, "node", "parent").checkpoint()
+    cyclic = tops.filter(F.col("status") == CYCLE).select(F.col("node").alias("d"))
 
-    has_cycles = not cyclic.isEmpty()
-
-    frontier = links.select(F.col("node").alias("d"), F.col("parent").alias("a")).filter(
-        F.col("d") != F.col("a")
-    )
-    if has_cycles:
-        frontier = frontier.join(cyclic, "d", "left")
-    else:
-        frontier = frontier.withColumn("_cyc", F.lit(None).cast("boolean"))
-    frontier = frontier.checkpoint()
-    closure_parts = [frontier.select("d", "a")]
-    seen_cyclic = frontier.filter(F.col("_cyc").isNotNull()).select("d", "a").checkpoint() if has_cycles else None
-    up = links.select(F.col("node").alias("a"), F.col("parent").alias("a2"))
-    while not frontier.isEmpty():
-        step = frontier.join(up, "a").select("d", F.col("a2").alias("a"), "_cyc").filter(F.col("d") != F.col("a"))
-        if has_cycles:
-            plain = step.filter(F.col("_cyc").isNull())
-            cyc = (
-                step.filter(F.col("_cyc").isNotNull())
-                .select("d", "a")
-                .distinct()
-                .join(seen_cyclic, ["d", "a"], "left_anti")
-                .withColumn("_cyc", F.lit(True))
-            )
-            frontier = plain.unionByName(cyc).checkpoint()
-            seen_cyclic = seen_cyclic.unionByName(frontier.filter(F.col("_cyc").isNotNull()).select("d", "a"))
-            seen_cyclic = seen_cyclic.checkpoint()
-        else:
-            frontier = step.checkpoint()
-        closure_parts.append(frontier.select("d", "a"))
-
-    closure = closure_parts[0]
-    for part in closure_parts[1:]:
-        closure = closure.unionByName(part)
-    all_counts = closure.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("all"))
+    counts = _acyclic_counts(links, tops, work)
+    if not cyclic.isEmpty():
+        counts = counts.unionByName(_cyclic_counts(links, cyclic))
     direct = (
         links.groupBy(F.col("parent").alias("node"))
         .agg(
@@ -153,6 +201,6 @@ def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "m
         .filter(F.col("_has_other") == 1)
         .drop("_has_other")
     )
-    return direct.join(all_counts, "node", "left").select(
+    return direct.join(counts, "node", "left").select(
         "node", "direct", F.coalesce(F.col("all"), F.lit(0)).cast("long").alias("all")
     )

@@ -131,3 +131,11 @@ def test_pivot_and_unpivot_round_trip(spark):
     stacked = melt_stack(wide, ["Indicator"], [str(m) for m in range(1, 13)], "Month", "Amount")
     assert sorted(map(tuple, stacked.collect()), key=repr) == sorted(map(tuple, long.collect()), key=repr)
     assert melt(wide, ["Indicator"], [str(m) for m in range(1, 13)], drop_nulls=True).count() == 23
+
+
+def test_long_chain_counts_every_descendant(spark):
+    parent = {1: None, **{i: i - 1 for i in range(2, 41)}, 100: 40, 101: 40}
+    df = spark.createDataFrame(list(parent.items()), "employee_id bigint, manager_id bigint")
+    got = {r.node: (r.direct, r.all) for r in descendant_counts(df).collect()}
+    assert got == brute_reports(parent)
+    assert got[1] == (1, 41)
