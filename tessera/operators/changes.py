@@ -61,9 +61,9 @@ def update_rows(df: DataFrame, condition, assignments: Mapping[str, object]) ->
 def update_flagged(df: DataFrame, condition, assignments: Mapping[str, object]) -> DataFrame:
     """Like :func:`update_rows`, with a change column marking updated rows."""
     hit = _is_true(condition) if condition is not None else F.lit(True)
-    return update_rows(df, condition, assignments).withColumn(
-        CHANGE_COL, F.when(hit, F.lit(UPDATED)).otherwise(F.lit(COPIED))
-    )
+    # The flag is taken from the old row, before any assignment replaces a column.
+    flagged = df.withColumn(CHANGE_COL, F.when(hit, F.lit(UPDATED)).otherwise(F.lit(COPIED)))
+    return update_rows(flagged, F.col(CHANGE_COL) == UPDATED, assignments)
 
 
 def add_missing_columns(df: DataFrame, like: DataFrame) -> DataFrame:

@@ -127,3 +127,10 @@ def test_upsert_agrees_with_a_python_model(spark, target, source):
     once = changes.merge(t, s2, MergeSpec(on=["k"], update="*", insert="*")).drop(CHANGE_COL)
     twice = changes.merge(once, s2, MergeSpec(on=["k"], update="*", insert="*")).drop(CHANGE_COL)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_update_flag_uses_the_old_row(spark):
+    df = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], SCHEMA)
+    out = changes.update_flagged(df, "name = 'a'", {"name": "'z'"})
+    got = {r.id: (r.name, r[CHANGE_COL]) for r in out.collect()}
+    assert got == {1: ("z", "updated"), 2: ("b", "copied")}
