@@ -193,12 +193,13 @@ class VersionedTable:
     def _read_part(self, snapshot: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._snapshot_dir(snapshot))
 
-    def _read_deltas(self, parts: list[str], schema: StructType) -> DataFrame:
+    def _read_deltas(self, parts: list[str], schema: StructType, with_change: bool = False) -> DataFrame:
         """All delta parts in one scan, with the version that wrote each row."""
         names = [f.name for f in schema.fields]
-        delta_schema = StructType(schema.fields).add(_POS, "long")
+        delta_schema = StructType(schema.fields).add(_POS, "long").add(CHANGE_COL, "string")
+        extra = [_POS, CHANGE_COL] if with_change else [_POS]
         return self.spark.read.schema(delta_schema).parquet(*[self._snapshot_dir(p) for p in parts]).select(
-            *names, _POS
+            *names, *extra
         )
 
     def _resolve(self, parts: list[str], schema: StructType, keys: list[str] | None) -> DataFrame:
@@ -384,11 +385,16 @@ class VersionedTable:
         if condition is None:
             # Only whether a key exists matters: probe the stored key columns
             # (base and deltas, no resolution) with the small set of source keys.
+            # Base keys plus the keys each delta inserted are disjoint, so the
+            # probe needs no de-duplication.
             parts = self._parts(e)
             stored = self._read_part(parts[0], schema).select(*keys)
             if len(parts) > 1:
-                stored = stored.unionByName(self._read_deltas(parts[1:], schema).select(*keys))
-            stored = stored.join(source.select(*keys), keys).distinct()
+                inserted = self._read_deltas(parts[1:], schema, with_change=True).filter(
+                    F.col(CHANGE_COL) == changes.INSERTED
+                )
+                stored = stored.unionByName(inserted.select(*keys))
+            stored = stored.join(source.select(*keys), keys)
         else:
             stored = self.read().join(source.select(*keys), keys, "left_semi")
         stored = stored.withColumn("_t_present", F.lit(True))
