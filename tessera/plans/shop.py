@@ -372,6 +372,14 @@ def payments_rounding(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PAYMENTS_ROUNDING_SQL = """
+SELECT order_id, payment_sequential, payment_value,
+       CAST(round(CAST(CAST(payment_value AS VARCHAR) AS DECIMAL(38,10)), 1) AS DOUBLE) AS value_round_1,
+       CAST(floor(payment_value) AS BIGINT) AS value_floor, CAST(ceil(payment_value) AS BIGINT) AS value_ceil
+FROM payments
+"""
+
+
 def payments_log_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     v = F.col("payment_value")
     return _payments(spark, base_dir).select(
@@ -477,6 +485,24 @@ def orders_delivery_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ORDERS_DELIVERY_LEAD_TIME_SQL = """
+WITH t AS (
+  SELECT order_id, order_delivered_customer_date AS c, order_purchase_timestamp AS b,
+         order_estimated_delivery_date AS a FROM shop_orders),
+m AS (
+  SELECT *, CAST((year(a) * 12 + month(a)) - (year(b) * 12 + month(b)) AS DOUBLE) AS month_diff,
+         (day(a) - day(b)) * 86400 + (hour(a) * 3600 + minute(a) * 60 + second(a))
+           - (hour(b) * 3600 + minute(b) * 60 + second(b)) AS seconds_diff
+  FROM t)
+SELECT order_id,
+       CAST(date_diff('day', CAST(b AS DATE), CAST(c AS DATE)) AS INTEGER) AS lead_days,
+       CASE WHEN day(a) = day(b) OR (CAST(a AS DATE) = last_day(a) AND CAST(b AS DATE) = last_day(b))
+            THEN month_diff
+            ELSE floor((month_diff + seconds_diff / 2678400.0) * 1e8 + 0.5) / 1e8 END AS months_to_estimate
+FROM m
+"""
+
+
 def orders_month_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     d = F.to_date("order_purchase_timestamp")
     est_text = F.date_format("order_estimated_delivery_date", "yyyy-MM-dd")
