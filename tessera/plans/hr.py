@@ -117,6 +117,15 @@ FROM employees
 """
 
 
+EMPLOYEES_NAME_CLEANUP_SQL = """
+SELECT employee_id, t AS trimmed, upper(t) AS upper_name, lower(t) AS lower_name,
+       array_to_string(list_transform(string_split(t, ' '),
+                       lambda w: upper(substring(w, 1, 1)) || lower(substring(w, 2))), ' ') AS title_name,
+       CAST(length(t) AS INTEGER) AS name_length
+FROM (SELECT employee_id, trim(first_name, ' ') AS t FROM employees)
+"""
+
+
 def employees_padded_ids(spark: SparkSession, base_dir: str, id_width: int = 12, name_width: int = 20) -> DataFrame:
     """Zero-padded id text and dot-padded surname, both cut to width."""
     return _employees(spark, base_dir).select(
@@ -158,6 +167,13 @@ def employees_phone_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+EMPLOYEES_PHONE_DIGITS_SQL = r"""
+SELECT employee_id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_digits,
+       regexp_extract(phone_number, '(?:^|[^0-9])([0-9]{3})(?:[^0-9]|$)', 1) AS first_three
+FROM employees
+"""
+
+
 DEFAULT_PHONE_PATTERN = r"\(0[0-9]+\)"
 
 
