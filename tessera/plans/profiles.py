@@ -76,6 +76,16 @@ def profiles_skill_search(
     )
 
 
+PROFILES_SKILL_SEARCH_SQL = """
+SELECT profile_id,
+  CASE WHEN skills IS NULL THEN NULL WHEN list_contains(skills, 'python') THEN true
+       WHEN list_count(skills) < len(skills) THEN NULL ELSE false END AS has_skill,
+  CASE WHEN skills IS NULL THEN NULL WHEN list_has_any(skills, ['sql', 'spark']) THEN true
+       WHEN list_count(skills) < len(skills) THEN NULL ELSE false END AS shares_any
+FROM profiles
+"""
+
+
 def profiles_state_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-state list, skills and occupations flattened into one list, and its size."""
     items = F.flatten(F.array("skills", "occupations"))
@@ -87,6 +97,15 @@ def profiles_state_array(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PROFILES_STATE_ARRAY_SQL = """
+SELECT profile_id, [home_state, current_state] AS states,
+  CASE WHEN skills IS NULL OR occupations IS NULL THEN NULL ELSE list_concat(skills, occupations) END AS all_items,
+  CASE WHEN skills IS NULL OR occupations IS NULL THEN NULL
+       ELSE CAST(len(skills) + len(occupations) AS INTEGER) END AS item_count
+FROM profiles
+"""
+
+
 def profiles_skill_order(spark: SparkSession, base_dir: str) -> DataFrame:
     s = F.col("skills")
     return _profiles(spark, base_dir).select(
@@ -99,6 +118,14 @@ def profiles_skill_order(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PROFILES_SKILL_ORDER_SQL = """
+SELECT profile_id, list_sort(skills, 'ASC', 'NULLS FIRST') AS skills_asc,
+  list_sort(skills, 'DESC', 'NULLS LAST') AS skills_desc, list_reverse(skills) AS skills_reversed,
+  list_max(skills) AS max_skill, list_min(skills) AS min_skill
+FROM profiles
+"""
+
+
 def profiles_skill_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     s, o = F.col("skills"), F.col("occupations")
     return _profiles(spark, base_dir).select(
@@ -118,6 +145,13 @@ def profiles_skill_text(spark: SparkSession, base_dir: str, remove: str = "sql")
     )
 
 
+PROFILES_SKILL_TEXT_SQL = """
+SELECT profile_id, list_filter(skills, lambda x: x IS DISTINCT FROM 'sql') AS skills_removed,
+  array_to_string(skills, ', ') AS skills_text
+FROM profiles
+"""
+
+
 def profiles_name_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = F.split(F.col("name"), ",", -1)
     return _profiles(spark, base_dir).select(
@@ -127,3 +161,10 @@ def profiles_name_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         F.get(parts, 0).alias("first_part"),
         F.get(parts, 2).alias("third_part"),
     )
+
+
+PROFILES_NAME_TOKENS_SQL = """
+SELECT profile_id, string_split(name, ',') AS name_parts, CAST(len(string_split(name, ',')) AS INTEGER) AS part_count,
+  string_split(name, ',')[1] AS first_part, string_split(name, ',')[3] AS third_part
+FROM profiles
+"""
