@@ -215,6 +215,16 @@ def games_type_pivot_listed(
     return _games(spark, base_dir).groupBy("production_year").pivot("type", list(types)).sum("revenue")
 
 
+GAMES_TYPE_PIVOT_LISTED_SQL = """
+SELECT production_year,
+       sum(revenue) FILTER (WHERE type = 'action adventure') AS "action adventure",
+       sum(revenue) FILTER (WHERE type = 'rhythm') AS "rhythm",
+       sum(revenue) FILTER (WHERE type = 'shooter') AS "shooter",
+       sum(revenue) FILTER (WHERE type = 'strategy') AS "strategy"
+FROM games GROUP BY production_year
+"""
+
+
 def games_measures_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost and revenue of each game as two long rows, NULL cells kept."""
     return melt(

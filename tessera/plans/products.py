@@ -392,3 +392,17 @@ UNION ALL SELECT p.* FROM products p ANTI JOIN w ON p.product_id = w.product_id
 PRODUCT_CATALOG_REPLAY_SQL = _replayed_sql(None)
 PRODUCT_AS_OF_VERSION_SQL = _replayed_sql(24)
 PRODUCT_RESTORE_SQL = "SELECT * FROM products"
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH numbered AS (SELECT batch_id, CAST(row_number() OVER (ORDER BY batch_id) + 1 AS BIGINT) AS version
+                  FROM (SELECT DISTINCT batch_id FROM product_updates WHERE batch_id IS NOT NULL)),
+winners AS (SELECT batch_id, product_id, product_price
+            FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, product_id ORDER BY {_WINNER_ORDER}) AS rn
+                  FROM product_updates WHERE product_id IS NOT NULL) WHERE rn = 1),
+rows AS (SELECT product_id, CAST(1 AS BIGINT) AS version, product_price FROM products
+         UNION ALL SELECT w.product_id, n.version, w.product_price FROM winners w JOIN numbered n USING (batch_id)),
+marked AS (SELECT *, lag(product_price) OVER (PARTITION BY product_id ORDER BY version) AS prev,
+                  row_number() OVER (PARTITION BY product_id ORDER BY version) AS k FROM rows)
+SELECT product_id, version, product_price FROM marked
+WHERE k = 1 OR prev IS DISTINCT FROM product_price
+"""
