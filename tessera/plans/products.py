@@ -406,3 +406,28 @@ marked AS (SELECT *, lag(product_price) OVER (PARTITION BY product_id ORDER BY v
 SELECT product_id, version, product_price FROM marked
 WHERE k = 1 OR prev IS DISTINCT FROM product_price
 """
+
+PRODUCT_HISTORY_SQL = """
+WITH numbered AS (SELECT batch_id, CAST(row_number() OVER (ORDER BY batch_id) + 1 AS BIGINT) AS version
+                  FROM (SELECT DISTINCT batch_id FROM product_updates WHERE batch_id IS NOT NULL)),
+touched AS (SELECT DISTINCT batch_id, product_id FROM product_updates WHERE product_id IS NOT NULL),
+firsts AS (SELECT product_id, min(batch_id) AS first_batch FROM touched GROUP BY product_id),
+per_batch AS (
+  SELECT t.batch_id,
+         count(*) FILTER (WHERE p.product_id IS NULL AND f.first_batch = t.batch_id) AS inserted,
+         count(*) AS touched
+  FROM touched t JOIN firsts f ON t.product_id = f.product_id
+  LEFT JOIN products p ON t.product_id = p.product_id
+  GROUP BY t.batch_id),
+base AS (SELECT count(*) AS n FROM products),
+batches AS (
+  SELECT n.version, n.batch_id, coalesce(b.inserted, 0) AS inserted,
+         coalesce(b.touched, 0) - coalesce(b.inserted, 0) AS updated
+  FROM numbered n LEFT JOIN per_batch b ON n.batch_id = b.batch_id)
+SELECT CAST(0 AS BIGINT) AS version, 'CREATE TABLE' AS operation, CAST(NULL AS BIGINT) AS batch_id,
+       CAST(0 AS BIGINT) AS rows_after, CAST(0 AS BIGINT) AS inserted, CAST(0 AS BIGINT) AS updated
+UNION ALL SELECT 1, 'MERGE', NULL, n, n, 0 FROM base
+UNION ALL SELECT b.version, 'MERGE', b.batch_id,
+       CAST(base.n + sum(b.inserted) OVER (ORDER BY b.version) AS BIGINT), b.inserted, b.updated
+FROM batches b, base
+"""

@@ -14,7 +14,7 @@ from tests.helpers import compare, duck_views
 
 MODULES = [games, hr, ingest, products, profiles, shop, star, warehouse]
 # Jobs that replay every batch of the change feed as versions; checked once on odd data.
-SLOW = {"product_catalog_replay", "product_as_of_version", "product_restore"}
+SLOW = {"product_catalog_replay", "product_as_of_version", "product_restore", "product_history"}
 ORDERED = {"games_yearly_stats", "games_segment_revenue", "games_gross_profit", "games_yearly_profit",
            "orders_sorted_by_purchase", "top_customers_by_spend"}
 
