@@ -145,6 +145,20 @@ def profiles_skill_text(spark: SparkSession, base_dir: str, remove: str = "sql")
     )
 
 
+PROFILES_SKILL_SETS_SQL = """
+WITH p AS (SELECT profile_id, skills AS s, occupations AS o,
+                  list_filter(skills, lambda x, i: list_position(skills, x) = i) AS sd FROM profiles)
+SELECT profile_id, sd AS skills_distinct,
+  CASE WHEN s IS NULL OR o IS NULL THEN NULL
+       ELSE list_filter(list_concat(s, o), lambda x, i: list_position(list_concat(s, o), x) = i) END AS all_distinct,
+  CASE WHEN s IS NULL OR o IS NULL THEN NULL ELSE list_filter(sd, lambda x: list_position(o, x) IS NULL) END
+    AS skills_only,
+  CASE WHEN s IS NULL OR o IS NULL THEN NULL ELSE list_filter(sd, lambda x: list_position(o, x) IS NOT NULL) END
+    AS common
+FROM p
+"""
+
+
 PROFILES_SKILL_TEXT_SQL = """
 SELECT profile_id, list_filter(skills, lambda x: x IS DISTINCT FROM 'sql') AS skills_removed,
   array_to_string(skills, ', ') AS skills_text
