@@ -651,6 +651,59 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
 """
 
 
+def orders_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of status as an order is sent again, one row per change.
+
+    A version of an order is its status (trimmed, lower-cased) with the time
+    it was seen at: the latest of its approval, carrier and customer delivery
+    times, or its purchase time when none is set. Exact repeats collapse
+    map-side, and rows without an order id are not orders. Only orders with
+    two or more versions go on to a range-partitioned sort by (order, seen
+    time, status), so even one order holding a third of the rows is split
+    across tasks; consecutive versions of an order are then paired by an
+    equi-join on their global position. A re-send that keeps the status
+    (new delivery times only) is not a change.
+    """
+    ms = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    versions = (
+        _orders(spark, base_dir)
+        .filter(F.col("order_id").isNotNull())
+        .select(
+            "order_id",
+            F.lower(F.trim("order_status")).alias("status"),
+            F.coalesce(F.greatest(*ms), F.col("order_purchase_timestamp")).alias("seen_at"),
+        )
+        .distinct()
+    )
+    resent = versions.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions")).filter("_versions > 1")
+    order = [F.col("order_id").asc(), F.col("seen_at").asc_nulls_first(), F.col("status").asc_nulls_first()]
+    placed = with_global_position(versions.join(resent.select("order_id"), "order_id", "left_semi"), order, "_pos")
+    before = placed.select(
+        (F.col("_pos") + 1).alias("_pos"), "order_id",
+        F.col("status").alias("from_status"), F.col("seen_at").alias("from_seen_at"),
+    )
+    after = placed.select("_pos", "order_id", F.col("status").alias("to_status"), F.col("seen_at").alias("to_seen_at"))
+    return (
+        after.join(before, ["_pos", "order_id"])
+        .filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
+        .select("order_id", "from_status", "to_status", "from_seen_at", "to_seen_at")
+    )
+
+
+ORDERS_STATUS_TRANSITIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT order_id, lower(trim(order_status)) AS status,
+    coalesce(greatest(order_approved_at, order_delivered_carrier_date, order_delivered_customer_date),
+             order_purchase_timestamp) AS seen_at
+  FROM shop_orders WHERE order_id IS NOT NULL),
+s AS (
+  SELECT *, row_number() OVER w AS rn, lag(status) OVER w AS from_status, lag(seen_at) OVER w AS from_seen_at
+  FROM v WINDOW w AS (PARTITION BY order_id ORDER BY seen_at NULLS FIRST, status NULLS FIRST))
+SELECT order_id, from_status, status AS to_status, from_seen_at, seen_at AS to_seen_at
+FROM s WHERE rn > 1 AND from_status IS DISTINCT FROM status
+"""
+
+
 def orders_sorted_by_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order row with its 1-based position in purchase order."""
     order = [F.col("order_purchase_timestamp").asc(), F.col("order_id").asc()] + [
