@@ -44,3 +44,11 @@ def test_changes_follow_seen_time_and_skip_same_status(spark, tmp_path):
         ("a", "shipped", "delivered", _t(3), _t(9)),
         ("c", None, "canceled", _t(5), _t(5, 1)),
     }
+
+
+def test_no_window_gathers_one_order_in_a_task(spark, small_dir):
+    df = shop.orders_status_transitions(spark, small_dir)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in text.split("\n") if "Window [" in line]
+    assert windows, "the global position takes per-partition offsets from a window over row counts"
+    assert not any("order_id" in line for line in windows)
