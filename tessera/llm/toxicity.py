@@ -196,11 +196,11 @@ def train(sample: pd.DataFrame, landmarks: int = 96, rounds: int = 4, seed: int
     margins = np.log((in_toxic + 0.1) / truth.sum()) - np.log((in_clean + 0.5) / (1 - truth).sum())
     clean = np.flatnonzero(in_clean > 0)
     # Words of many toxic documents and of no clean one count beside the witnesses.
-    marked = np.flatnonzero((in_clean == 0) & (in_toxic >= max(3, 0.02 * truth.sum())))
+    marked = np.flatnonzero((in_clean == 0) & (in_toxic >= max(3, 0.03 * truth.sum())))
     model = None
     for _ in range(rounds):
         witness = np.array([own[margins[own].argmax()] for t, own in zip(truth, sets, strict=True) if t and len(own)])
-        toxic, times = np.unique(np.concatenate([witness, np.repeat(marked, 3)]), return_counts=True)
+        toxic, times = np.unique(np.concatenate([witness, np.repeat(marked, in_toxic[marked].astype(np.int64) // 3)]), return_counts=True)
         hard = clean[np.argsort(-margins[clean], kind="stable")[:1500]]
         harmless = np.union1d(hard, random.choice(clean, min(len(clean), 3000), replace=False))
         common = toxic[np.argsort(-times, kind="stable")[: landmarks // 2]]
@@ -214,7 +214,7 @@ def train(sample: pd.DataFrame, landmarks: int = 96, rounds: int = 4, seed: int
         x = kernel([words[i] for i in rows], chosen) @ basis
         y = np.repeat([1.0, -1.0], [len(toxic), len(harmless)])
         weight = np.concatenate([times / times.sum(), np.full(len(harmless), 1 / len(harmless))]) * len(rows)
-        plane = _newton(x, y, weight, 1.0, logistic=False)
+        plane = _newton(x, y, weight, 0.5, logistic=False)
         runs = np.zeros(_RUNS, np.float32)
         for owners, own, weights in _by_length(chosen):
             np.add.at(runs, own, (basis @ plane[:-1]).astype(np.float32)[owners][:, None] * weights)
