@@ -151,10 +151,8 @@ def train(
         return model
     lengths = sorted(words)
     share = np.array([sum(map(len, words[n].values())) * n**0.5 for n in lengths])
-    weights = [
-        model.forward.inputs, model.forward.states, model.backward.inputs, model.backward.states,
-        model.weights, model.bias,
-    ]
+    readers = [model.forward.inputs, model.forward.states, model.backward.inputs, model.backward.states]
+    weights = [*readers, model.weights, model.bias]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
         of = words[lengths[random.choice(len(lengths), p=share / share.sum())]]

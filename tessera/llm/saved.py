@@ -1,0 +1,17 @@
+"""Tables that a job writes for itself between its steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tessera.session import new_work_dir
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read again.
+
+    What follows neither repeats the work nor depends on any executor's disk.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
