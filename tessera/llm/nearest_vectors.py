@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.saved import saved
 from tessera.sources.tables import read_table
 
-CANDIDATES_AT_ONCE, QUERIES_AT_ONCE = 8192, 1024
+CANDIDATES_AT_ONCE, QUERIES_AT_ONCE = 4096, 512
 # Queries whose best candidates a task holds before it passes them on.
 MOST_HELD = 500_000
 
@@ -107,14 +108,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
     """
-    vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable("embedding")).distinct()
+    vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable("embedding"))
+    vectors = saved(vectors.distinct(), "vectors")
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(parts, vectors.count() // CANDIDATES_AT_ONCE))
     # Every part of the candidates meets every query block.
     part = F.pmod(F.xxhash64("ids"), F.lit(parts)).alias("part")
     candidates = _packed(vectors, CANDIDATES_AT_ONCE, copies=k + 1).select(part, "length", "ids", "vectors")
     queries = _packed(vectors.where(is_query), QUERIES_AT_ONCE).select(
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long").alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
         "length",
         F.col("ids").alias("query_ids"),
         F.col("vectors").alias("queries"),
@@ -123,7 +125,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, list] = {}
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 numbers = [np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids")]
                 blocks = [np.frombuffer(row[c]).reshape(-1, row["length"]) for c in ("queries", "vectors")]
                 for query, found in zip(numbers[0].tolist(), _tile(numbers[0], blocks[0], numbers[1], blocks[1], k)):
