@@ -99,14 +99,12 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     or copied; deleted rows are dropped. Callers project it away or use it for
     metrics.
 
-    Planned as two joins rather than one full outer join: target rows are
-    left-joined to the source (updated, deleted or copied), and source rows
-    without a target match are found with an anti join against the target's
-    key columns (inserted). A change batch is usually small next to the table,
-    so the first join broadcasts the source and the whole table is never
-    shuffled; the second reads only the target's key columns. Spark and
-    adaptive execution choose broadcast or shuffle for each join from the
-    measured sizes.
+    Planned as joins that each have the source, or less, on one side: target
+    rows are left-joined to the source (updated, deleted or copied), the keys
+    that match are found with a semi join, and source rows without one of them
+    are inserted. So a source that fits a broadcast leaves the table where it
+    is. The planner must know the source's size for that: pass a table that was
+    written to files, not the result of an aggregation.
     """
     keys = list(spec.on)
     if spec.evolve_schema:
@@ -174,7 +172,7 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
                 return _expr(spec.insert[c])
             return F.lit(None)
 
-        target_keys = t_keyed.select(*keys).alias("tk")
+        target_keys = t_keyed.select(*keys).join(source.select(*keys), keys, "left_semi").alias("tk")
         unmatched = src.alias("s").join(target_keys, on("s", "tk"), "left_anti")
         inserted = unmatched.select(
             *[insert_value(c).cast(ttypes[c]).alias(c) for c in tcols], F.lit(INSERTED).alias(CHANGE_COL)

@@ -1,30 +1,16 @@
-"""Versioned tables on plain Parquet: snapshots, history, time travel, restore, retention.
-
-Layout under the table folder::
-
-    data/_snapshot=<id>/part-*.parquet   one folder per written part
-    _history/<version>.json              one commit record per version
-    _layout/                             parts of versions re-based by retention
-    _removed/                            parts removed by retention
-
-A version's state is a list of parts: a full snapshot, optionally followed by
-delta parts. Most changes (overwrite, append, delete, update, general merges)
-write a new full snapshot (copy on write). A plain upsert into a table with
-declared unique keys writes only the upserted rows as a delta part (merge on
-read); reading such a version takes the full snapshot minus the keys the
-deltas touch (an anti join against the deltas' keys, which are small and
-broadcast) plus the latest delta row per key. After ``max_chain`` parts the
-next upsert writes a full snapshot again, which bounds the cost of a read.
-
-A version is committed by creating its history file, which fails if the
-file exists, so two writers can never both commit the same version. The data
-is written first and the history record last, so a failed write leaves only
-an unreferenced folder that no reader sees. Each version records its own
-column list, so an old version keeps its old columns after a schema change.
-Restoring writes no data: the new version names the old version's parts.
-
-Limits: one writer at a time; copy-on-write changes cost a full copy of the
-table; the history is small metadata and is read on the driver.
+"""Versioned tables on plain Parquet: history, time travel, restore, retention.
+
+A table folder holds one folder of Parquet files for each written part and one
+small JSON file for each version. A version lists its parts: a full copy of the
+rows, and after it, if there are any, parts with the rows that later versions
+added. In a table with declared ``keys`` such rows replace earlier ones with the
+same keys; in others they are appended. So an upsert or an append writes only
+its own rows, and a restore writes none. :meth:`VersionedTable.compact` makes a
+full copy again when the caller finds reading too slow.
+
+The data is written first and the version's file last, under a temporary name
+and then renamed, which fails if another writer took the version. A job that
+stops on the way leaves only parts that no version lists.
 """
 
 from __future__ import annotations
@@ -33,8 +19,9 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,22 +31,15 @@ from tessera.operators.dedup import latest_per_key
 from tessera.sources.storage import create_text_file, path_exists, remove_owned_folder
 
 HISTORY_SCHEMA = (
-    "version bigint, timestamp timestamp_ntz, operation string, "
-    "operationParameters map<string,string>, readVersion bigint, isBlindAppend boolean, "
-    "operationMetrics map<string,string>, userMetadata string, "
-    "snapshot string, columns string, rows bigint, parts array<string>, keys array<string>"
+    "version bigint, timestamp timestamp_ntz, operation string, operationParameters map<string,string>, "
+    "readVersion bigint, operationMetrics map<string,string>"
 )
-_HISTORY_FIELDS = [f.split()[0] for f in HISTORY_SCHEMA.split(", ")]
-REMOVED_SCHEMA = "snapshot string, removed_at timestamp_ntz, retention_hours double"
-LAYOUT_SCHEMA = "version bigint, parts array<string>, written_at timestamp_ntz"
-
 DEFAULT_RETENTION_HOURS = 168.0
-DEFAULT_MAX_CHAIN = 16
-_POS = "_part_pos"
+_VERSION = "_version"
 
 
 class VersionExpiredError(RuntimeError):
-    """The requested version's data was removed by retention."""
+    """The requested version was given up by retention."""
 
 
 def _now() -> dt.datetime:
@@ -67,11 +47,10 @@ def _now() -> dt.datetime:
 
 
 class VersionedTable:
-    """A path-addressed table with numbered versions.
+    """A table at ``path`` with versions numbered from 0.
 
-    ``keys`` declares columns that are unique and non-NULL in every row of the
-    table; with it, upserts are stored as delta parts. Without it every change
-    is copy on write.
+    ``keys`` are columns that are unique and not NULL in every row. One writer
+    at a time succeeds. The history is small and is read on the driver.
     """
 
     def __init__(
@@ -80,454 +59,259 @@ class VersionedTable:
         path: str,
         clock: Callable[[], dt.datetime] = _now,
         keys: Sequence[str] | None = None,
-        max_chain: int = DEFAULT_MAX_CHAIN,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.clock = clock
-        self.keys = list(keys) if keys else None
-        self.max_chain = max_chain
-        self._history: list[Row] | None = None
-        self._removed: set[str] | None = None
-        self._layout: dict[int, list[str]] | None = None
-
-    # -- paths -------------------------------------------------------------
-    @property
-    def _data_dir(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def _history_dir(self) -> str:
-        return f"{self.path}/_history"
-
-    @property
-    def _removed_dir(self) -> str:
-        return f"{self.path}/_removed"
-
-    @property
-    def _layout_dir(self) -> str:
-        return f"{self.path}/_layout"
-
-    def _snapshot_dir(self, snapshot: str) -> str:
-        return f"{self._data_dir}/_snapshot={snapshot}"
-
-    # -- metadata ----------------------------------------------------------
-    def _history_frame(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).json(self._history_dir)
-
-    def _load_history(self) -> list[Row]:
-        if self._history is None:
-            rows = []
-            if path_exists(self.spark, self._history_dir):
-                rows = self._history_frame().collect()
-            self._history = sorted(rows, key=lambda r: r.version)
-        return self._history
-
-    def _removed_snapshots(self) -> set[str]:
-        if self._removed is None:
-            self._removed = set()
-            if path_exists(self.spark, self._removed_dir):
-                rows = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select("snapshot").collect()
-                self._removed = {r.snapshot for r in rows}
-        return self._removed
-
-    def _layouts(self) -> dict[int, list[str]]:
-        """Parts of versions re-based by retention (latest entry per version)."""
-        if self._layout is None:
-            self._layout = {}
-            if path_exists(self.spark, self._layout_dir):
-                rows = self.spark.read.schema(LAYOUT_SCHEMA).parquet(self._layout_dir).collect()
-                for r in sorted(rows, key=lambda r: r.written_at):
-                    self._layout[r.version] = list(r.parts)
-        return self._layout
+        self.spark, self.path, self.clock = spark, path.rstrip("/"), clock
+        self.keys = list(keys or [])
+        self._entries: list[dict] | None = None
+
+    # -- history -------------------------------------------------------------
+    def _records(self, folder: str) -> list[dict]:
+        path = f"{self.path}/{folder}"
+        if not path_exists(self.spark, path):
+            return []
+        return [json.loads(r.value) for r in self.spark.read.text(path).collect()]
+
+    def entries(self) -> list[dict]:
+        """The record of each version, oldest first, as retention left it."""
+        if self._entries is None:
+            self._entries = sorted(self._records("_history"), key=lambda e: e["version"])
+            for change in sorted(self._records("_retention"), key=lambda c: c["at"]):
+                for e in self._entries:
+                    e["expired"] |= e["version"] in change["expired"]
+                    e["parts"] = change["parts"].get(str(e["version"]), e["parts"])
+        return self._entries
 
     def refresh(self) -> VersionedTable:
-        """Forget cached metadata, e.g. after another job wrote to the table."""
-        self._history = None
-        self._removed = None
-        self._layout = None
+        """Read the history again, e.g. after another job wrote to the table."""
+        self._entries = None
         return self
 
     def exists(self) -> bool:
-        return len(self._load_history()) > 0
+        return bool(self.entries())
 
     def latest_version(self) -> int:
-        h = self._load_history()
-        if not h:
-            raise LookupError(f"no versioned table at {self.path}")
-        return h[-1].version
+        return self._entry()["version"]
 
-    def _entry(self, version: int | str | None) -> Row:
-        h = self._load_history()
-        if not h:
+    def _entry(self, version: int | str | None = None) -> dict:
+        if not self.entries():
             raise LookupError(f"no versioned table at {self.path}")
         if version is None:
-            return h[-1]
-        v = int(version)
-        for r in h:
-            if r.version == v:
-                return r
-        raise LookupError(f"version {v} does not exist (latest is {h[-1].version})")
-
-    def _parts(self, e: Row) -> list[str]:
-        layout = self._layouts().get(e.version)
-        if layout is not None:
-            return layout
-        return list(e.parts) if e.parts else [e.snapshot]
+            return self.entries()[-1]
+        if not 0 <= int(version) < len(self.entries()):
+            raise LookupError(f"version {version} does not exist (latest is {len(self.entries()) - 1})")
+        return self.entries()[int(version)]
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""
-        return (
-            self._history_frame()
-            .select(
-                "version", "timestamp", "operation", "operationParameters", "readVersion",
-                "isBlindAppend", "operationMetrics", "userMetadata",
-            )
-            .orderBy(F.col("version").desc())
-        )
+        rows = [
+            (e["version"], dt.datetime.fromisoformat(e["timestamp"]), e["operation"], e["parameters"],
+             e["version"] - 1 if e["version"] else None, e["metrics"])
+            for e in reversed(self.entries())
+        ]
+        return self.spark.createDataFrame(rows, HISTORY_SCHEMA)
+
+    def _commit(self, operation: str, parameters: Mapping, metrics: Mapping, schema: StructType, rows: int,
+                parts: list[str], at: dt.datetime | None) -> int:
+        entry = {
+            "version": len(self.entries()),
+            "timestamp": (at or self.clock()).isoformat(),
+            "operation": operation,
+            "parameters": {k: str(v) for k, v in parameters.items()},
+            "metrics": {k: str(v) for k, v in metrics.items()},
+            "columns": schema.jsonValue(),
+            "rows": rows,
+            "parts": parts,
+            "expired": False,
+        }
+        create_text_file(self.spark, f"{self.path}/_history/{entry['version']:020d}.json", json.dumps(entry))
+        self.entries().append(entry)
+        return entry["version"]
 
-    # -- reads -------------------------------------------------------------
+    # -- reading -------------------------------------------------------------
     def schema(self, version: int | str | None = None) -> StructType:
-        return StructType.fromJson(json.loads(self._entry(version).columns))
-
-    def _read_part(self, snapshot: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._snapshot_dir(snapshot))
-
-    def _read_deltas(self, parts: list[str], schema: StructType, with_change: bool = False) -> DataFrame:
-        """All delta parts in one scan, with the version that wrote each row."""
-        names = [f.name for f in schema.fields]
-        delta_schema = StructType(schema.fields).add(_POS, "long").add(CHANGE_COL, "string")
-        extra = [_POS, CHANGE_COL] if with_change else [_POS]
-        return self.spark.read.schema(delta_schema).parquet(*[self._snapshot_dir(p) for p in parts]).select(
-            *names, *extra
-        )
+        return StructType.fromJson(self._entry(version)["columns"])
+
+    def _part(self, part: str) -> str:
+        return f"{self.path}/data/part={part}"
 
-    def _resolve(self, parts: list[str], schema: StructType, keys: list[str] | None) -> DataFrame:
-        names = [f.name for f in schema.fields]
-        base = self._read_part(parts[0], schema).select(*names)
-        if len(parts) == 1:
-            return base
-        deltas = self._read_deltas(parts[1:], schema)
-        no_key = F.lit(False)
-        for k in keys:
-            no_key = no_key | F.col(k).isNull()
-        # Rows without a key never replace anything; they are kept as written.
-        unkeyed = deltas.filter(no_key).select(*names)
-        latest = latest_per_key(deltas.filter(~no_key), keys, [_POS]).select(*names)
-        touched = latest.select(*keys).alias("_d")
-        cond = None
-        for k in keys:
-            c = F.col(f"_b.{k}") == F.col(f"_d.{k}")
-            cond = c if cond is None else cond & c
-        untouched = base.alias("_b").join(touched, cond, "left_anti")
-        return untouched.unionByName(latest).unionByName(unkeyed)
+    def _read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._part, parts))
 
     def read(self, version: int | str | None = None) -> DataFrame:
-        """The table's state at ``version`` (latest by default).
+        """The rows of ``version`` (a number or its text; the latest by default), in its own columns.
 
-        Reads the version's parts with its own column list, so no partition
-        listing or schema inference runs. A version whose data was removed by
-        retention raises :class:`VersionExpiredError`.
+        A version that retention gave up raises :class:`VersionExpiredError`.
         """
-        e = self._entry(version)
-        parts = self._parts(e)
-        if set(parts) & self._removed_snapshots():
-            raise VersionExpiredError(f"version {e.version} of {self.path} was removed by retention")
-        schema = StructType.fromJson(json.loads(e.columns))
-        return self._resolve(parts, schema, list(e.keys) if e.keys else None)
-
-    # -- writes ------------------------------------------------------------
-    def _append_history(self, row: dict) -> None:
-        record = dict(row)
-        record["timestamp"] = row["timestamp"].isoformat()
-        create_text_file(self.spark, f"{self._history_dir}/{row['version']:020d}.json", json.dumps(record) + "\n")
-        h = self._load_history()
-        h.append(Row(**{k: row.get(k) for k in _HISTORY_FIELDS}))
-
-    def _write_snapshot(self, df: DataFrame) -> tuple[str, dict]:
-        snapshot = uuid.uuid4().hex
-        obs = Observation(f"commit_{snapshot[:8]}")
-        if CHANGE_COL in df.columns:
-            ch = F.col(CHANGE_COL)
-            measured = df.observe(
-                obs,
-                F.count(F.lit(1)).alias("rows"),
-                F.count(F.when(ch == changes.INSERTED, 1)).alias("inserted"),
-                F.count(F.when(ch == changes.UPDATED, 1)).alias("updated"),
-                F.count(F.when(ch == changes.COPIED, 1)).alias("copied"),
-            )
-        else:
-            measured = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        measured.write.mode("errorifexists").parquet(self._snapshot_dir(snapshot))
-        return snapshot, dict(obs.get)
-
-    def _record(self, version: int, at, operation: str, parameters, metrics: dict, snapshot: str,
-                columns: str, rows: int, parts: list[str], blind_append: bool = False,
-                user_metadata: str | None = None) -> None:
-        h = self._load_history()
-        self._append_history(
-            dict(
-                version=version,
-                timestamp=at or self.clock(),
-                operation=operation,
-                operationParameters={k: str(v) for k, v in (parameters or {}).items()},
-                readVersion=h[-1].version if h else None,
-                isBlindAppend=blind_append,
-                operationMetrics={k: str(v) for k, v in metrics.items()},
-                userMetadata=user_metadata,
-                snapshot=snapshot,
-                columns=columns,
-                rows=int(rows),
-                parts=parts,
-                keys=self.keys,
-            )
-        )
-
-    def commit(
-        self,
-        df: DataFrame,
-        operation: str,
-        parameters: Mapping[str, object] | None = None,
-        at: dt.datetime | None = None,
-        blind_append: bool = False,
-        user_metadata: str | None = None,
-    ) -> int:
-        """Write ``df`` as the full state of the next version; returns its number.
-
-        ``df`` may carry the change column from :mod:`tessera.operators.changes`;
-        it is stored for metrics but never shown by :meth:`read`.
+        entry, schema = self._entry(version), self.schema(version)
+        if entry["expired"]:
+            raise VersionExpiredError(f"version {entry['version']} of {self.path} was given up by retention")
+        first, *later = entry["parts"]
+        if not later or not self.keys:
+            return self._read_parts(entry["parts"], schema)
+        changed = self._read_parts(later, StructType([*schema.fields]).add(_VERSION, "long"))
+        latest = latest_per_key(changed, self.keys, [_VERSION]).select(*schema.names)
+        kept = self._read_parts([first], schema).join(latest.select(*self.keys), self.keys, "left_anti")
+        return kept.select(*schema.names).union(latest)
+
+    # -- writing -------------------------------------------------------------
+    def _write(self, df: DataFrame) -> tuple[str, dict]:
+        """Write a part; returns its name, its rows, and how many were inserted and updated."""
+        part, seen = uuid.uuid4().hex, Observation()
+        kind = F.col(CHANGE_COL) if CHANGE_COL in df.columns else F.lit(changes.INSERTED)
+        counts = [F.count(F.when(kind == k, 1)).alias(k) for k in (changes.INSERTED, changes.UPDATED, changes.COPIED)]
+        df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).drop(CHANGE_COL).write.parquet(self._part(part))
+        return part, seen.get
+
+    def commit(self, df: DataFrame, operation: str, parameters: Mapping[str, object] | None = None,
+               at: dt.datetime | None = None) -> int:
+        """Write ``df`` as all rows of the next version; returns its number.
+
+        A change column, as :mod:`tessera.operators.changes` adds it, is counted and not stored.
         """
-        h = self._load_history()
-        version = h[-1].version + 1 if h else 0
-        prev_rows = h[-1].rows if h else 0
-        schema = StructType([f for f in df.schema.fields if f.name != CHANGE_COL])
-        snapshot, m = self._write_snapshot(df)
-        metrics = {"numOutputRows": m["rows"]}
-        if "inserted" in m:
-            metrics.update(
-                numTargetRowsInserted=m["inserted"],
-                numTargetRowsUpdated=m["updated"],
-                numTargetRowsCopied=m["copied"],
-                numTargetRowsDeleted=max(prev_rows - m["updated"] - m["copied"], 0),
-            )
-        self._record(version, at, operation, parameters, metrics, snapshot, schema.json(), m["rows"],
-                     [snapshot], blind_append, user_metadata)
-        return version
+        before = self.entries()[-1]["rows"] if self.entries() else 0
+        part, n = self._write(df)
+        metrics = {"numOutputRows": n["rows"]}
+        if CHANGE_COL in df.columns:
+            metrics |= _merge_metrics(n, before - n["updated"] - n["copied"])
+        return self._commit(operation, parameters or {}, metrics, df.drop(CHANGE_COL).schema, n["rows"], [part], at)
 
     def create(self, schema: StructType | str, at: dt.datetime | None = None) -> bool:
-        """Create the table as an empty version 0 if it does not exist yet.
-
-        Returns True when it was created, False when it already existed.
-        """
+        """Create the table as an empty version 0; False if it exists."""
         if self.exists():
             return False
-        empty = self.spark.createDataFrame([], schema)
-        self.commit(empty, "CREATE TABLE", {"isManaged": "false"}, at=at)
+        self.commit(self.spark.createDataFrame([], schema), "CREATE TABLE", at=at)
         return True
 
     def overwrite(self, df: DataFrame, at: dt.datetime | None = None) -> int:
-        """New version holding ``df``, with ``df``'s own column list."""
-        return self.commit(df, "WRITE", {"mode": "Overwrite"}, at=at)
+        """New version holding ``df``, with ``df``'s own columns."""
+        return self.commit(df, "WRITE", {"mode": "Overwrite"}, at)
 
     def append(self, df: DataFrame, at: dt.datetime | None = None) -> int:
-        """New version: the current rows plus ``df`` (no key checks)."""
-        if not self.exists():
-            return self.commit(df, "WRITE", {"mode": "Append"}, at=at, blind_append=True)
-        current = self.read().withColumn(CHANGE_COL, F.lit(changes.COPIED))
-        added = df.select(*self.schema().fieldNames()).withColumn(CHANGE_COL, F.lit(changes.INSERTED))
-        return self.commit(current.unionByName(added), "WRITE", {"mode": "Append"}, at=at, blind_append=True)
-
-    def delete(self, condition, at: dt.datetime | None = None) -> int:
+        """New version with the rows of ``df`` added as they are; only these are written."""
+        if self.keys:
+            raise ValueError("a table with keys takes new rows by merge")
+        entry = self._entry()
+        part, n = self._write(df.select(*self.schema().names))
+        rows = entry["rows"] + n["rows"]
+        return self._commit("WRITE", {"mode": "Append"}, {"numOutputRows": n["rows"]}, self.schema(), rows,
+                            [*entry["parts"], part], at)
+
+    def delete(self, condition: Column | str, at: dt.datetime | None = None) -> int:
         kept = changes.delete_rows(self.read(), condition).withColumn(CHANGE_COL, F.lit(changes.COPIED))
-        return self.commit(kept, "DELETE", {"predicate": str(condition)}, at=at)
+        return self.commit(kept, "DELETE", {"predicate": condition}, at)
 
-    def update(self, condition, assignments: Mapping[str, object], at: dt.datetime | None = None) -> int:
-        nxt = changes.update_flagged(self.read(), condition, assignments)
-        return self.commit(nxt, "UPDATE", {"predicate": str(condition)}, at=at)
-
-    def _delta_eligible(self, source: DataFrame, spec: changes.MergeSpec) -> bool:
-        if not self.keys or list(spec.on) != self.keys or not self.exists():
-            return False
-        plain = (
-            spec.update == "*" and spec.insert == "*"
-            and not spec.delete_matched and spec.source_unique and not spec.evolve_schema
-        )
-        if not plain:
-            return False
-        e = self._entry(None)
-        if len(self._parts(e)) >= self.max_chain:
-            return False
-        current = [(f.name, f.dataType) for f in self.schema().fields]
-        return [(f.name, f.dataType) for f in source.schema.fields] == current
+    def update(self, condition: Column | str, assignments: Mapping[str, object], at: dt.datetime | None = None) -> int:
+        changed = changes.update_flagged(self.read(), condition, assignments)
+        return self.commit(changed, "UPDATE", {"predicate": condition}, at)
 
     def merge(self, source: DataFrame, spec: changes.MergeSpec, parameters: Mapping[str, object] | None = None,
               at: dt.datetime | None = None) -> int:
-        params = {"mergePredicate": " AND ".join(f"t.{k} = s.{k}" for k in spec.on)}
-        params.update(parameters or {})
-        if self._delta_eligible(source, spec):
-            return self._upsert_delta(source, params, at, spec.update_condition)
-        nxt = changes.merge(self.read(), source, spec)
-        return self.commit(nxt, "MERGE", params, at=at)
-
-    def _upsert_delta(self, source: DataFrame, parameters: Mapping[str, object], at, condition=None) -> int:
-        """Store an upsert as a delta part holding only the rows it changes.
-
-        The stored rows of the keys the source touches are found with a semi
-        join against the (small) source keys, so the table is streamed, not
-        shuffled. A source row is written when its key is new, or when it
-        matches and ``condition`` (over ``s.`` and ``t.`` columns) holds or is
-        absent; it is flagged inserted or updated.
+        """Merge ``source`` as ``spec`` says. A plain upsert by the table's keys writes only what it changes."""
+        entry = self._entry()
+        upsert = spec.update == "*" and spec.insert == "*" and spec.source_unique and not spec.delete_matched
+        if not (upsert and self.keys == list(spec.on) and source.schema.names == self.schema().names and entry["rows"]):
+            return self.commit(changes.merge(self.read(), source, spec), "MERGE", parameters, at)
+        matched = self.read().join(source.select(*self.keys), self.keys, "left_semi").withColumn("_known", F.lit(True))
+        same = reduce(Column.__and__, (F.col(f"s.{k}") == F.col(f"t.{k}") for k in self.keys))
+        known = F.col("t._known").isNotNull()
+        condition = F.lit(True) if spec.update_condition is None else changes._is_true(spec.update_condition)
+        rows = source.alias("s").join(matched.alias("t"), same, "left").where(~known | condition)
+        part, n = self._write(
+            rows.select(
+                "s.*",
+                F.lit(entry["version"] + 1).cast("long").alias(_VERSION),
+                F.when(known, changes.UPDATED).otherwise(changes.INSERTED).alias(CHANGE_COL),
+            )
+        )
+        metrics = {"numOutputRows": entry["rows"] + n["inserted"], **_merge_metrics(n)}
+        return self._commit("MERGE", parameters or {}, metrics, self.schema(), entry["rows"] + n["inserted"],
+                            [*entry["parts"], part], at)
+
+    def merge_batches(self, source: DataFrame, batch: str, batches: Sequence[int],
+                      at: Callable[[int], dt.datetime | None]) -> None:
+        """Upsert each of ``batches``, in this order, as a version of its own.
+
+        ``source`` has the table's columns and the number of its ``batch``, with
+        each key once in a batch. The number of Spark jobs doesn't depend on the
+        number of batches: all changes are found and written together, and only
+        the small history files are written one by one.
         """
-        e = self._entry(None)
-        keys = self.keys
-        schema = self.schema()
-        names = schema.fieldNames()
-        if condition is None:
-            # Only whether a key exists matters: probe the stored key columns
-            # (base and deltas, no resolution) with the small set of source keys.
-            # Base keys plus the keys each delta inserted are disjoint, so the
-            # probe needs no de-duplication.
-            parts = self._parts(e)
-            stored = self._read_part(parts[0], schema).select(*keys)
-            if len(parts) > 1:
-                inserted = self._read_deltas(parts[1:], schema, with_change=True).filter(
-                    F.col(CHANGE_COL) == changes.INSERTED
-                )
-                stored = stored.unionByName(inserted.select(*keys))
-            stored = stored.join(source.select(*keys), keys)
-        else:
-            stored = self.read().join(source.select(*keys), keys, "left_semi")
-        stored = stored.withColumn("_t_present", F.lit(True))
-        cond = None
-        for k in keys:
-            c = F.col(f"s.{k}") == F.col(f"t.{k}")
-            cond = c if cond is None else cond & c
-        joined = source.alias("s").join(stored.alias("t"), cond, "left")
-        matched = F.col("t._t_present").isNotNull()
-        if condition is None:
-            apply = F.lit(True)
-        else:
-            cond_col = condition if isinstance(condition, Column) else F.expr(condition)
-            apply = ~matched | F.coalesce(cond_col, F.lit(False))
-        version = e.version + 1
-        flagged = joined.filter(apply).select(
-            *[F.col(f"s.{c}").alias(c) for c in names],
-            F.lit(version).cast("long").alias(_POS),
-            F.when(matched, F.lit(changes.UPDATED)).otherwise(F.lit(changes.INSERTED)).alias(CHANGE_COL),
+        if not batches:
+            return
+        entry, schema, run = self._entry(), self.schema(), uuid.uuid4().hex
+        versions = self.spark.createDataFrame(
+            [(b, entry["version"] + i, f"{run}-{i}") for i, b in enumerate(batches, 1)],
+            f"{batch} long, {_VERSION} long, part string",
         )
-        snapshot, m = self._write_snapshot(flagged)
-        rows_after = e.rows + m["inserted"]
-        metrics = {
-            "numOutputRows": rows_after,
-            "numTargetRowsInserted": m["inserted"],
-            "numTargetRowsUpdated": m["updated"],
-            "numTargetRowsCopied": rows_after - m["inserted"] - m["updated"],
-            "numTargetRowsDeleted": 0,
-        }
-        self._record(version, at, "MERGE", parameters, metrics, snapshot, e.columns, rows_after,
-                     self._parts(e) + [snapshot])
-        return version
+        rows = source.join(F.broadcast(versions), batch).select(*schema.names, _VERSION, "part")
+        keys = rows.groupBy(*self.keys).agg(F.min(_VERSION).alias("first"))
+        stored = self.read().select(*self.keys).join(keys, self.keys, "left_semi").withColumn("stored", F.lit(True))
+        news = keys.join(stored, self.keys, "left").where("stored IS NULL").groupBy("first").count().collect()
+        rows.repartition("part").write.partitionBy("part").mode("append").parquet(f"{self.path}/data")
+        sizes = {r[_VERSION]: r["count"] for r in rows.groupBy(_VERSION).count().collect()}
+        inserted, parts, total = {r["first"]: r["count"] for r in news}, entry["parts"], entry["rows"]
+        for i, number in enumerate(batches, 1):
+            version = entry["version"] + i
+            new, size = inserted.get(version, 0), sizes.get(version, 0)
+            total += new
+            parts = [*parts, f"{run}-{i}"] if size else parts
+            metrics = {"numOutputRows": total, **_merge_metrics({"inserted": new, "updated": size - new})}
+            self._commit("MERGE", {batch: number}, metrics, schema, total, parts, at(number))
+
+    def compact(self, at: dt.datetime | None = None) -> int:
+        """New version with the same rows in one full copy."""
+        return self.commit(self.read(), "OPTIMIZE", at=at)
 
     def restore(self, version: int | str, at: dt.datetime | None = None) -> int:
         """Make ``version`` current again by adding a new version; no data is copied."""
-        e = self._entry(version)
-        parts = self._parts(e)
-        if set(parts) & self._removed_snapshots():
-            raise VersionExpiredError(f"version {e.version} of {self.path} was removed by retention")
-        new_version = self.latest_version() + 1
-        self._record(new_version, at, "RESTORE", {"version": str(e.version)}, {"numRestoredRows": e.rows},
-                     e.snapshot, e.columns, e.rows, parts)
-        return new_version
-
-    # -- retention ---------------------------------------------------------
-    def retained_versions(self, retention_hours: float, now: dt.datetime) -> dict[int, bool]:
-        """Per version: True if it is current or was superseded within the period."""
-        h = self._load_history()
-        cutoff = now - dt.timedelta(hours=retention_hours)
-        return {r.version: i == len(h) - 1 or h[i + 1].timestamp >= cutoff for i, r in enumerate(h)}
-
-    def _rebase(self, keep: dict[int, bool], now: dt.datetime) -> None:
-        """Give the oldest retained version a full snapshot of its own.
-
-        Retained versions whose parts start with that version's parts are
-        re-pointed at the new snapshot, so the older parts they shared are no
-        longer needed and expired versions stop being readable.
-        """
-        h = self._load_history()
-        retained = [r for r in h if keep[r.version]]
-        oldest = retained[0]
-        old_parts = self._parts(oldest)
-        if len(old_parts) == 1:
-            return
-        full = self.read(oldest.version)
-        snapshot, _ = self._write_snapshot(full)
-        rows = []
-        for r in retained:
-            parts = self._parts(r)
-            if parts[: len(old_parts)] == old_parts:
-                rows.append(dict(version=r.version, parts=[snapshot] + parts[len(old_parts):], written_at=now))
-        self.spark.createDataFrame(rows, LAYOUT_SCHEMA).coalesce(1).write.mode("append").parquet(self._layout_dir)
-        self._layout = None
-
-    def vacuum(
-        self,
-        retention_hours: float = DEFAULT_RETENTION_HOURS,
-        now: dt.datetime | None = None,
-        enforce_minimum: bool = True,
-    ) -> list[str]:
-        """Remove parts needed by no version within the retention period.
-
-        A period under the default minimum (168 hours) is refused unless
-        ``enforce_minimum`` is False. The history keeps every row; reading a
-        removed version raises :class:`VersionExpiredError`.
+        self.read(version)
+        old = self._entry(version)
+        return self._commit("RESTORE", {"version": old["version"]}, {"numRestoredRows": old["rows"]},
+                            self.schema(version), old["rows"], old["parts"], at)
+
+    # -- retention -----------------------------------------------------------
+    def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS, now: dt.datetime | None = None,
+               enforce_minimum: bool = True) -> list[str]:
+        """Give up versions that were superseded longer ago, and remove parts that no other version needs.
+
+        Returns the names of the removed parts. A period below 168 hours is
+        refused unless ``enforce_minimum`` is False. The oldest version that
+        stays gets a full copy of its own, so that older rows can go. The history
+        keeps all versions; reading one that was given up fails, also after a
+        later version restored the same rows.
         """
         if enforce_minimum and retention_hours < DEFAULT_RETENTION_HOURS:
-            raise ValueError(
-                f"retention of {retention_hours} hours is below the {DEFAULT_RETENTION_HOURS:g}-hour "
-                "minimum; pass enforce_minimum=False to override"
-            )
+            raise ValueError(f"{retention_hours} hours are below the minimum; pass enforce_minimum=False to go on")
         now = now or self.clock()
-        keep = self.retained_versions(retention_hours, now)
-        if not all(keep.values()):
-            self._rebase(keep, now)
-        h = self._load_history()
-        needed = {p for r in h if keep[r.version] for p in self._parts(r)}
-        every = {p for r in h for p in self._parts(r)} | {r.snapshot for r in h}
-        gone = self._removed_snapshots()
-        doomed = sorted(every - needed - gone)
-        for snap in doomed:
-            remove_owned_folder(self.spark, self.path, self._snapshot_dir(snap))
-        if doomed:
-            rows = [dict(snapshot=s, removed_at=now, retention_hours=float(retention_hours)) for s in doomed]
-            self.spark.createDataFrame(rows, REMOVED_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._removed_dir
-            )
-            self._removed = None
-        return doomed
+        oldest = (now - dt.timedelta(hours=retention_hours)).isoformat()
+        history = self.entries()
+        expired = [e["version"] for e, after in zip(history, history[1:]) if after["timestamp"] < oldest]
+        kept = [e for e in history if e["version"] not in expired and not e["expired"]]
+        copied, parts = kept[0]["parts"], {}
+        if expired and len(copied) > 1:
+            part, _ = self._write(self.read(kept[0]["version"]))
+            same = [e for e in kept if e["parts"][: len(copied)] == copied]
+            parts = {str(e["version"]): [part, *e["parts"][len(copied) :]] for e in same}
+        needed = {p for e in kept for p in parts.get(str(e["version"]), e["parts"])}
+        unused = sorted({p for e in history if not e["expired"] for p in e["parts"]} - needed)
+        if expired:
+            change = {"at": f"{now.isoformat()} {len(expired)}", "expired": expired, "parts": parts}
+            create_text_file(self.spark, f"{self.path}/_retention/{uuid.uuid4().hex}.json", json.dumps(change))
+            self.refresh()
+        for part in unused:
+            remove_owned_folder(self.spark, self.path, self._part(part))
+        return unused
 
     def readable_versions(self) -> DataFrame:
-        """One row per version: whether all of its parts can still be read.
-
-        Joins the history (parts per version, with re-based layouts taking
-        precedence) with the removal log.
-        """
-        hist = self._history_frame().select(
-            "version", F.coalesce("parts", F.array("snapshot")).alias("parts"), F.lit(0).alias("_rank")
-        )
-        if path_exists(self.spark, self._layout_dir):
-            lay = self.spark.read.schema(LAYOUT_SCHEMA).parquet(self._layout_dir).select(
-                "version", "parts", F.lit(1).alias("_rank"), "written_at"
-            )
-            hist = hist.withColumn("written_at", F.lit(None).cast("timestamp_ntz")).unionByName(lay)
-            hist = latest_per_key(hist, ["version"], ["_rank", "written_at"])
-        per_part = hist.select("version", F.explode("parts").alias("snapshot"))
-        if not path_exists(self.spark, self._removed_dir):
-            return hist.select("version", F.lit(True).alias("readable"))
-        gone = self.spark.read.schema(REMOVED_SCHEMA).parquet(self._removed_dir).select(
-            "snapshot", F.lit(1).alias("_gone")
-        ).distinct()
-        return (
-            per_part.join(gone, "snapshot", "left")
-            .groupBy("version")
-            .agg((F.count("_gone") == 0).alias("readable"))
+        """One row per version: whether it can still be read."""
+        return self.spark.createDataFrame(
+            [(e["version"], not e["expired"]) for e in self.entries()], "version bigint, readable boolean"
         )
+
+
+def _merge_metrics(counts: Mapping[str, int], deleted: int = 0) -> dict[str, int]:
+    return {
+        "numTargetRowsInserted": counts["inserted"],
+        "numTargetRowsUpdated": counts["updated"],
+        "numTargetRowsDeleted": max(deleted, 0),
+    }

@@ -21,8 +21,7 @@ from tessera.operators import changes
 from tessera.operators.changes import CHANGE_COL, MergeSpec
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.snapshots import VersionedTable
-from tessera.session import new_work_dir
-from tessera.sources.storage import path_exists
+from tessera.session import new_work_dir, saved
 from tessera.sources.tables import read_table
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "product_category_name", "product_price", "status"]
@@ -87,7 +86,7 @@ FROM products
 
 def products_upsert_batch(spark: SparkSession, base_dir: str, batch_id: int = 1) -> DataFrame:
     """Replace matched products with the batch's winning rows, insert new ids."""
-    src = batch_changes(_updates(spark, base_dir), batch_id)
+    src = saved(batch_changes(_updates(spark, base_dir), batch_id), "product-changes")
     return changes.merge(_products(spark, base_dir), src, UPSERT_ALL).drop(CHANGE_COL)
 
 
@@ -97,7 +96,7 @@ def product_merge_listed_columns(spark: SparkSession, base_dir: str, batch_id: i
     The insert list names name, category and price but not the id, so new rows
     get a NULL id and NULL status.
     """
-    src = batch_changes(_updates(spark, base_dir), batch_id)
+    src = saved(batch_changes(_updates(spark, base_dir), batch_id), "product-changes")
     spec = MergeSpec(
         on=KEY,
         update={"product_name": "s.product_name", "product_category_name": "s.product_category_name"},
@@ -127,7 +126,7 @@ def product_merge_new_columns(spark: SparkSession, base_dir: str, batch_id: int
     """Upsert a batch carrying ``status`` into a table without it, widening the table."""
     table = _fresh_table(spark, "product_merge_new_columns")
     table.overwrite(_products(spark, base_dir).drop("status"))
-    src = batch_changes(_updates(spark, base_dir), batch_id)
+    src = saved(batch_changes(_updates(spark, base_dir), batch_id), "product-changes")
     table.merge(src, MergeSpec(on=KEY, update="*", insert="*", evolve_schema=True, source_unique=True))
     return table.read()
 
@@ -169,6 +168,15 @@ def products_price_update(
     return table.read()
 
 
+def products_merge_delete_matched(spark: SparkSession, base_dir: str, status: str = "discontinued") -> DataFrame:
+    """Delete, as a new version, every product that some change reports with ``status``."""
+    table = _fresh_table(spark, "products_merge_delete_matched")
+    table.overwrite(_products(spark, base_dir))
+    reported = saved(_updates(spark, base_dir).filter(F.col("status") == status).select(*KEY).distinct(), "reported")
+    table.commit(changes.merge_delete_matching(table.read(), reported, KEY), "MERGE")
+    return table.read()
+
+
 # --- the replayed catalogue -------------------------------------------------
 
 CommitClock = Callable[[int | None], dt.datetime]
@@ -183,40 +191,24 @@ def replay_catalog(
 ) -> VersionedTable:
     """Create the versioned catalogue if absent, load it, then apply each batch as a version.
 
-    Version 0 is empty, version 1 upserts the catalogue, then one MERGE per
-    batch in ascending batch order. Product ids are unique and non-NULL in the
-    table, so each batch is stored as a delta part holding only its changed
-    rows (a full snapshot is written again every few versions). Rows without an id are quarantined under
-    the table folder. Progress is the table's own history: a rerun after a
-    stop skips every batch already committed and never applies one twice.
-    ``commit_time(batch_id)`` fixes commit times (``None`` for versions 0, 1).
+    Version 0 is empty, version 1 is the catalogue, then each batch is an upsert
+    of its own, in ascending order. All batches that the table doesn't have yet
+    are worked out together, so more batches don't mean more Spark jobs. Rows
+    without an id are quarantined under the table folder. Progress is the
+    table's own history: a rerun after a stop goes on at the first batch that
+    isn't committed. ``commit_time(batch_id)`` fixes commit times (``None`` for
+    versions 0 and 1).
     """
-    at = (lambda b: commit_time(b)) if commit_time else (lambda b: None)
+    at = commit_time or (lambda _: None)
     table = VersionedTable(spark, table_path, keys=KEY)
     table.create(products.schema, at=at(None))
-    done = {r.operationParameters.get("batch_id") for r in table._load_history() if r.operationParameters}
-    if "catalogue" not in {r.operationParameters.get("source") for r in table._load_history() if r.operationParameters}:
+    if table.latest_version() == 0:
         table.merge(products, UPSERT_ALL, parameters={"source": "catalogue"}, at=at(None))
-
-    quarantine = f"{table.path}/_quarantine"
-    updates.filter(F.col("product_id").isNull()).write.mode("overwrite").parquet(quarantine)
-    staged_dir = f"{table.path}/_staged"
-    staged_batches(updates).write.mode("overwrite").partitionBy("batch_id").parquet(staged_dir)
-    staged_schema = ", ".join(
-        f"{c} {t}" for c, t in products.select(*PRODUCT_COLUMNS).dtypes
-    )
-    batch_ids = sorted(
-        r.batch_id for r in updates.select("batch_id").distinct().collect() if r.batch_id is not None
-    )
-    for b in batch_ids:
-        if str(b) in done:
-            continue
-        part = f"{staged_dir}/batch_id={b}"
-        if path_exists(spark, part):
-            src = spark.read.schema(staged_schema).parquet(part)
-        else:  # a batch made only of rows without an id has no staged rows
-            src = spark.createDataFrame([], products.select(*PRODUCT_COLUMNS).schema)
-        table.merge(src.select(*PRODUCT_COLUMNS), UPSERT_ALL, parameters={"batch_id": b}, at=at(b))
+    updates.filter(F.col("product_id").isNull()).write.mode("overwrite").parquet(f"{table.path}/_quarantine")
+    done = {e["parameters"].get("batch_id") for e in table.entries()}
+    batches = [r.batch_id for r in updates.select("batch_id").where("batch_id IS NOT NULL").distinct().collect()]
+    pending = sorted(b for b in batches if str(b) not in done)
+    table.merge_batches(saved(staged_batches(updates), "product-changes"), "batch_id", pending, at)
     return table
 
 
@@ -253,12 +245,31 @@ def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_as_of_version(spark: SparkSession, base_dir: str, batch: int = 24) -> DataFrame:
     """The replayed catalogue as it stood after the last batch not above ``batch``."""
     table = _replayed(spark, base_dir, "product_as_of_version")
-    version = 1
-    for r in table._load_history():
-        b = (r.operationParameters or {}).get("batch_id")
-        if b is not None and int(b) <= batch:
-            version = max(version, r.version)
-    return table.read(str(version))
+    upto = [e["version"] for e in table.entries() if int(e["parameters"].get("batch_id", batch + 1)) <= batch]
+    return table.read(max(upto, default=1))
+
+
+def version_diff(table: VersionedTable, old: int | str = 1, new: int | str | None = None) -> DataFrame:
+    """Rows of a table with the products' columns that differ between two versions."""
+    before, after = table.read(old).alias("b"), table.read(new).alias("a")
+    both = before.join(after, F.col("b.product_id") == F.col("a.product_id"), "full")
+    gone, fresh = F.col("a.product_id").isNull(), F.col("b.product_id").isNull()
+    differ = [F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")), F.lit(c)) for c in PRODUCT_COLUMNS[1:]]
+    changed = F.when(~gone & ~fresh, F.array_compact(F.array(*differ)))
+    return both.where(gone | fresh | (F.size(changed) > 0)).select(
+        F.coalesce("b.product_id", "a.product_id").alias("product_id"),
+        F.when(fresh, "inserted").when(gone, "deleted").otherwise("updated").alias("change"),
+        F.array_join(changed, ",").alias("changed_columns"),
+        F.col("b.product_price").alias("old_price"),
+        F.col("a.product_price").alias("new_price"),
+        F.col("b.status").alias("old_status"),
+        F.col("a.status").alias("new_status"),
+    )
+
+
+def product_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the change feed made of the catalogue: version 1 against the latest."""
+    return version_diff(_replayed(spark, base_dir, "product_version_diff"))
 
 
 def product_restore(spark: SparkSession, base_dir: str, version: int = 1) -> DataFrame:
@@ -311,7 +322,7 @@ def batch_commit_time(batch_id: int | None) -> dt.datetime:
 def product_retention(spark: SparkSession, base_dir: str, retention_hours: float = 168.0) -> DataFrame:
     """Which versions stay readable after retention one day past the last commit."""
     table = _replayed(spark, base_dir, "product_retention", commit_time=batch_commit_time)
-    last = table._load_history()[-1].timestamp
+    last = dt.datetime.fromisoformat(table.entries()[-1]["timestamp"])
     table.vacuum(retention_hours, now=last + dt.timedelta(days=1))
     return table.readable_versions()
 
@@ -391,6 +402,25 @@ UNION ALL SELECT p.* FROM products p ANTI JOIN w ON p.product_id = w.product_id
 
 PRODUCT_CATALOG_REPLAY_SQL = _replayed_sql(None)
 PRODUCT_AS_OF_VERSION_SQL = _replayed_sql(24)
+PRODUCTS_MERGE_DELETE_MATCHED_SQL = """
+SELECT * FROM products WHERE product_id NOT IN
+  (SELECT product_id FROM product_updates WHERE status = 'discontinued' AND product_id IS NOT NULL)
+"""
+PRODUCT_VERSION_DIFF_SQL = f"""
+WITH a AS ({_replayed_sql(None)})
+SELECT coalesce(p.product_id, a.product_id) AS product_id,
+       CASE WHEN p.product_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       CASE WHEN p.product_id IS NOT NULL THEN concat_ws(',',
+         CASE WHEN p.product_name IS DISTINCT FROM a.product_name THEN 'product_name' END,
+         CASE WHEN p.product_category_name IS DISTINCT FROM a.product_category_name THEN 'product_category_name' END,
+         CASE WHEN p.product_price IS DISTINCT FROM a.product_price THEN 'product_price' END,
+         CASE WHEN p.status IS DISTINCT FROM a.status THEN 'status' END) END AS changed_columns,
+       p.product_price AS old_price, a.product_price AS new_price, p.status AS old_status, a.status AS new_status
+FROM a LEFT JOIN products p ON p.product_id = a.product_id
+WHERE p.product_id IS NULL OR p.product_name IS DISTINCT FROM a.product_name
+   OR p.product_category_name IS DISTINCT FROM a.product_category_name
+   OR p.product_price IS DISTINCT FROM a.product_price OR p.status IS DISTINCT FROM a.status
+"""
 PRODUCT_RESTORE_SQL = "SELECT * FROM products"
 
 PRODUCT_PRICE_HISTORY_SQL = f"""

@@ -1,37 +1,29 @@
 """Where jobs keep the files they write.
 
-Jobs that write (snapshots, catalog tables, stream checkpoints, lineage
-cuts) put their files under the shared folder that the cluster names in
-``spark.checkpoint.dir``. Each job run takes a fresh sub-folder so runs
-never collide. The folder is read from the session; only a local session
-without that setting gets a private temporary folder.
+Jobs that write (versioned tables, catalog tables, stream checkpoints, steps
+between jobs) put their files under the shared folder that the session names in
+``spark.checkpoint.dir``, each run in a fresh sub-folder so that runs never
+collide. A machine's own temporary folder would not do: other machines of a
+cluster don't see it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; a cluster job needs a shared folder "
-                "for its output and lineage cuts"
-            )
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        raise RuntimeError(
+            f"{_CHECKPOINT_KEY} is not set. Name a folder that all machines share when you build the session: "
+            f'SparkSession.builder.config("{_CHECKPOINT_KEY}", "/shared/folder")'
+        )
     return root.rstrip("/")
 
 
@@ -40,6 +32,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/tessera/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    What follows neither repeats the work nor depends on any executor's disk,
+    and the planner knows the size.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(label: str) -> str:
     """A catalog-safe name that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:10]}"

@@ -6,6 +6,8 @@ on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,12 +38,24 @@ def remove_owned_folder(spark: SparkSession, owner_root: str, path: str) -> bool
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` holding ``text``; fails if the file already exists.
 
-    Creation without overwrite is atomic on HDFS and local disk, which makes
-    it usable as a commit: two writers cannot both create the same file.
+    The text is written under another name and renamed when it is whole, so a
+    stop on the way leaves nothing at ``path``, and of two writers one fails.
     """
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, False)
+    fs, target = _fs_path(spark, path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = fs.makeQualified(target)
+    whole = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(whole, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    kinds = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.NONE
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(whole, target, options)
+    except Exception:
+        fs.delete(whole, False)
+        raise

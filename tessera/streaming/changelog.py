@@ -9,7 +9,7 @@ highest epoch; :func:`current_state` resolves it with one aggregation and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,20 @@ def epoch_writer(folder: str):
     return write
 
 
+def file_stream(spark: SparkSession, schema: str, folder: str, max_files: int | None = None) -> DataFrame:
+    """A stream of Parquet files; ``max_files`` limits a micro-batch if the caller sets it."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+
+
+def run_stream(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
+) -> None:
+    """Give all files that have arrived to ``apply``, batch by batch, then stop."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def current_state(spark: SparkSession, folder: str, keys: Sequence[str], schema) -> DataFrame:
     """Per key, the row written by the latest epoch."""
     log = spark.read.schema(schema).option("basePath", folder).parquet(folder)

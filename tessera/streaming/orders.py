@@ -3,9 +3,8 @@
 The source schema is declared (a stream never infers). Rows may arrive in
 any order and grouping; results depend only on the set of rows seen, so a
 late row simply updates its key. There is no watermark: lateness is not
-bounded, and dropping late rows would change results. State is kept by
-Spark's state store in the checkpoint; a restart resumes from the last
-committed batch.
+bounded, and dropping late rows would change results. A restart resumes from
+the last batch that the checkpoint has as done.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.shop import ORDER_COLUMNS, delivery_preference
-from tessera.streaming.changelog import compact, epoch_writer
+from tessera.plans.shop import dedup_latest_orders
+from tessera.streaming.changelog import compact, epoch_writer, file_stream, run_stream
 
 ORDERS_SCHEMA = (
     "order_id STRING, customer_id STRING, order_status STRING, order_purchase_timestamp TIMESTAMP_NTZ, "
@@ -23,50 +22,32 @@ ORDERS_SCHEMA = (
 )
 
 
-def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(ORDERS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
-
-
-def _run(query_df: DataFrame, sink_folder: str, checkpoint: str) -> None:
-    q = (
-        query_df.writeStream.outputMode("update")
-        .foreachBatch(epoch_writer(sink_folder))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def _source(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    return file_stream(spark, ORDERS_SCHEMA, source_dir, max_files)
 
 
 def stream_latest_orders(
-    spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep one current row per order id from a stream of order files.
 
-    The best row per order (most advanced delivery record, see
-    :func:`tessera.plans.shop.dedup_latest_orders`) is a streaming ``min`` over
-    a struct of sort keys, so Spark's state store holds one row per order and
-    each batch emits only the orders it changed. The kept table is compacted
-    to ``<work_dir>/orders`` as Parquet.
+    The rule that picks an order's row (see
+    :func:`tessera.plans.shop.dedup_latest_orders`) gives the same row whether
+    it is applied to all rows or to the winners of parts of them. So each
+    micro-batch only writes its own winners, the stream keeps no state, and the
+    rule is applied once more to what was written. The table is in
+    ``<work_dir>/orders``.
     """
+    log, write = f"{work_dir}/_changes", epoch_writer(f"{work_dir}/_changes")
     rows = _source(spark, source_dir, max_files_per_trigger)
-    order = delivery_preference()
-    cols = [c for c in ORDER_COLUMNS if c != "order_id"]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_row"))
-    best = rows.groupBy("order_id").agg(F.min(packed).alias("_best")).select(
-        "order_id", *[F.col(f"_best._row.{c}").alias(c) for c in cols]
-    )
-    log = f"{work_dir}/_changes"
-    _run(best, log, f"{work_dir}/_checkpoint")
-    return compact(spark, log, ["order_id"], ORDERS_SCHEMA + ", _epoch BIGINT", f"{work_dir}/orders")
+    run_stream(rows, lambda batch, epoch: write(dedup_latest_orders(batch), epoch), f"{work_dir}/_checkpoint")
+    current = dedup_latest_orders(spark.read.schema(ORDERS_SCHEMA).parquet(f"{log}/*"))
+    current.write.mode("overwrite").parquet(f"{work_dir}/orders")
+    return spark.read.parquet(f"{work_dir}/orders")
 
 
 def stream_daily_order_counts(
-    spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Distinct orders per purchase day, updated as late rows arrive.
 
@@ -81,5 +62,5 @@ def stream_daily_order_counts(
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     log = f"{work_dir}/_changes"
-    _run(counts, log, f"{work_dir}/_checkpoint")
+    run_stream(counts, epoch_writer(log), f"{work_dir}/_checkpoint", mode="update")
     return compact(spark, log, ["day"], "day DATE, orders BIGINT, _epoch BIGINT", f"{work_dir}/daily")

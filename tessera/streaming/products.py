@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tessera.operators.changes import MergeSpec
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.snapshots import VersionedTable
 from tessera.plans.products import PRODUCT_COLUMNS
+from tessera.session import saved
+from tessera.streaming.changelog import file_stream, run_stream
 
 UPDATES_SCHEMA = (
     "batch_id BIGINT, product_id BIGINT, product_name STRING, product_category_name STRING, "
@@ -22,24 +26,23 @@ def _position(prefix: str):
     return F.struct(*[F.col(f"{prefix}.{c}") for c in POSITION + PRODUCT_COLUMNS[1:]])
 
 
-def apply_change_group(table: VersionedTable, changes: DataFrame, quarantine_dir: str, epoch: int) -> None:
+def apply_change_group(table: VersionedTable, changes: DataFrame, quarantine_dir: str, epoch: str) -> None:
     """Upsert one arriving group of change rows as one table version.
 
     Rows without an id are set aside under ``quarantine_dir``. Per id the
     group's winner is taken first; it replaces the stored row only if its
     position is greater than the stored one's, so arrival order never
-    matters. A group already committed (same epoch) is skipped.
+    matters. ``epoch`` names the group; one already committed is skipped.
     """
-    for r in table._load_history():
-        if (r.operationParameters or {}).get("epoch") == str(epoch):
-            return
+    if any(e["parameters"].get("epoch") == epoch for e in table.entries()):
+        return
     changes.filter(F.col("product_id").isNull()).write.mode("overwrite").parquet(
         f"{quarantine_dir}/_epoch={epoch}"
     )
     keyed = changes.filter(F.col("product_id").isNotNull()).select(
         *PRODUCT_COLUMNS, F.col("batch_id").alias("_batch_id"), F.col("updated_at").alias("_updated_at")
     )
-    winners = latest_per_key(keyed, ["product_id"], POSITION)
+    winners = saved(latest_per_key(keyed, ["product_id"], POSITION).select(*table.schema().names), "product-changes")
     spec = MergeSpec(
         on=["product_id"],
         update="*",
@@ -55,7 +58,7 @@ def stream_product_upserts(
     products: DataFrame,
     source_dir: str,
     work_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> VersionedTable:
     """Start the table as ``products`` (if absent), then apply the feed in micro-batches."""
     table = VersionedTable(spark, f"{work_dir}/products", keys=["product_id"])
@@ -65,21 +68,14 @@ def stream_product_upserts(
             F.lit(None).cast("timestamp_ntz").alias("_updated_at"),
         )
         table.overwrite(base)
-    quarantine = f"{work_dir}/quarantine"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        apply_change_group(table, batch, quarantine, epoch_id)
-
-    q = (
-        spark.readStream.schema(UPDATES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    checkpoint = f"{work_dir}/_checkpoint"
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # Numbers start again with a new checkpoint; its own id tells the streams apart.
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        apply_change_group(table, batch, f"{work_dir}/quarantine", f"{stream}-{number}")
+
+    run_stream(file_stream(spark, UPDATES_SCHEMA, source_dir, max_files_per_trigger), apply, checkpoint)
     return table
 
 

@@ -116,7 +116,7 @@ def test_delta_parts_match_copy_on_write_at_every_version(spark, scratch):
 
     rnd = random.Random(9)
     schema = "id bigint, name string, price double"
-    keyed = VersionedTable(spark, f"{scratch}/keyed", keys=["id"], max_chain=3)
+    keyed = VersionedTable(spark, f"{scratch}/keyed", keys=["id"])
     plain = VersionedTable(spark, f"{scratch}/plain")
     spec = MergeSpec(on=["id"], update="*", insert="*", source_unique=True)
     for t in (keyed, plain):
@@ -127,8 +127,7 @@ def test_delta_parts_match_copy_on_write_at_every_version(spark, scratch):
         at = T0 + dt.timedelta(days=b + 1)
         keyed.merge(batch, spec, at=at)
         plain.merge(batch, spec, at=at)
-    parts = [len(keyed._parts(r)) for r in keyed._load_history()]
-    assert max(parts) == 3 and 1 in parts[2:]  # chains grow, then a full snapshot is written again
+    assert [len(e["parts"]) for e in keyed.entries()] == [1, 1, 2, 3, 4, 5, 6, 7]  # upserts write only their rows
     for v in range(8):
         assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect())), v
     km = {r.version: r.operationMetrics for r in keyed.history().collect()}
@@ -162,7 +161,7 @@ def test_conditional_delta_upsert_matches_copy_on_write(spark, scratch):
         plain.merge(batch, spec, at=T0)
     for v in range(3):
         assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect())), v
-    assert len(keyed._parts(keyed._entry(None))) == 3
+    assert len(keyed.entries()[-1]["parts"]) == 3
     k = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in keyed.history().collect()}
     p = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in plain.history().collect()}
     assert k[1] == p[1] and k[2] == p[2]

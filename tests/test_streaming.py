@@ -84,7 +84,7 @@ def test_product_stream_equals_replay_in_any_arrival_order(spark, scratch):
     rnd.shuffle(changes)
     src = f"{scratch}/feed"
     write_parts(spark, changes, UPDATES_SCHEMA, src, 0, 4)
-    table = stream_product_upserts(spark, products, f"{src}/*", f"{scratch}/stream")
+    table = stream_product_upserts(spark, products, f"{src}/*", f"{scratch}/stream", max_files_per_trigger=1)
     replayed = replay_catalog(spark, products, spark.createDataFrame(changes, UPDATES_SCHEMA), f"{scratch}/replay")
     assert as_set(current_products(table)) == as_set(replayed.read().select(*PRODUCT_COLUMNS))
     versions = [r.version for r in table.history().collect()]
