@@ -73,18 +73,26 @@ def _xxhash_digest(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h"))
 
 
-def csv_roundtrip(spark: SparkSession, df: DataFrame, folder: str, verify_inferred: bool = True) -> DataFrame:
+def csv_roundtrip(
+    spark: SparkSession,
+    df: DataFrame,
+    folder: str,
+    verify_inferred: bool = True,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Write ``df`` as CSV with header and quoting and read it back with its own schema.
 
+    ``options`` add to the shared CSV options, such as ``multiLine`` for texts with line breaks.
+
     With ``verify_inferred`` the folder is also read with type inference, cast
     back to the declared types, and checked against the declared read with a
     row count and an order-independent checksum (both sides aggregated in one
     job, no shuffle of rows). A mismatch raises.
     """
-    write_csv(df, folder)
-    declared = csv_scan(spark, folder, df.schema)
+    write_csv(df, folder, options)
+    declared = csv_scan(spark, folder, df.schema, options)
     if verify_inferred:
-        inferred = csv_scan(spark, folder)
+        inferred = csv_scan(spark, folder, options=options)
         recast = inferred.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
         a = _xxhash_digest(declared)
         b = _xxhash_digest(recast).withColumnsRenamed({"n": "n2", "h": "h2"})

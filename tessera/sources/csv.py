@@ -6,6 +6,9 @@ file to the next. Writers and readers share one option set so a round trip
 is lossless: values keep leading and trailing spaces, NULL is written as an
 empty unquoted field and an empty string as ``""`` (read back as an empty
 string, not NULL), and timestamps keep microseconds.
+
+Large files are split among tasks, so a value must not hold a line break; pass
+``{"multiLine": "true"}`` for files whose values do, each of which one task reads.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ LOSSLESS_OPTIONS: dict[str, str] = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -46,10 +48,16 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _options(options: Mapping[str, str] | None) -> dict[str, str]:
+    """The shared options with the caller's; a quote in a value is doubled, whichever the quote is."""
+    chosen = {**LOSSLESS_OPTIONS, **(options or {})}
+    return {**chosen, "escape": (options or {}).get("escape", chosen["quote"])}
+
+
 def write_csv(df: DataFrame, path: str, options: Mapping[str, str] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of CSV files with a header line."""
-    opts = dict(LOSSLESS_OPTIONS)
-    opts.update(options or {})
+    opts = _options(options)
+    opts.setdefault("emptyValue", 2 * opts["quote"])
     df.write.mode(mode).options(**opts).csv(path)
 
 
@@ -67,9 +75,7 @@ def csv_scan(
     read fails (``FAILFAST`` on malformed rows too). Without a schema the
     types are inferred, which costs an extra pass over the files.
     """
-    opts = dict(LOSSLESS_OPTIONS)
-    opts["emptyValue"] = _EMPTY_MARK
-    opts.update(options or {})
+    opts = {"emptyValue": _EMPTY_MARK, **_options(options)}
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")

@@ -28,7 +28,7 @@ def tricky_rows():
 
 def test_csv_round_trip_is_lossless(spark, scratch):
     df = spark.createDataFrame(tricky_rows(), SCHEMA)
-    back = csv_roundtrip(spark, df, f"{scratch}/csv")
+    back = csv_roundtrip(spark, df, f"{scratch}/csv", options={"multiLine": "true"})
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
@@ -56,3 +56,23 @@ def test_file_inventory_sums_to_row_count(spark, scratch):
     spark.range(1000).repartition(3).write.parquet(f"{scratch}/p")
     inv = file_inventory(spark, f"{scratch}/p").collect()
     assert len(inv) == 3 and sum(r.rows for r in inv) == 1000 and all(r.bytes > 0 for r in inv)
+
+
+@pytest.mark.parametrize("quote", ["'", '"'])
+def test_csv_keeps_empty_texts_nulls_and_quotes_with_either_quote(spark, scratch, quote):
+    rows = [(1, ""), (2, None), (3, "it's"), (4, 'say "hi"'), (5, " a, b "), (6, "'"), (7, '"')]
+    df = spark.createDataFrame(rows, "id long, text string")
+    write_csv(df, f"{scratch}/csv", {"quote": quote})
+    back = csv_scan(spark, f"{scratch}/csv", "id long, text string", {"quote": quote})
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    write_csv(spark.range(200_000).coalesce(1), f"{scratch}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        read = csv_scan(spark, f"{scratch}/csv", "id long")
+        assert read.rdd.getNumPartitions() > 3 and read.distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
