@@ -3,9 +3,9 @@
 Features are built per order with DataFrame aggregations (orders collapsed to
 their most advanced record, payments summed per order), the model is a
 Spark ML pipeline trained by distributed passes over the training rows, and
-scoring is a plain projection. Training uses orders purchased before a time
-cutoff (by default the 80th percentile of purchase time), so the model is
-judged on later orders it has not seen, as it would be in use.
+scoring is a plain projection. Orders purchased after a time cutoff (by default
+the 80th percentile of purchase time) are scored by a model that was trained on
+what was known at the cutoff, as it would be in use.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.shop import dedup_latest_orders, distinct_payments
@@ -23,8 +23,7 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 NUMERIC_FEATURES = [
-    "estimate_days", "approval_hours", "approval_missing", "purchase_month", "purchase_dow",
-    "purchase_hour", "paid_total", "payments", "max_installments",
+    "estimate_days", "purchase_month", "purchase_dow", "purchase_hour", "paid_total", "payments", "max_installments",
 ]
 
 
@@ -42,19 +41,16 @@ def order_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.max_by("payment_type", "payment_value").alias("main_payment_type"),
     )
     purchase = F.col("order_purchase_timestamp")
-    approval_hours = (
-        F.unix_seconds(F.col("order_approved_at").cast("timestamp")) - F.unix_seconds(purchase.cast("timestamp"))
-    ) / 3600.0
     delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
     return o.join(pay, "order_id", "left").select(
         "order_id",
         "order_purchase_timestamp",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
         F.datediff(F.to_date("order_estimated_delivery_date"), F.to_date(purchase)).cast("double").alias(
             "estimate_days"
         ),
-        F.coalesce(approval_hours, F.lit(0.0)).alias("approval_hours"),
-        F.col("order_approved_at").isNull().cast("double").alias("approval_missing"),
         F.month(purchase).cast("double").alias("purchase_month"),
         F.dayofweek(purchase).cast("double").alias("purchase_dow"),
         F.hour(purchase).cast("double").alias("purchase_hour"),
@@ -66,6 +62,17 @@ def order_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def training_rows(features: DataFrame, cutoff: Column) -> DataFrame:
+    """Orders whose estimated day was over at ``cutoff``, labelled by what was known then.
+
+    ``late`` is 1.0 for those that came after their day or hadn't come yet.
+    """
+    day = F.to_date("order_estimated_delivery_date")
+    came, known = F.col("order_delivered_customer_date"), F.col("order_delivered_customer_date") < cutoff
+    in_time = F.coalesce(known & (F.to_date(came) <= day), F.lit(False))
+    return features.where(day < F.to_date(cutoff)).withColumn("late", F.when(in_time, 0.0).otherwise(1.0))
+
+
 def late_delivery_pipeline() -> Pipeline:
     idx = StringIndexer(inputCol="main_payment_type", outputCol="pay_idx", handleInvalid="keep")
     enc = OneHotEncoder(inputCols=["pay_idx"], outputCols=["pay_vec"], handleInvalid="keep")
@@ -125,7 +132,7 @@ def order_late_delivery_model(spark: SparkSession, base_dir: str, quantile: floa
     work = new_work_dir(spark, "late_delivery_model")
     feats = materialized_features(spark, base_dir, work)
     cutoff = time_cutoff(feats, quantile)
-    model = fit_late_delivery_model(feats.filter(F.col("order_purchase_timestamp") < cutoff), f"{work}/model")
+    model = fit_late_delivery_model(training_rows(feats, cutoff), f"{work}/model")
     scored = model.transform(feats.filter(F.col("order_purchase_timestamp") >= cutoff))
     return scored.select(
         "order_id",
@@ -141,6 +148,6 @@ def held_out_auc(spark: SparkSession, base_dir: str, quantile: float = 0.8) -> f
     work = new_work_dir(spark, "late_delivery_model")
     feats = materialized_features(spark, base_dir, work)
     cutoff = time_cutoff(feats, quantile)
-    model = fit_late_delivery_model(feats.filter(F.col("order_purchase_timestamp") < cutoff), f"{work}/model")
+    model = fit_late_delivery_model(training_rows(feats, cutoff), f"{work}/model")
     test = model.transform(feats.filter((F.col("order_purchase_timestamp") >= cutoff) & F.col("late").isNotNull()))
     return BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(test)
