@@ -10,10 +10,7 @@ number of rows:
   its jump distance exceeds the number of nodes sits on or leads into a
   cycle.
 * :func:`descendant_counts` sums subtree sizes bottom-up, one tree level per
-  round, touching every node once. Only nodes whose chain enters a cycle
-  (where every basin node reaches every cycle node) are counted by walking
-  (descendant, ancestor) pairs, with pairs already seen removed each round so
-  walks around a cycle stop.
+  round, touching every node once, and takes each cycle as one node.
 
 Every round's state is cut from its lineage with ``checkpoint()`` into the
 session's shared checkpoint folder, so plans stay small and a lost executor
@@ -134,40 +131,24 @@ def _acyclic_counts(links: DataFrame, tops: DataFrame, work: str) -> DataFrame:
     return out
 
 
-def _cyclic_counts(links: DataFrame, cyclic: DataFrame) -> DataFrame:
-    """All descendants of nodes whose chains enter a cycle, by walking upward.
+def _cycles(links: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Cycles among nodes whose chains all enter one: each member's ``cycle``, and each cycle's ``all``.
 
-    Each (descendant, ancestor) pair is produced once: pairs already seen are
-    removed every round, so walks around a cycle stop. Only nodes of such
-    basins take part.
+    Every node jumps along its chain, twice as far each round, until it must be
+    on a cycle; the places where nodes land are then the members, and the least
+    node seen on the way round names the cycle. ``all`` counts the nodes whose
+    chains enter the cycle, without the one that asks.
     """
-    spark = links.sparkSession
-    links = links.join(cyclic.select(F.col("d").alias("node")), "node", "left_semi").checkpoint()
-    frontier = (
-        links.select(F.col("node").alias("d"), F.col("parent").alias("a"))
-        .filter(F.col("d") != F.col("a"))
-        .checkpoint()
-    )
-    seen = frontier
-    parts = [frontier]
-    up = links.select(F.col("node").alias("a"), F.col("parent").alias("a2"))
-    while not frontier.isEmpty():
-        step = (
-            frontier.join(up, "a")
-            .select("d", F.col("a2").alias("a"))
-            .filter(F.col("d") != F.col("a"))
-            .distinct()
-            .join(seen, ["d", "a"], "left_anti")
-        )
-        frontier = step.checkpoint()
-        parts.append(frontier)
-        seen = seen.unionByName(frontier).checkpoint()
-    closure = parts[0]
-    for part in parts[1:]:
-        closure = closure.unionByName(part)
-    if closure.isEmpty():
-        return spark.createDataFrame([], "node bigint, all bigint")
-    return closure.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("all"))
+    jumps = links.select("node", F.col("parent").alias("far"), F.col("node").alias("least")).checkpoint()
+    reach = 1
+    while reach < 2 * size:
+        ahead = jumps.select(F.col("node").alias("far"), F.col("far").alias("next"), F.col("least").alias("other"))
+        jumps = jumps.join(ahead, "far").select("node", F.col("next").alias("far"), F.least("least", "other").alias("least"))
+        jumps, reach = jumps.checkpoint(), 2 * reach
+    landed = jumps.groupBy("far").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("far", "node")
+    members = landed.join(jumps.select("node", F.col("least").alias("cycle")), "node")
+    sizes = members.groupBy("cycle").agg((F.sum("n") - 1).alias("all"))
+    return members.select("node", "cycle"), sizes
 
 
 def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
@@ -175,9 +156,10 @@ def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "m
 
     ``direct`` counts distinct nodes whose parent it is; ``all`` counts
     distinct nodes reachable downward any number of steps, never the node
-    itself even inside a cycle. Nodes whose chains end are counted bottom-up
-    one tree level per round; only nodes whose chains enter a cycle (whose
-    descendants share the cycle) are counted by walking pairs.
+    itself even inside a cycle. Nodes are counted bottom-up, one tree level per
+    round. The members of a cycle all have the same descendants, every node whose
+    chain enters it, so a cycle is counted as one node, and the trees below it
+    like any other.
     """
     spark = df.sparkSession
     work_root(spark)
@@ -187,11 +169,19 @@ def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "m
     # Only links to known nodes can be followed.
     links = edges.join(nodes, edges.parent == nodes._n, "left_semi").checkpoint()
     tops = chain_tops(edges, "node", "parent").checkpoint()
-    cyclic = tops.filter(F.col("status") == CYCLE).select(F.col("node").alias("d"))
-
-    counts = _acyclic_counts(links, tops, work)
-    if not cyclic.isEmpty():
-        counts = counts.unionByName(_cyclic_counts(links, cyclic))
+    cyclic = tops.filter(F.col("status") == CYCLE).select("node")
+    caught = cyclic.count()
+    if caught:
+        members, sizes = _cycles(links.join(cyclic, "node", "left_semi"), caught)
+        members = members.join(sizes, "cycle").select("node", "all").checkpoint()
+        # With their own links cut, the members are the tops of the trees below them.
+        trees = links.join(members, "node", "left_anti")
+        cut = members.select("node", F.lit(None).cast("long").alias("parent"))
+        below = chain_tops(trees.join(cyclic, "node", "left_semi").union(cut), "node", "parent")
+        tops = tops.filter(F.col("status") != CYCLE).union(below).checkpoint()
+        counts = _acyclic_counts(trees, tops, work).join(members, "node", "left_anti").union(members)
+    else:
+        counts = _acyclic_counts(links, tops, work)
     direct = (
         links.groupBy(F.col("parent").alias("node"))
         .agg(

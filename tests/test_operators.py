@@ -139,3 +139,14 @@ def test_long_chain_counts_every_descendant(spark):
     got = {r.node: (r.direct, r.all) for r in descendant_counts(df).collect()}
     assert got == brute_reports(parent)
     assert got[1] == (1, 41)
+
+
+def test_long_cycle_with_trees_is_counted_without_pairs(spark):
+    # 0 -> 1 -> ... -> 299 -> 0, three reports below each of the first five, and a chain below one of those.
+    rows = [(i, (i + 1) % 300) for i in range(300)]
+    rows += [(1000 + 10 * i + j, i) for i in range(5) for j in range(3)] + [(2000, 1000), (2001, 2000)]
+    found = {r.node: (r.direct, r["all"]) for r in descendant_counts(
+        spark.createDataFrame(rows, "employee_id long, manager_id long")
+    ).collect()}
+    assert found[0] == (4, 316) and found[150] == (1, 316)
+    assert found[1000] == (1, 2) and found[2000] == (1, 1) and 1001 not in found
