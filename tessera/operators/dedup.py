@@ -48,23 +48,19 @@ def descending_nulls_low(col: Column | str, kind: str) -> Column:
     return F.coalesce(-num, F.lit(_LONG_MAX))
 
 
-def pick_one_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
+def pick_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key: the row whose ``order`` struct is smallest.
 
-    ``order`` lists sort keys in priority; every remaining column is appended
-    as a final tie-breaker so the choice is deterministic and identical
-    repeats collapse into one candidate.
+    ``order`` lists sort keys in priority: expressions, or names of columns in
+    ascending order, which then travel once and not again with the row. Every
+    other column follows as a final tie-breaker, so the choice is deterministic
+    and identical repeats collapse into one candidate.
     """
-    keys = list(keys)
-    cols = [c for c in df.columns if c not in keys]
-    sort_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*sort_fields, F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in cols]).select(*df.columns)
+    named = [o for o in order if isinstance(o, str)]
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    ranked = [F.col(o) if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(order)]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*ranked, *rest)).alias("_best"))
+    return best.select(*(c if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns))
 
 
 def latest_per_key(

@@ -42,7 +42,6 @@ EMPLOYEE_RENAMES = {
     "employee_id": "id_empregado",
     "first_name": "primeiro_nome",
     "last_name": "ultimo_nome",
-    "email": "email",
     "phone_number": "numero_telefone",
     "hire_date": "data_contratacao",
     "job_id": "id_ocupacao",

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import date_text_parts, exact_mean, year_range
 from tessera.functions.numeric import SUM_TYPE
-from tessera.operators.dedup import descending_nulls_low, pick_one_per_key
+from tessera.operators.dedup import descending_nulls_low, pick_one_per_key, wall_clock_micros
 from tessera.operators.ordering import with_global_position
 from tessera.operators.quality import check_rules
 from tessera.session import new_work_dir
@@ -399,11 +399,11 @@ FROM payments
 
 
 def payments_cast_alias(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New names and types; a value too large for decimal(12,2) becomes NULL."""
+    """New names and types; a value too large for decimal(12,2) fails the job."""
     return _payments(spark, base_dir).select(
         F.col("order_id").alias("pedido"),
         F.col("payment_sequential").cast("bigint").alias("sequencia"),
-        F.col("payment_value").try_cast("decimal(12,2)").alias("valor"),
+        F.col("payment_value").cast("decimal(12,2)").alias("valor"),
         F.col("payment_installments").cast("string").alias("parcelas"),
         F.col("payment_type").alias("tipo"),
     )
@@ -411,7 +411,7 @@ def payments_cast_alias(spark: SparkSession, base_dir: str) -> DataFrame:
 
 PAYMENTS_CAST_ALIAS_SQL = """
 SELECT order_id AS pedido, CAST(payment_sequential AS BIGINT) AS sequencia,
-       TRY_CAST(payment_value AS DECIMAL(12,2)) AS valor,
+       CAST(payment_value AS DECIMAL(12,2)) AS valor,
        CAST(payment_installments AS VARCHAR) AS parcelas, payment_type AS tipo
 FROM payments
 """
@@ -473,15 +473,26 @@ FROM (SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS d FROM shop_ord
 """
 
 
+def months_apart(start: str, end: str) -> Column:
+    """Months from one wall-clock time to another, whatever the session's time zone.
+
+    Whole months between equal days of the month or between last days; else the
+    difference of days and times of day counts in 31sts. Rounded to 8 decimals.
+    """
+    a, b = F.col(start), F.col(end)
+    months = (F.year(b) - F.year(a)) * 12 + F.month(b) - F.month(a)
+    last = (F.last_day(F.to_date(a)) == F.to_date(a)) & (F.last_day(F.to_date(b)) == F.to_date(b))
+    clock = [F.pmod(wall_clock_micros(c), F.lit(86_400_000_000)) for c in (a, b)]
+    days = F.day(b) - F.day(a) + (clock[1] - clock[0]) / 86_400_000_000.0
+    return F.when((F.day(a) == F.day(b)) | last, months.cast("double")).otherwise(F.round(months + days / 31, 8))
+
+
 def orders_delivery_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from purchase to delivery, and months from purchase to the estimate."""
+    days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp"))
+    months = months_apart("order_purchase_timestamp", "order_estimated_delivery_date")
     return _orders(spark, base_dir).select(
-        "order_id",
-        F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp")).alias(
-            "lead_days"
-        ),
-        F.months_between("order_estimated_delivery_date", "order_purchase_timestamp", True).alias(
-            "months_to_estimate"
-        ),
+        "order_id", days.alias("lead_days"), months.alias("months_to_estimate")
     )
 
 
@@ -491,8 +502,7 @@ WITH t AS (
          order_estimated_delivery_date AS a FROM shop_orders),
 m AS (
   SELECT *, CAST((year(a) * 12 + month(a)) - (year(b) * 12 + month(b)) AS DOUBLE) AS month_diff,
-         (day(a) - day(b)) * 86400 + (hour(a) * 3600 + minute(a) * 60 + second(a))
-           - (hour(b) * 3600 + minute(b) * 60 + second(b)) AS seconds_diff
+         (day(a) - day(b)) * 86400 + (epoch_us(a) % 86400000000 - epoch_us(b) % 86400000000) / 1e6 AS seconds_diff
   FROM t)
 SELECT order_id,
        CAST(date_diff('day', CAST(b AS DATE), CAST(c AS DATE)) AS INTEGER) AS lead_days,
@@ -624,10 +634,10 @@ def delivery_preference() -> list:
         descending_nulls_low("order_delivered_customer_date", "timestamp_ntz"),
         descending_nulls_low("order_delivered_carrier_date", "timestamp_ntz"),
         descending_nulls_low("order_approved_at", "timestamp_ntz"),
-        F.col("order_status"),
-        F.col("customer_id"),
-        F.col("order_purchase_timestamp"),
-        F.col("order_estimated_delivery_date"),
+        "order_status",
+        "customer_id",
+        "order_purchase_timestamp",
+        "order_estimated_delivery_date",
     ]
 
 

@@ -7,9 +7,6 @@ session's current database and settings are left as they were.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +32,13 @@ def publish_managed(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def _same_rows(source: DataFrame, published: DataFrame) -> None:
+    """Fail unless the published object has as many rows as its source."""
+    there, here = published.count(), source.count()
+    if there != here:
+        raise RuntimeError(f"published {there} of {here} rows")
+
+
 def hr_catalog_publish(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Publish regions and countries into a database; return the countries table.
 
@@ -54,7 +58,7 @@ def hr_catalog_publish(spark: SparkSession, base_dir: str, database: str | None
     spark.sql(
         f"CREATE TABLE `{db}`.regions_typed ({REGIONS_DDL}) USING parquet OPTIONS (path '{regions_path}')"
     )
-    spark.table(f"`{db}`.regions_typed").limit(1).collect()
+    _same_rows(regions, spark.table(f"`{db}`.regions_typed"))
 
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.countries")
     spark.sql(f"CREATE TABLE `{db}`.countries ({COUNTRIES_DDL}) USING parquet")
@@ -69,69 +73,13 @@ def hr_catalog_publish(spark: SparkSession, base_dir: str, database: str | None
     view_name = f"{db}_countries"
     spark.table(f"`{db}`.countries").createOrReplaceGlobalTempView(view_name)
     global_db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
-    spark.newSession().table(f"{global_db}.{view_name}").limit(1).collect()
+    _same_rows(countries, spark.newSession().table(f"{global_db}.{view_name}"))
     return spark.table(f"`{db}`.countries")
 
 
 HR_CATALOG_PUBLISH_SQL = "SELECT country_id, country_name, region_id FROM countries"
 
 
-def _chunks(rows: Iterator, size: int) -> Iterator[list]:
-    chunk = []
-    for r in rows:
-        chunk.append(r)
-        if len(chunk) == size:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
-
-def sql_literal(v) -> str:
-    """A Spark SQL literal for a Python value; text keeps quotes, backslashes and non-ASCII."""
-    if v is None:
-        return "NULL"
-    if isinstance(v, bool):
-        return "TRUE" if v else "FALSE"
-    if isinstance(v, int):
-        return f"{v}L" if abs(v) > 2**31 - 1 else str(v)
-    if isinstance(v, float):
-        if v != v or v in (float("inf"), float("-inf")):
-            return f"CAST('{v}' AS DOUBLE)"
-        return f"CAST({v!r} AS DOUBLE)"
-    if isinstance(v, dt.datetime):
-        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
-    if isinstance(v, dt.date):
-        return f"DATE '{v.isoformat()}'"
-    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
-def insert_values(spark: SparkSession, table: str, rows: Iterator, chunk_size: int = 500) -> None:
-    """Append rows as literal SQL ``VALUES``, in statements of ``chunk_size`` rows.
-
-    Rows are streamed from the executors one chunk at a time, so no table is
-    ever held whole on the driver. There is no key check.
-    """
-    for chunk in _chunks(rows, chunk_size):
-        values = ", ".join("(" + ", ".join(sql_literal(v) for v in r) + ")" for r in chunk)
-        spark.sql(f"INSERT INTO {table} VALUES {values}")
-
-
-def regions_insert_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create an empty typed regions table and append the regions rows as SQL VALUES."""
-    work = new_work_dir(spark, "regions_insert_values")
-    db = create_database(spark, unique_name("sqlvalues"), f"{work}/db")
-    table = f"`{db}`.regions"
-    spark.sql(f"CREATE TABLE {table} ({REGIONS_DDL}) USING parquet")
-    regions = read_table(spark, base_dir, "regions").select("region_id", "region_name")
-    insert_values(spark, table, regions.toLocalIterator())
-    return spark.table(table)
-
-
-REGIONS_INSERT_VALUES_SQL = "SELECT region_id, region_name FROM regions"
-
-
 def catalog_table_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kind, column count and row count of each object published in a fresh database."""
     work = new_work_dir(spark, "catalog_table_inventory")

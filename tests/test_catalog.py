@@ -42,14 +42,3 @@ def test_inventory_lists_only_its_own_objects(spark, odd_dir):
 def test_refreshed_read_shows_only_new_files(spark, odd_dir):
     rows = warehouse.cached_table_refresh(spark, odd_dir).collect()
     assert rows and all(r.department_id <= 100 for r in rows)
-
-
-def test_insert_values_keeps_quotes_and_accents(spark, scratch):
-    db = warehouse.create_database(spark, unique_name("vals"), f"{scratch}/db")
-    table = f"`{db}`.t"
-    spark.sql(f"CREATE TABLE {table} (id BIGINT, name STRING, price DOUBLE) USING parquet")
-    # Made-up names with quotes, backslashes and accents.
-    rows = [(1, "O'Hara", 1.5), (2, "São \\\\ João", None), (3, None, -0.0), (4, 'say "hi"', 1e-7)]
-    warehouse.insert_values(spark, table, iter(rows), chunk_size=2)
-    got = sorted(tuple(r) for r in spark.table(table).collect())
-    assert got == sorted(rows)

@@ -6,6 +6,7 @@ import inspect
 
 from pyspark.sql import functions as F
 
+from tessera.operators.changes import upsert
 from tessera.plans import delivery_model, games, hr, products, profiles, shop, star
 from tessera.sources.tables import read_table
 
@@ -51,9 +52,8 @@ def test_snapshot_read_scans_one_snapshot(spark, scratch):
     t = VersionedTable(spark, f"{scratch}/t")
     t.overwrite(spark.range(10).withColumnRenamed("id", "k"))
     t.overwrite(spark.range(3).withColumnRenamed("id", "k"))
-    h = t._load_history()
     files = t.read(0).inputFiles()
-    assert files and all(f"_snapshot={h[0].snapshot}/" in f for f in files)
+    assert files and all(f"part={t.entries()[0]['parts'][0]}/" in f for f in files)
 
 
 def test_approximate_distinct_customers_within_tolerance(spark, small_dir):
@@ -104,12 +104,21 @@ def test_replayed_history_metrics(spark, small_dir):
             assert newer.rows_after == older.rows_after + newer.inserted
 
 
-def test_merge_with_a_small_batch_does_not_shuffle_the_table(spark, small_dir):
-    df = products.products_upsert_batch(spark, small_dir)
-    df.write.format("noop").mode("overwrite").save()
-    text = plan_text(df)
-    assert "SortMergeJoin" not in text and "FullOuter" not in text
-    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+def test_merge_with_a_small_batch_leaves_the_table_in_place(spark, scratch):
+    table = spark.range(200_000).select("id", F.concat(F.lit("name"), F.col("id")).alias("name"))
+    batch = spark.range(100, 300_000, 30_000).select("id", F.lit("new").alias("name"))
+    for df, name in ((table, "table"), (batch, "batch")):
+        df.write.parquet(f"{scratch}/{name}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # the batch fits, the table doesn't
+    try:
+        read = [spark.read.parquet(f"{scratch}/{name}") for name in ("table", "batch")]
+        merged = upsert(*read, on=["id"], source_unique=True)
+        kept = plan_text(merged.where("_change != 'inserted'"))
+        assert merged.count() == 200_003
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in kept and "hashpartitioning" not in kept.split("Union")[1].split("LeftAnti")[0]
 
 
 def test_hot_key_groupings_combine_before_the_shuffle(spark, small_dir):
