@@ -104,7 +104,7 @@ class LanguageModel:
         """For each word, the sums of its bytes' language probabilities; zeros if it has no letter."""
         totals = np.zeros((len(words), len(self.languages)), np.float32)
         by_length: dict[int, tuple[list[bytes], list[int]]] = {}
-        for i, word in enumerate(words):
+        for i, word in enumerate(words if self.languages else []):
             for part in byte_parts(word):
                 parts, owners = by_length.setdefault(len(part), ([], []))
                 parts.append(part)
