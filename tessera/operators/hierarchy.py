@@ -154,7 +154,7 @@ def _cycles(links: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
     """Per node that is the parent of another node: direct and all descendants.
 
-    ``direct`` counts distinct nodes whose parent it is; ``all`` counts
+    ``direct`` counts distinct other nodes whose parent it is; ``all`` counts
     distinct nodes reachable downward any number of steps, never the node
     itself even inside a cycle. Nodes are counted bottom-up, one tree level per
     round. The members of a cycle all have the same descendants, every node whose
@@ -182,15 +182,8 @@ def descendant_counts(df: DataFrame, node: str = "employee_id", parent: str = "m
         counts = _acyclic_counts(trees, tops, work).join(members, "node", "left_anti").union(members)
     else:
         counts = _acyclic_counts(links, tops, work)
-    direct = (
-        links.groupBy(F.col("parent").alias("node"))
-        .agg(
-            F.count(F.lit(1)).alias("direct"),
-            F.max((F.col("node") != F.col("parent")).cast("int")).alias("_has_other"),
-        )
-        .filter(F.col("_has_other") == 1)
-        .drop("_has_other")
-    )
+    others = links.filter(F.col("node") != F.col("parent"))
+    direct = others.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("direct"))
     return direct.join(counts, "node", "left").select(
         "node", "direct", F.coalesce(F.col("all"), F.lit(0)).cast("long").alias("all")
     )

@@ -415,7 +415,7 @@ up(d, a) AS (
     WHERE e.manager_id IN (SELECT employee_id FROM e)
 )
 SELECT m.manager_id, m.direct_reports, COALESCE(c.all_reports, 0) AS all_reports
-FROM (SELECT manager_id, count(DISTINCT employee_id) AS direct_reports FROM e
+FROM (SELECT manager_id, count(DISTINCT employee_id) FILTER (employee_id <> manager_id) AS direct_reports FROM e
       WHERE manager_id IN (SELECT employee_id FROM e)
       GROUP BY manager_id HAVING count(*) FILTER (WHERE employee_id <> manager_id) > 0) m
 LEFT JOIN (SELECT a, count(DISTINCT d) AS all_reports FROM up WHERE d <> a GROUP BY a) c ON m.manager_id = c.a

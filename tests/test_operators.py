@@ -46,7 +46,7 @@ def brute_reports(parent):
                 continue
             seen.add(c)
             stack.extend(children.get(c, ()))
-        out[m] = (len(kids), len(seen - {m}))
+        out[m] = (len(kids - {m}), len(seen - {m}))
     return out
 
 
