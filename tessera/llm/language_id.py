@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.llm.batches import by_size
 from tessera.llm.samples import labelled_sentences
-from tessera.llm.word_rows import WordRows
+from tessera.llm.word_rows import WordRows, kept
 from tessera.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -185,9 +185,6 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, sentences:
     return train(list(sample["sentence"]), list(sample["label"]))
 
 
-_tables: dict[bytes, WordRows] = {}
-
-
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from each whole ``text`` alone.
 
@@ -200,13 +197,11 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     key = model.weights.tobytes()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _tables:  # a worker's tasks share what they know of words
-            _tables.clear()
-            _tables[key] = WordRows(model.word_totals)
+        table = kept(key, lambda: WordRows(model.word_totals))
         for batch in by_size(batches, "text"):
             words = [(text or "").lower().split() for text in batch["text"].to_pylist()]
             found, scores = [], []
-            for rows in _tables[key].of(words):
+            for rows in table.of(words):
                 total = rows.sum(axis=0, dtype=np.float64)
                 known = len(total) and total.sum() > 0
                 best = int(total.argmax()) if known else 0

@@ -21,7 +21,6 @@ decides; those stretches are merged directly.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import itertools
 import os
@@ -38,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tessera.llm.batches import by_size, string_array
+from tessera.llm.word_rows import kept
 from tessera.sources.tables import read_table
 
 SPACE = "▁"
@@ -242,12 +242,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words(text)))
 
 
-@functools.lru_cache(maxsize=1)
-def word_ids(model: bytes) -> WordIds:
-    """One store of words for all tasks of a worker."""
-    return WordIds(PieceTokenizer(model))
-
-
 def default_model() -> bytes:
     """The content of the 32k-piece model in the folder that ``TOKENIZER_DIR`` names."""
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
@@ -266,14 +260,14 @@ def encode_documents(docs: DataFrame, model: bytes, decoded: bool = False) -> Da
     docs = docs.drop(*(f.name for f in added))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = word_ids(model)
+        ids_of = kept(model, lambda: WordIds(PieceTokenizer(model)))
         for batch in by_size(batches, "text"):
-            ids = [kept.of(text) for text in batch["text"].to_pylist()]
+            ids = [ids_of.of(text) for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
             flat = np.frombuffer(b"".join(ids), np.int32)
             new = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
             if decoded:
-                new.append(string_array([kept.tokenizer.decode(np.frombuffer(i, np.int32).tolist()) for i in ids]))
+                new.append(string_array([ids_of.tokenizer.decode(np.frombuffer(i, np.int32).tolist()) for i in ids]))
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *(f.name for f in added)])
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, *added]))

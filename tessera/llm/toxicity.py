@@ -32,7 +32,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tessera.llm.batches import by_size
 from tessera.llm.samples import labelled_sentences
-from tessera.llm.word_rows import WordRows
+from tessera.llm.word_rows import WordRows, kept
 from tessera.sources.tables import read_table
 
 ORDER = 3
@@ -237,9 +237,6 @@ def fit_toxicity_model(
     return train(labelled_sentences(docs, marks.where("label = most"), per_label, sentences))
 
 
-_tables: dict[bytes, WordRows] = {}
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 from ``threshold`` on).
 
@@ -251,12 +248,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     key = model.scale.tobytes()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _tables:  # a worker's tasks share what they know of words
-            _tables.clear()
-            _tables[key] = WordRows(model.word_margins)
+        table = kept(key, lambda: WordRows(model.word_margins))
         for batch in by_size(batches, "text"):
             words = map(text_words, batch["text"].to_pylist())
-            found = np.array([model.document_score(margins) for margins in _tables[key].of(words)])
+            found = np.array([model.document_score(margins) for margins in table.of(words)])
             new = [pa.array(found, pa.float64()), pa.array((found >= threshold).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *(f.name for f in added)])
 

@@ -8,12 +8,23 @@ again when it is full, which bounds a worker's memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 
 MAX_WORDS = 400_000
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What a worker's tasks share under ``key``; anything kept for other work is let go first."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
 
 class WordRows(dict):
     """Row numbers of words, and the rows that ``compute`` gives for them."""
