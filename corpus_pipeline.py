@@ -39,7 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates, and all that have no id."""
     classes = near_duplicates.near_duplicate_classes(docs)
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct()
+    # The ids grow with the documents, so they are never broadcast.
+    kept = classes.where("doc_id = class_id").select("doc_id").distinct().hint("merge")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import by_size
+from tessera.llm.word_rows import kept
 from tessera.session import saved
 from tessera.sources.tables import read_table
 
@@ -119,7 +120,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = kept("word hashes", WordHashes)
         for batch in by_size(batches, "text"):
             texts = batch["text"].to_pylist()
             bands, parts = [], []
@@ -159,11 +160,15 @@ def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ranked = members.join(central, "text_key").select("bucket", "text_key", F.struct("weight", "text_key").alias("rank"))
     hubs = ranked.groupBy("bucket").agg(F.max("rank")["text_key"].alias("b"))
     pairs = members.withColumnRenamed("text_key", "a").join(hubs, "bucket").where("a != b").select("a", "b").distinct()
-    own = texts.select(F.col("text_key").alias("a"), F.col("occurrences").alias("x"))
-    other = texts.select(F.col("text_key").alias("b"), F.col("occurrences").alias("y"))
+    pairs = saved(pairs, "pairs")
+    # Written, so that the rows of a text with very many pairs can be spread over tasks.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    texts = saved(texts.select("text_key", "occurrences").join(paired, "text_key", "left_semi"), "paired-texts")
+    own, other = (texts.select(F.col("text_key").alias(k), F.col("occurrences").alias(o)) for k, o in ("ax", "by"))
     shared = F.size(F.array_intersect("x", "y"))
     alike = shared >= F.lit(similarity) * (F.size("x") + F.size("y") - shared)
-    return saved(pairs, "pairs").join(own, "a").join(other, "b").where(alike).select("a", "b")
+    # Both tables grow with the documents, so neither is broadcast.
+    return pairs.join(own.hint("merge"), "a").join(other.hint("merge"), "b").where(alike).select("a", "b")
 
 
 def connected(pairs: DataFrame) -> DataFrame:
