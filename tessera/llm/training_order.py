@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import by_size
 from tessera.llm.piece_tokenizer import default_model
-from tessera.session import saved
-from tessera.session import new_work_dir
+from tessera.session import new_work_dir, saved
 from tessera.sources.tables import read_table
 
 MAX_WORDS = 400_000
@@ -81,14 +81,27 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def pack_documents(docs: DataFrame, model: bytes, length: int) -> DataFrame:
+def common_tokens(docs: DataFrame, model: bytes) -> bytes:
+    """Tokens of a few texts, which help to compress all others."""
+    texts = docs.where("text != ''").select(F.substring("text", 1, 2000)).limit(40).collect()
+    return b"".join(_encoder(model).of(r[0]) for r in texts)[:32_768]
+
+
+def squeeze(tokens: bytes, common: bytes) -> bytes:
+    """Tokens compressed for the way to the files; ``common`` is needed again to read them."""
+    packer = zlib.compressobj(4, zdict=common)
+    return packer.compress(tokens) + packer.flush()
+
+
+def pack_documents(docs: DataFrame, model: bytes, length: int, common: bytes = b"") -> DataFrame:
     """Sequences of ``length`` tokens from whole texts (``doc_id``, ``text``), an end token after each.
 
     Documents follow each other as they are read; one that doesn't fit goes on
     in the next sequence. Each input split fills up its last sequence with end
     tokens. Missing and empty texts give nothing. Columns: ``split`` and ``nth``
     number the sequences, ``doc_ids`` lists whose tokens they hold, ``n_tokens``
-    counts them, ``tokens`` has them as 16-bit integers, lowest byte first.
+    counts them, ``tokens`` has them, 16 bits each, as
+    :func:`squeeze` leaves them.
     """
     names = ["split", "nth", "doc_ids", "n_tokens", "tokens"]
     kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
@@ -106,14 +119,14 @@ def pack_documents(docs: DataFrame, model: bytes, length: int) -> DataFrame:
                 owners.append(doc_id)
                 start = 0
                 while len(held) - start >= size:
-                    out.append((split, nth, owners, length, bytes(held[start : start + size])))
+                    out.append((split, nth, owners, length, squeeze(held[start : start + size], common)))
                     nth, start = nth + 1, start + size
                     owners = [doc_id] if len(held) > start else []
                 del held[:start]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
         if held:
-            row = (split, nth, owners, len(held) // 2, bytes(held + encoder.end * (length - len(held) // 2)))
+            row = (split, nth, owners, len(held) // 2, squeeze(held + encoder.end * (length - len(held) // 2), common))
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -121,8 +134,12 @@ def pack_documents(docs: DataFrame, model: bytes, length: int) -> DataFrame:
     )
 
 
-def write_training_order(sequences: DataFrame, path: str, key: int, per_shard: int) -> DataFrame:
-    """Write ``sequences`` (of :func:`pack_documents`) to shard files under ``path``, and return their index.
+def write_training_order(
+    sequences: DataFrame, path: str, key: int, per_shard: int, common: bytes = b""
+) -> DataFrame:
+    """Write ``sequences`` to shard files under ``path``, and return their index.
+
+    ``sequences`` and ``common`` are those of :func:`pack_documents`.
 
     The index has a row for each sequence: ``slot``, ``shard``, ``position``,
     ``doc_ids``, ``n_tokens`` and ``tokens_sha256``. A shard is written under a
@@ -150,8 +167,9 @@ def write_training_order(sequences: DataFrame, path: str, key: int, per_shard: i
                     shard = number
                     files.create_dir(folder)
                     out = files.open_output_stream(f"{folder}/shard-{shard:06d}.{attempt}.part")
-                out.write(tokens.as_buffer())
-                digests.append(hashlib.sha256(tokens.as_buffer()).hexdigest())
+                record = zlib.decompressobj(zdict=common).decompress(tokens.as_buffer())
+                out.write(record)
+                digests.append(hashlib.sha256(record).hexdigest())
             kept = batch.select(["slot", "shard", "position", "doc_ids", "n_tokens"])
             yield kept.append_column("tokens_sha256", pa.array(digests, pa.string()))
         if out is not None:
@@ -182,5 +200,7 @@ def documents_in_training_order(
     spark: SparkSession, base_dir: str, length: int = 2048, per_shard: int = 2048, key: int = 20_240_229
 ) -> DataFrame:
     """Write all documents as token sequences in training order, and return the index of the files."""
-    sequences = pack_documents(read_table(spark, base_dir, "documents"), default_model(), length)
-    return write_training_order(sequences, f"{new_work_dir(spark, 'training-order')}", key, per_shard)
+    docs = read_table(spark, base_dir, "documents")
+    common = common_tokens(docs, default_model())
+    sequences = pack_documents(docs, default_model(), length, common)
+    return write_training_order(sequences, new_work_dir(spark, "training-order"), key, per_shard, common)

@@ -62,9 +62,10 @@ def test_training_files_hold_every_token_in_slot_order(spark, library, scratch):
     rnd = random.Random(1)
     texts = [None, "", "  two  gaps "] + [" ".join(rnd.choices(["the", "of", "ing", "é"], k=rnd.randint(1, 90))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    sequences = T.pack_documents(docs, P.default_model(), 16)
+    common = T.common_tokens(docs, P.default_model())
+    sequences = T.pack_documents(docs, P.default_model(), 16, common)
     path = f"{scratch}/order"
-    index = T.write_training_order(sequences, 16, path, key=9, per_shard=10).orderBy("slot").collect()
+    index = T.write_training_order(sequences, path, 9, 10, common).orderBy("slot").collect()
     assert [r.slot for r in index] == list(range(len(index))) and {r.position for r in index} <= set(range(10))
     records = list(T.read_from(path, 0, 16, 10))
     assert [hashlib.sha256(r.tobytes()).hexdigest() for r in records] == [r.tokens_sha256 for r in index]
@@ -77,5 +78,5 @@ def test_training_files_hold_every_token_in_slot_order(spark, library, scratch):
 
 def test_no_documents_give_no_files(spark, scratch):
     empty = T.pack_documents(spark.createDataFrame([], "doc_id long, text string"), P.default_model(), 16)
-    assert T.write_training_order(empty, 16, f"{scratch}/none", 1, 10).count() == 0
+    assert T.write_training_order(empty, f"{scratch}/none", 1, 10).count() == 0
     assert list(T.read_from(f"{scratch}/none", 0, 16, 10)) == []
