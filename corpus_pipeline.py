@@ -45,18 +45,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat documents of rare domains so that domains get their target shares.
+    """Draw documents so that domains get their target shares of the tokens.
 
-    A document appears as often as its rate says on average, and at least once.
+    A document appears as often as its rate says on average: those of rare domains
+    are repeated, and of domains that have too much, some are left out.
     """
     labels = source_mixing.labelled_domains(docs, read_table(spark, base_dir, "labels"))
     model = source_mixing.fit_domains(docs, labels)
     weights = source_mixing.balanced_weights(model.domains)
     _, rates = source_mixing.mixing_rates(docs.select("text"), model, weights, GROWTH)
-    part = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    times = F.greatest(F.lit(1), F.floor(rates + part).cast("int"))
-    placed = source_mixing.domain_probabilities(docs, model).withColumn("_times", times)
-    return placed.withColumn("_nth", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    # With the text, so that documents without an id are drawn one by one too.
+    part = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
+    placed = source_mixing.domain_probabilities(docs, model).withColumn("_times", F.floor(rates + part).cast("int"))
+    return placed.withColumn("_nth", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
