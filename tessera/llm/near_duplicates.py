@@ -9,9 +9,12 @@ signature has coordinates, however long it is. Two signatures agree at a
 coordinate with a probability equal to the weighted Jaccard similarity.
 
 Bands of the signature put texts into buckets. In each bucket the texts are
-compared with its most central one, not with each other, so a bucket of n texts
-gives n - 1 pairs; each pair is checked exactly. The connected texts form a
-class.
+first compared with its most central one, not with each other, so a bucket of n
+texts gives n - 1 pairs; each pair is checked exactly. The connected texts form
+a class. Texts of one template can be alike in pairs, yet not like the central
+text. So where a bucket still holds several classes, the texts outside its
+central one's are compared with all others that have a rare shingle in common
+with them, which any two texts that are alike enough have.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
 MAX_WORDS = 400_000
+# Shingles are counted in so many slots, by their last bits.
+SLOTS = 1 << 18
+# Texts with the same shingle are compared by several tasks, each with about so many of them.
+TEXTS_PER_TASK = 1000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,8 +154,8 @@ def _lists(rows: list[np.ndarray], kind: type) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows).view(kind)))
 
 
-def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct texts that share a bucket and are alike enough.
+def central_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of distinct texts that share a bucket of which ``b`` is the most central text.
 
     ``texts`` has one row for each ``text_key``. The most central text of a
     bucket is the one whose buckets hold the most texts in all.
@@ -160,15 +167,113 @@ def similar_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ranked = members.join(central, "text_key").select("bucket", "text_key", F.struct("weight", "text_key").alias("rank"))
     hubs = ranked.groupBy("bucket").agg(F.max("rank")["text_key"].alias("b"))
     pairs = members.withColumnRenamed("text_key", "a").join(hubs, "bucket").where("a != b").select("a", "b").distinct()
-    pairs = saved(pairs, "pairs")
-    # Written, so that the rows of a text with very many pairs can be spread over tasks.
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = saved(texts.select("text_key", "occurrences").join(paired, "text_key", "left_semi"), "paired-texts")
+    return saved(pairs, "pairs")
+
+
+def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose ``texts`` are at least as alike as ``similarity``."""
     own, other = (texts.select(F.col("text_key").alias(k), F.col("occurrences").alias(o)) for k, o in ("ax", "by"))
     shared = F.size(F.array_intersect("x", "y"))
-    alike = shared >= F.lit(similarity) * (F.size("x") + F.size("y") - shared)
+    enough = shared >= F.lit(similarity) * (F.size("x") + F.size("y") - shared)
     # Both tables grow with the documents, so neither is broadcast.
-    return pairs.join(own.hint("merge"), "a").join(other.hint("merge"), "b").where(alike).select("a", "b")
+    return pairs.join(own.hint("merge"), "a").join(other.hint("merge"), "b").where(enough).select("a", "b")
+
+
+def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts around each central text (``b`` of ``pairs``) that is not connected with all of its texts ``a``.
+
+    Has ``text_key``, its ``root``, and whether it is ``loose``, not connected
+    with a central text of its own.
+    """
+    for key in "ab":
+        found = roots.select(F.col("text_key").alias(key), F.col("root").alias(f"root_{key}"))
+        pairs = pairs.join(found.hint("merge"), key, "left")
+        pairs = pairs.withColumn(f"root_{key}", F.coalesce(f"root_{key}", key))
+    pairs = saved(pairs.withColumn("loose", F.col("root_a") != F.col("root_b")), "rooted-pairs")
+    # Written, so that the pairs of one central text can be spread over tasks.
+    split = saved(pairs.where("loose").select("b").distinct(), "split-centers")
+    sides = F.array(
+        F.struct(F.col("a").alias("text_key"), F.col("root_a").alias("root"), "loose"),
+        F.struct(F.col("b").alias("text_key"), F.col("root_b").alias("root"), F.lit(False).alias("loose")),
+    )
+    rows = pairs.join(split.hint("merge"), "b", "left_semi").select(F.inline(sides))
+    return rows.groupBy("text_key").agg(F.first("root").alias("root"), F.max("loose").alias("loose"))
+
+
+def rare_first(texts: DataFrame, similarity: float) -> DataFrame:
+    """``texts`` with ``size``, the number of their occurrences, and ``rare``, the rarest of these in order.
+
+    Any two texts as alike as ``similarity`` have one of ``rare`` in common. The
+    upper half of each number tells over how many tasks its texts are spread; it
+    is 0 if no other text has it.
+    """
+    slot = F.col("occurrence").bitwiseAND(F.lit(SLOTS - 1))
+    found = texts.select(F.explode("occurrences").alias("occurrence")).groupBy(slot.alias("slot")).count().toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"]] = found["count"]
+    # Each slot also counts what fell into it by chance, about as much as the median slot.
+    tasks = np.where(counts > 1, 1 + np.maximum(0, counts - int(np.median(counts))) // TEXTS_PER_TASK, 0)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, sizes = [], []
+            for row in batch["occurrences"]:
+                own = row.values.to_numpy().view(np.uint32).astype(np.int64)
+                slots = own & (SLOTS - 1)
+                first = np.lexsort((own, counts[slots]))[: int(len(own) * (1 - similarity) + 1e-6) + 1]
+                rare.append(own[first] | tasks[slots[first]] << 32)
+                sizes.append(len(own))
+            columns = [batch["text_key"], batch["root"], batch["loose"], pa.array(sizes, pa.int32()), _lists(rare, np.int64)]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "root", "loose", "size", "rare"])
+
+    return texts.select("text_key", "root", "loose", "occurrences").mapInArrow(
+        order, "text_key binary, root binary, loose boolean, size int, rare array<long>"
+    )
+
+
+def rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that can be as alike as ``similarity``, ``a`` loose, with different roots.
+
+    ``texts`` is what :func:`rare_first` gives. Up to the first occurrence that
+    two texts have in common, they share none, so both must have enough left from
+    there on. For the shorter text of a pair this leaves fewer occurrences to look
+    at than for the longer one, so each text is looked up in both roles.
+    """
+    need = similarity / (1 + similarity)
+    rows = texts.select("text_key", "root", "loose", "size", F.posexplode("rare").alias("at", "shared"))
+    rows = rows.withColumn("tasks", F.shiftright("shared", 32).cast("int")).where("tasks > 0")
+    rows = rows.withColumn("left", F.col("size") - F.col("at"))
+    as_shorter = F.col("left") >= 2 * need * F.col("size") - 1e-6
+    rows = rows.withColumn("longer", F.explode(F.when(as_shorter, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))))
+    own = rows.where("loose").select(
+        "shared", "longer", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
+        F.col("text_key").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a"),
+    )
+    other = rows.select(
+        "shared", (1 - F.col("longer")).alias("longer"), F.pmod(F.xxhash64("text_key"), "tasks").cast("int").alias("task"),
+        F.col("text_key").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("left").alias("left_b"),
+    )
+    fits = F.when(F.col("longer") == 1, F.col("size_a") >= F.col("size_b")).otherwise(F.col("size_a") <= F.col("size_b"))
+    enough = F.least("left_a", "left_b") >= need * (F.col("size_a") + F.col("size_b")) - 1e-6
+    pairs = own.join(other.hint("merge"), ["shared", "longer", "task"])
+    return pairs.where((F.col("root_a") != F.col("root_b")) & fits & enough).select("a", "b").distinct()
+
+
+def connected_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``text_key`` and ``root`` of the ``texts`` that are connected with others; see :func:`connected`."""
+    pairs = central_pairs(texts)
+    # Written, so that the rows of a text with very many pairs can be spread over tasks.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    texts = saved(texts.select("text_key", "occurrences").join(paired, "text_key", "left_semi"), "paired-texts")
+    roots = connected(alike(pairs, texts, similarity))
+    around = saved(texts.join(apart(pairs, roots).hint("merge"), "text_key"), "texts-apart")
+    if around.isEmpty():
+        return roots
+    more = saved(rare_pairs(saved(rare_first(around, similarity), "rare-shingles"), similarity), "pairs")
+    more = saved(alike(more, around, similarity), "pairs")
+    if more.isEmpty():
+        return roots
+    return connected(roots.select(F.col("text_key").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -206,7 +311,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sketches = saved(sketch_documents(docs), "sketches")
     keys = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     texts = sketches.groupBy("text_key").agg(F.first("bands").alias("bands"), F.first("occurrences").alias("occurrences"))
-    roots = connected(similar_pairs(texts, similarity))
+    roots = connected_texts(texts, similarity)
     keys = keys.join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     classes = keys.groupBy("root").agg(F.min("first_id").alias("class_id"))
     named = keys.select("text_key", "root").join(classes, "root").select("text_key", "class_id")

@@ -82,6 +82,22 @@ def test_classes_are_the_connected_similar_texts(spark):
     assert N.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_close_pairs_within_a_template_are_found(spark):
+    rnd = random.Random(4)
+
+    def words(n: int) -> list[str]:
+        return [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+
+    form, texts = words(170), []
+    for _ in range(150):  # made-up forms, 0.73 alike, in pairs that are 0.82 alike
+        start = words(11)
+        texts += [" ".join(form + start + words(19)) for _ in range(2)]
+    assert jaccard(texts[0], texts[2]) < 0.75 and 0.82 < jaccard(texts[0], texts[1]) < 0.83
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in N.near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+
+
 def test_signatures_agree_as_often_as_weights_overlap():
     rnd = np.random.default_rng(2)
     agree = []
