@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that a worker handles at once; one longer text is a batch of its own.
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 1_000_000
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:

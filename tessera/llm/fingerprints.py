@@ -7,8 +7,9 @@ adding or subtracting its vector, without the rest of the text.
 
 A vector has two parts. The ``EXACT`` lanes hold 32-bit hashes of the whole
 paragraph, and tell texts apart. The ``ALIKE`` lanes count the paragraph's runs
-of eight bytes, each up or down in one lane; the distance of two such sums
-estimates how many runs the texts don't share, and so how alike they are.
+of eight bytes, each up or down in one lane; a shorter paragraph is one run. The
+distance of two such sums estimates how many runs the texts don't share, and so
+how alike they are.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.llm.batches import by_size
 from tessera.sources.tables import read_table
@@ -35,7 +35,7 @@ _LANES = np.arange(1, EXACT + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95
 
 
 class Fingerprint:
-    """Sums of paragraph vectors: ``exact`` modulo 2^32, ``alike`` modulo 2^16."""
+    """Sums of paragraph vectors, modulo 2^32."""
 
     __slots__ = ("alike", "exact")
 
@@ -50,15 +50,18 @@ class Fingerprint:
         hashed = (seeds[:, None] ^ _LANES) * _ODD
         hashed = (hashed ^ (hashed >> np.uint64(32))) * _ODD
         exact = (hashed >> np.uint64(32)).sum(axis=0).astype(np.uint32)
-        if len(raw) < RUN:
-            return cls(exact, np.zeros(ALIKE, np.uint16))
-        runs = np.ndarray((len(raw) - RUN + 1,), "<u8", raw, strides=(1,)) * _ODD
-        lanes = (runs >> np.uint64(56)).astype(np.int64)  # 128 lanes, each up or down
-        ends = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)
-        across = (ends[:, None] - np.arange(RUN)).ravel()  # runs that touch two paragraphs
-        lanes[across[(across >= 0) & (across < len(lanes))]] = 2 * ALIKE
-        counts = np.bincount(lanes, minlength=2 * ALIKE + 1)
-        return cls(exact, (counts[:ALIKE] - counts[ALIKE : 2 * ALIKE]).astype(np.uint16))
+        # 128 lanes, each up or down.
+        code = np.frombuffer(raw, np.uint8)
+        breaks = np.concatenate([[-1], np.flatnonzero(code == 10), [len(raw)]])
+        sizes = np.diff(breaks) - 1
+        counts = np.bincount((seeds[(sizes > 0) & (sizes < RUN)] >> np.uint64(56)).astype(np.int64), minlength=2 * ALIKE)
+        if len(raw) >= RUN:
+            runs = np.ndarray((len(raw) - RUN + 1,), "<u8", raw, strides=(1,)) * _ODD
+            lanes = (runs >> np.uint64(56)).astype(np.int64)
+            across = (breaks[1:-1, None] - np.arange(RUN)).ravel()  # runs that touch two paragraphs
+            lanes[across[(across >= 0) & (across < len(lanes))]] = 2 * ALIKE
+            counts = counts + np.bincount(lanes, minlength=2 * ALIKE + 1)[: 2 * ALIKE]
+        return cls(exact, (counts[:ALIKE] - counts[ALIKE:]).astype(np.uint32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.exact + other.exact, self.alike + other.alike)
@@ -78,14 +81,14 @@ class Fingerprint:
     def parse(cls, text: str) -> Fingerprint:
         """The fingerprint that ``str`` wrote."""
         raw = base64.b64decode(text)
-        return cls(np.frombuffer(raw, np.uint32, EXACT), np.frombuffer(raw, np.uint16, ALIKE, 4 * EXACT))
+        return cls(np.frombuffer(raw, np.uint32, EXACT), np.frombuffer(raw, np.uint32, ALIKE, 4 * EXACT))
 
     def likeness(self, other: Fingerprint) -> float:
         """Estimated share of byte runs that two texts have in common, 1 for equal fingerprints."""
         if np.array_equal(self.exact, other.exact):
             return 1.0
         apart, *own = (
-            float(np.square(v.view(np.int16).astype(np.float64)).sum())
+            float(np.square(v.view(np.int32).astype(np.float64)).sum())
             for v in (self.alike - other.alike, self.alike, other.alike)
         )
         return max(0.0, 1 - apart / sum(own)) if sum(own) else 0.0
@@ -101,29 +104,16 @@ def replace_tail(text: str, known: Fingerprint, keep: int, tail: str) -> tuple[s
     return text[:start] + changed, known - Fingerprint.of(text[start:]) + Fingerprint.of(changed)
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``fingerprint``, that of the whole ``text``; a missing one counts as empty.
-
-    Other columns stay; one that is named ``fingerprint`` is replaced.
-    """
-    docs = docs.drop("fingerprint")
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
-            found = [str(Fingerprint.of(text or "")) for text in batch["text"].to_pylist()]
-            yield batch.append_column("fingerprint", pa.array(found, pa.string()))
-
-    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField("fingerprint", StringType(), False)]))
-
-
 def in_runs(docs: DataFrame, order: str, parts: int) -> DataFrame:
     """Rows in ascending ``order``, cut into ``parts`` runs that each end with the next run's first row.
 
     So a task sees every row's successor with one shuffle. Adds ``run`` and
     ``borrowed`` (of the next run; the last run borrows the very first row). Only
-    the runs' first keys pass through the driver. Missing keys come first.
+    the runs' first keys pass through the driver. Missing keys come first, in the
+    order in which they are read.
     """
-    key = F.coalesce(F.col(order), F.lit(-(2**63)))
+    docs = docs.withColumn("_place", F.coalesce(order, F.monotonically_increasing_id() + F.lit(-(2**63))))
+    key = F.col("_place")
     shares = [k / parts for k in range(1, parts)]
     cuts = docs.agg(F.min(key), F.percentile_approx(key, shares or [0.5], F.lit(20 * parts))).first()
     starts = np.unique(np.array([cuts[0] or 0, *(cuts[1] or [])], np.int64))
@@ -137,7 +127,7 @@ def in_runs(docs: DataFrame, order: str, parts: int) -> DataFrame:
 
     placed = docs.withColumn("run", F.explode(places(key))).withColumn("borrowed", F.col("run") < 0)
     placed = placed.withColumn("run", F.when(F.col("borrowed"), -1 - F.col("run")).otherwise(F.col("run")))
-    return placed.repartitionById(len(starts), "run").sortWithinPartitions("run", "borrowed", order)
+    return placed.repartitionById(len(starts), "run").sortWithinPartitions("run", "borrowed", "_place")
 
 
 def fingerprint_edits(docs: DataFrame, parts: int) -> DataFrame:

@@ -117,13 +117,17 @@ class LanguageModel:
 
 
 def byte_parts(word: str) -> list[bytes]:
-    """The UTF-8 bytes of a word's letters, in parts of at most ``MAX_BYTES``."""
-    return [
-        code[k : k + MAX_BYTES]
-        for run in _LETTERS.findall(word)
-        for code in [run.encode()]
-        for k in range(0, len(code), MAX_BYTES)
-    ]
+    """The UTF-8 bytes of a word's letters, in parts of whole characters and at most ``MAX_BYTES``."""
+    parts = []
+    for code in (run.encode() for run in _LETTERS.findall(word)):
+        start = 0
+        while start < len(code):
+            end = min(start + MAX_BYTES, len(code))
+            while end < len(code) and code[end] & 0xC0 == 0x80:
+                end -= 1
+            parts.append(code[start:end])
+            start = end
+    return parts
 
 
 def train(

@@ -13,8 +13,9 @@ are merged again. So the encoder
   field so that none is tried twice.
 
 No piece of the supported models continues past a space that follows another
-character, so texts are cut there, and each worker encodes every distinct
-stretch once and then looks it up. Characters without a piece become byte
+character, and few join letters and other characters. So texts are cut at these
+places, and each worker encodes a stretch once and then looks it up, as long as
+the known ones don't take too many bytes. Characters without a piece become byte
 pieces. Runs of spaces merge at equal scores, where the order of merges
 decides; those stretches are merged directly.
 """
@@ -25,6 +26,7 @@ import heapq
 import itertools
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -37,17 +39,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tessera.llm.batches import by_size, string_array
-from tessera.llm.word_rows import kept
+from tessera.llm.word_rows import ENTRY_BYTES, KEPT_BYTES, kept
 from tessera.sources.tables import read_table
 
 SPACE = "▁"
-# A worker forgets its stretches beyond this many, which bounds its memory.
-MAX_KEPT = 400_000
+# A worker forgets its checks of neighbours beyond this many; pieces are short, so this bounds their memory.
+MAX_PAIRS = 250_000
+# Longer stretches are rarely repeated, and are not kept.
+MAX_KEPT_LENGTH = 64
 # Characters from which merging keeps its pairs in a heap.
 LONG = 48
 NEVER = float("inf")
 
 
+class Neighbours(dict):
+    """Whether merging the joined characters of two pieces gives back these two."""
+
+    def __init__(self, merge: Callable[[str], list[str]]):
+        self.merge = merge
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= MAX_PAIRS:
+            self.clear()
+        self[pair] = known = self.merge(pair[0] + pair[1]) == [*pair]
+        return known
+
+
 class PieceTokenizer:
     """Encodes and decodes with the pieces of one SentencePiece BPE model.
 
@@ -78,12 +95,11 @@ class PieceTokenizer:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece spans a word boundary")
         self.chars = {p for p in self.ids if len(p) == 1}
-        # The few pieces that join letters and other characters; words with one aren't cut further.
-        self.mixed = [p for p in self.ids if len(_FINE.findall(p)) > 1]
-        self.stretches: dict[str, list[int]] = {}
+        # The few pieces that join letters and other characters; texts with one are only cut at spaces.
+        self.mixed = [p for p in (piece.replace(SPACE, " ") for piece in self.ids) if len(_FINE.findall(p)) > 1]
         if sp.normalize(" Ａ  b ") != f"{SPACE * 2}Ａ{SPACE * 2}b{SPACE}":
             raise ValueError("the model changes texts before encoding")
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart = Neighbours(self.merge)
         self.found = ahocorasick.Automaton()
         for piece in self.ids:
             # Pieces that merging never builds cannot occur in a result.
@@ -137,16 +153,6 @@ class PieceTokenizer:
             offer(left)
         return [p for p in parts if p is not None]
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the joined characters gives back these two pieces."""
-        pair = (left, right)
-        known = self.apart.get(pair)
-        if known is None:
-            if len(self.apart) >= MAX_KEPT:
-                self.apart.clear()
-            known = self.apart[pair] = self.merge(left + right) == [left, right]
-        return known
-
     def longest_at(self, text: str, pos: int) -> str:
         """The longest piece that starts at ``pos``."""
         reach = self.found.longest_prefix(text[pos : pos + self.widest])
@@ -154,17 +160,17 @@ class PieceTokenizer:
 
     def backtrack(self, text: str) -> list[str]:
         """The pieces of ``text``, whose characters must all have one."""
-        apart, taken, pos, failed = self.stay_apart, [], 0, 0
+        apart, taken, pos, failed, last = self.apart, [], 0, 0, ""
         piece: str | None = None
         # The longest pieces from left to right, as far as they pass the check.
-        for _, piece in self.found.iter_long(text):
-            if taken and not apart(taken[-1], piece):
+        for end, piece in self.found.iter_long(text):
+            if last and not apart[last, piece]:
                 break
             taken.append(piece)
-            pos += len(piece)
+            last, pos = piece, end + 1
         while pos < len(text):
             # failed has a bit for each position from which no way leads to the end.
-            while piece and (failed >> (pos + len(piece)) & 1 or taken and not apart(taken[-1], piece)):
+            while piece and (failed >> (pos + len(piece)) & 1 or taken and not apart[taken[-1], piece]):
                 piece = self.shorter[piece]
             if piece:
                 taken.append(piece)
@@ -187,22 +193,18 @@ class PieceTokenizer:
             ids += self.encode_stretch(part) if known else [self.byte_ids[b] for b in part.encode()]
         return ids
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one of the :func:`words` of a text."""
-        word = word.replace(" ", SPACE)
-        ids: list[int] = []
-        for stretch in [word] if any(m in word for m in self.mixed) else _FINE.findall(word):
-            known = self.stretches.get(stretch)
-            if known is None:
-                if len(self.stretches) >= MAX_KEPT:
-                    self.stretches.clear()
-                known = self.stretches[stretch] = self.encode_stretch(stretch)
-            ids += known
-        return ids
+    def stretches(self, text: str | None) -> list[str]:
+        """A text after its dummy space, cut where no piece continues; a missing text is empty."""
+        if not text:
+            return []
+        text = " " + text.replace(SPACE, " ")
+        if any(m in text for m in self.mixed):
+            return _WORDS.findall(text)
+        return _FINE.findall(text)
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text; none for an empty or missing one."""
-        return [i for word in words(text) for i in self.encode_word(word)]
+        return [i for part in self.stretches(text) for i in self.encode_stretch(part.replace(" ", SPACE))]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the dummy space."""
@@ -213,33 +215,42 @@ class PieceTokenizer:
 
 
 # Letters, or what is neither letter nor space, with the spaces before them.
-_FINE = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}*(?:[\d_]|[^\w{SPACE}])+|{SPACE}+")
+_FINE = re.compile(r" *[^\W\d_]+| *(?:[\d_]|[^\w ])+| +")
+# The same without a cut between letters and others.
+_WORDS = re.compile(r" *[^ ]+| +")
 
 
-def words(text: str | None) -> list[str]:
-    """A text after its dummy space, cut before each space that follows another character."""
-    if not text:
-        return []
-    if text[0] == " " or text[-1] == " " or "  " in text or SPACE in text:
-        return re.findall(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+$", " " + text)
-    return [" " + word for word in text.split(" ")]
+class StretchIds(dict):
+    """The ids of each stretch in few bytes, worked out once while they are kept.
 
-
-class WordIds(dict):
-    """The ids of each word as 32-bit integers, worked out once while they are kept."""
+    When there are too many, those that were not looked up since the last time go.
+    """
 
     def __init__(self, tokenizer: PieceTokenizer):
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        found = self[word] = np.array(self.tokenizer.encode_word(word), np.int32).tobytes()
+        self.older: dict[str, bytes] = {}
+        self.bytes = 0
+
+    def __missing__(self, stretch: str) -> bytes:
+        found = self.older.get(stretch)
+        if found is None:
+            found = self.encode(stretch)
+        if len(stretch) <= MAX_KEPT_LENGTH:
+            if self.bytes > KEPT_BYTES:
+                self.older = dict(self)
+                self.clear()
+                self.bytes = 0
+            self[stretch] = found
+            self.bytes += sys.getsizeof(stretch) + sys.getsizeof(found) + ENTRY_BYTES
         return found
 
+    def encode(self, stretch: str) -> bytes:
+        """The ids of one stretch, 32 bits each."""
+        return np.array(self.tokenizer.encode_stretch(stretch.replace(" ", SPACE)), np.int32).tobytes()
+
     def of(self, text: str | None) -> bytes:
         """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, words(text)))
+        return b"".join(map(self.__getitem__, self.tokenizer.stretches(text)))
 
 
 def default_model() -> bytes:
@@ -260,7 +271,7 @@ def encode_documents(docs: DataFrame, model: bytes, decoded: bool = False) -> Da
     docs = docs.drop(*(f.name for f in added))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = kept(model, lambda: WordIds(PieceTokenizer(model)))
+        ids_of = kept(model, lambda: StretchIds(PieceTokenizer(model)))
         for batch in by_size(batches, "text"):
             ids = [ids_of.of(text) for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4

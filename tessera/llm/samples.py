@@ -13,7 +13,8 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, per_label: int, sente
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``label``. About ``per_label`` ids of each label are drawn by their hash, so
     a run over the same tables draws the same ones; only their texts are read
-    further. Rows without an id, a label or a text are left out. The result has
+    further, the first sentences of all before the second ones, so that a long text
+    does not fill the sample. Rows without an id, a label or a text are left out. The result has
     ``doc_id``, ``label`` and ``sentence``, in a fixed order.
     """
     labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
@@ -25,7 +26,7 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, per_label: int, sente
     sentences = drawn.select(
         "doc_id", "label", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s")).alias("pos", "sentence")
     ).where("trim(sentence) != ''")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", "pos", "sentence")
+    order = Window.partitionBy("label").orderBy("pos", F.xxhash64("doc_id"), "doc_id", "sentence")
     return (
         sentences.withColumn("nth", F.row_number().over(order))
         .where(F.col("nth") <= sentences_per_label)

@@ -13,9 +13,8 @@ trainer that stopped goes on from there.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import zlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,16 +22,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import sentencepiece
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import by_size
-from tessera.llm.piece_tokenizer import default_model
+from tessera.llm.piece_tokenizer import SPACE, PieceTokenizer, default_model
+from tessera.llm.word_rows import ENTRY_BYTES, KEPT_BYTES, kept
 from tessera.session import new_work_dir, saved
 from tessera.sources.tables import read_table
 
-MAX_WORDS = 400_000
 ROUNDS = 4
 
 
@@ -55,42 +55,53 @@ def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 class Encoder(dict):
-    """Token ids of words as 16-bit integers, by the sentencepiece library, kept for later texts."""
+    """Token ids of stretches of text as 16-bit integers, kept for later texts."""
 
     def __init__(self, model: bytes):
+        self.tokenizer = PieceTokenizer(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         if self.library.get_piece_size() > 2**16:
             raise ValueError("ids need more than 16 bits")
         self.end = np.array([self.library.eos_id()], np.uint16).tobytes()
+        self.bytes = 0
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
+    def of_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. New words of all texts go to the sentencepiece library at once."""
+        if self.bytes > 2 * KEPT_BYTES:
             self.clear()
-        self[word] = ids = np.array(self.library.encode(word), np.uint16).tobytes()
-        return ids
+            self.bytes = 0
+        parts = [self.tokenizer.stretches(text) for text in texts]
+        new = [s for s in set().union(*parts) if s not in self]
+        # The library puts a space before what it is given, so it can take words with one space before them.
+        words = [s for s in new if s[0] == " " and s[1:2] not in ("", " ")]
+        others = [s for s in new if s[0] != " " or s[1:2] in ("", " ")]
+        ids = self.library.encode([w[1:] for w in words], num_threads=1)
+        ids += [self.tokenizer.encode_stretch(s.replace(" ", SPACE)) for s in others]
+        ends = [0, *(2 * np.cumsum(list(map(len, ids)), dtype=np.int64)).tolist()]
+        flat = np.fromiter(itertools.chain.from_iterable(ids), np.uint16).tobytes()
+        self.update(zip(words + others, (flat[a:b] for a, b in itertools.pairwise(ends)), strict=True))
+        self.bytes += 2 * ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
+        return [b"".join(map(self.__getitem__, p)) for p in parts]
 
-    def of(self, text: str) -> bytes:
-        """The ids of a text; words between single spaces are encoded on their own."""
-        if "  " in text or "▁" in text or text[:1] == " " or text[-1:] == " ":
-            return np.array(self.library.encode(text), np.uint16).tobytes()
-        return b"".join(map(self.__getitem__, text.split(" ")))
 
-
-@functools.lru_cache(maxsize=1)
 def _encoder(model: bytes) -> Encoder:
-    return Encoder(model)
+    return kept((model, "16 bits"), lambda: Encoder(model))
 
 
 def common_tokens(docs: DataFrame, model: bytes) -> bytes:
     """Tokens of a few texts, which help to compress all others."""
     texts = docs.where("text != ''").select(F.substring("text", 1, 2000)).limit(40).collect()
-    return b"".join(_encoder(model).of(r[0]) for r in texts)[:32_768]
+    return b"".join(_encoder(model).of_all([r[0] for r in texts]))[:32_768]
+
 
+class Squeezer:
+    """Compresses tokens for the way to the files; ``common`` is needed again to read them."""
 
-def squeeze(tokens: bytes, common: bytes) -> bytes:
-    """Tokens compressed for the way to the files; ``common`` is needed again to read them."""
-    packer = zlib.compressobj(4, zdict=common)
-    return packer.compress(tokens) + packer.flush()
+    def __init__(self, common: bytes):
+        known = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=5)
+        self.squeeze = zstandard.ZstdCompressor(dict_data=known).compress
+        self.expand = zstandard.ZstdDecompressor(dict_data=known).decompress
 
 
 def pack_documents(docs: DataFrame, model: bytes, length: int, common: bytes = b"") -> DataFrame:
@@ -100,8 +111,8 @@ def pack_documents(docs: DataFrame, model: bytes, length: int, common: bytes = b
     in the next sequence. Each input split fills up its last sequence with end
     tokens. Missing and empty texts give nothing. Columns: ``split`` and ``nth``
     number the sequences, ``doc_ids`` lists whose tokens they hold, ``n_tokens``
-    counts them, ``tokens`` has them, 16 bits each, as
-    :func:`squeeze` leaves them.
+    counts them, ``tokens`` has them, 16 bits each, as a :class:`Squeezer` with
+    ``common`` leaves them.
     """
     names = ["split", "nth", "doc_ids", "n_tokens", "tokens"]
     kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
@@ -109,24 +120,24 @@ def pack_documents(docs: DataFrame, model: bytes, length: int, common: bytes = b
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, split, nth = _encoder(model), TaskContext.get().partitionId(), 0
-        held, owners = bytearray(), []
+        held, owners, squeeze = bytearray(), [], Squeezer(common).squeeze
         for batch in by_size(batches, "text"):
-            out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                if not text:
+            out, texts = [], [text or "" for text in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.of_all(texts), strict=True):
+                if not ids:
                     continue
-                held += encoder.of(text) + encoder.end
+                held += ids + encoder.end
                 owners.append(doc_id)
                 start = 0
                 while len(held) - start >= size:
-                    out.append((split, nth, owners, length, squeeze(held[start : start + size], common)))
+                    out.append((split, nth, owners, length, squeeze(held[start : start + size])))
                     nth, start = nth + 1, start + size
                     owners = [doc_id] if len(held) > start else []
                 del held[:start]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
         if held:
-            row = (split, nth, owners, len(held) // 2, squeeze(held + encoder.end * (length - len(held) // 2), common))
+            row = (split, nth, owners, len(held) // 2, squeeze(held + encoder.end * (length - len(held) // 2)))
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -158,7 +169,7 @@ def write_training_order(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = pyarrow.fs.FileSystem.from_uri(path)
-        shard = out = None
+        shard, out, expand = None, None, Squeezer(common).expand
         attempt = TaskContext.get().taskAttemptId()
         for batch in batches:
             digests = []
@@ -167,7 +178,7 @@ def write_training_order(
                     shard = number
                     files.create_dir(folder)
                     out = files.open_output_stream(f"{folder}/shard-{shard:06d}.{attempt}.part")
-                record = zlib.decompressobj(zdict=common).decompress(tokens.as_buffer())
+                record = expand(tokens.as_buffer())
                 out.write(record)
                 digests.append(hashlib.sha256(record).hexdigest())
             kept = batch.select(["slot", "shard", "position", "doc_ids", "n_tokens"])

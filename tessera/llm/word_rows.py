@@ -8,12 +8,16 @@ again when it is full, which bounds a worker's memory.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
 
-MAX_WORDS = 400_000
+# About as many bytes of memory as a worker's known words may take.
+KEPT_BYTES = 40_000_000
+# What a dictionary needs for an entry besides its key.
+ENTRY_BYTES = 100
 
 _kept: dict[Hashable, Any] = {}
 
@@ -33,17 +37,19 @@ class WordRows(dict):
         self.compute = compute
         self.new: list[str] = []
         self.rows: np.ndarray | None = None
+        self.bytes = 0
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
         self.new.append(word)
+        self.bytes += sys.getsizeof(word) + ENTRY_BYTES
         return row
 
     def of(self, texts: Iterable[list[str]]) -> Iterator[np.ndarray]:
         """For each list of words, their rows in order."""
-        if len(self) > MAX_WORDS:
+        if self.bytes > KEPT_BYTES:
             self.clear()
-            self.rows = None
+            self.rows, self.bytes = None, 0
         numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
         if self.new or self.rows is None:
             added = self.compute(self.new)

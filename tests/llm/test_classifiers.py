@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +31,33 @@ def test_language_accuracy_and_texts_without_letters(spark, small_dir):
     assert L.predict_language(edge.limit(0), model).count() == 0
 
 
+def test_gradients_equal_small_differences():
+    rnd = np.random.default_rng(5)
+    reader, codes = L.Reader(4, rnd), rnd.integers(97, 103, (6, 5)).astype(np.uint8)
+    reader.inputs, reader.states = reader.inputs.astype(np.float64), reader.states.astype(np.float64)
+    wanted = rnd.normal(size=(6, 5, 4))
+    kept: list = []
+    reader.run(codes, kept)
+    for weights, gradient in zip((reader.inputs, reader.states), reader.back(codes, kept, wanted), strict=True):
+        for place in [(98, 2), (99, 7), (101, 11)] if len(weights) == 256 else [(0, 1), (2, 6), (3, 10)]:
+            sides = []
+            for step in (1e-2, -1e-2):
+                weights[place] += step
+                sides.append((reader.run(codes) * wanted).sum())
+                weights[place] -= step
+            assert abs((sides[0] - sides[1]) / 2e-2 - gradient[place]) < 1e-3
+
+
+def test_scores_are_means_over_all_bytes(spark):
+    model = L.train(["der die das und", "the of and with"] * 30, ["de", "en"] * 30, steps=30)
+    text = "Und the 12 straßenbahn" + "é" * 40
+    parts = [p for w in text.lower().split() for p in L.byte_parts(w)]
+    assert b"".join(parts).decode() == "undthestraßenbahn" + "é" * 40 and all(p.decode() for p in parts)
+    labels = np.concatenate([model.label(np.frombuffer(p, np.uint8)[None])[1][0] for p in parts]).mean(axis=0)
+    row = L.predict_language(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert row.lang_pred == model.languages[labels.argmax()] and abs(row.score - labels.max()) < 1e-5
+
+
 def test_untrained_language_model_still_answers(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = L.fit_language_model(none)
@@ -55,6 +85,22 @@ def toxicity(spark):
     return docs, labels, X.fit_toxicity_model(docs.where("doc_id < 400"), labels)
 
 
+def test_kernel_sums_over_all_shared_letter_runs():
+    def runs(word: str) -> dict[str, float]:
+        out: dict[str, float] = {}
+        for places in itertools.combinations(range(len(word)), X.ORDER):
+            if places[-1] - places[0] < X.SPAN:
+                key = "".join(word[i] for i in places)
+                out[key] = out.get(key, 0) + X.DECAY ** (places[-1] - places[0] + 1)
+        # Normalised by the weights of all runs, whether or not they are the same letters.
+        total = sum(X.DECAY ** (2 * (p[-1] - p[0] + 1)) for p in itertools.combinations(range(len(word)), X.ORDER) if p[-1] - p[0] < X.SPAN)
+        return {k: v / total**0.5 for k, v in out.items()}
+
+    words = ["idiot", "idxiot", "banana", "the", "nab", "toxicity"]
+    wanted = [[sum(v * runs(b).get(k, 0) for k, v in runs(a).items()) for b in words] for a in words]
+    assert np.allclose(X.kernel(words, words), wanted, atol=1e-5)
+
+
 def test_toxic_documents_are_told_apart(toxicity):
     docs, labels, model = toxicity
     rows = X.score_toxicity(docs.where("doc_id >= 400"), model).join(labels, "doc_id").collect()
@@ -79,7 +125,7 @@ def test_toxicity_without_labels_scores_nothing(spark):
 
 def test_rates_meet_the_targets_and_are_not_negative(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
-    model = M.fit_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")))
+    model = M.fit_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")), len)
     weights = {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}
     known, rate = M.mixing_rates(docs, model, weights, growth=2.0)
     rows = known.withColumn("rate", rate).collect()
@@ -90,10 +136,28 @@ def test_rates_meet_the_targets_and_are_not_negative(spark, small_dir):
     assert min(r.rate for r in rows) >= 0
 
 
+def test_probabilities_and_rates_equal_a_plain_version(spark):
+    rnd = random.Random(2)
+    weights = {f"w{i}": [rnd.uniform(-1, 1) for _ in range(3)] for i in range(20)}
+    model = M.DomainClassifier(["a", "b", "c"], [0.1, 0.0, -0.2], weights, [0.2, 0.3, 0.5])
+    texts = [" ".join(rnd.choices([*weights, "other", "é"], k=rnd.randint(1, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    steps = [[0.2, -0.5, 0.1], [0.9, 0.9, 0.3], [-0.3, 0.1, 0.0]]
+    found = M.domain_probabilities(docs, model).withColumn("rate", M.rate(steps)).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        odds = np.exp(model.start + sum((np.array(weights[w]) for w in set(text.split()) if w in weights), np.zeros(3)))
+        shares, rate = odds / odds.sum(), 1.0
+        for step in steps:
+            rate = max(0.0, rate - shares @ step)
+        assert np.allclose(row.shares, shares) and abs(row.rate - rate) < 1e-9
+        assert row.n_tokens == math.ceil(len(text.encode()) * (shares @ model.density) - 1e-9)
+
+
 def test_out_of_reach_targets_and_odd_rows(spark):
-    model = M.DomainClassifier(["a", "b"], [0.0, 0.0], {"x": [1.0, -1.0]})
+    model = M.DomainClassifier(["a", "b"], [0.0, 0.0], {"x": [1.0, -1.0]}, [0.5, 0.6])
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "x x y"), (3, "x x y")], "shares long, text string")
-    known, rate = M.mixing_rates(docs, model, {"b": 1.0})
+    with pytest.warns(UserWarning, match="miss their targets"):
+        known, rate = M.mixing_rates(docs, model, {"b": 1.0})
     rows = known.withColumn("rate", rate).collect()
     assert sorted(r.n_tokens for r in rows) == [0, 0, 3, 3] and all(abs(sum(r.shares) - 1) < 1e-9 for r in rows)
     assert M.mixing_rates(docs.limit(0), model, {"b": 1.0})[0].count() == 0

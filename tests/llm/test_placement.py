@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm import revisits as R
@@ -30,10 +31,25 @@ def test_slots_are_shared_evenly_and_few_move_when_a_shard_leaves():
         S.fill_slots(shards, 100)
 
 
+def test_slots_equal_whole_preference_lists():
+    shards, slots = [f"s{i}" for i in range(7)], 101
+    prefer = {}
+    for name in shards:
+        first, step = xxhash.xxh3_64_intdigest(name, 1) % slots, xxhash.xxh3_64_intdigest(name, 2) % (slots - 1) + 1
+        prefer[name] = [(first + i * step) % slots for i in range(slots)]
+        assert sorted(prefer[name]) == list(range(slots))
+    owners: dict[int, str] = {}
+    while len(owners) < slots:
+        for name in shards[: slots - len(owners)]:
+            owners[next(p for p in prefer[name] if p not in owners)] = name
+    assert S.fill_slots(dict.fromkeys(shards, 1.0), slots) == [owners[i] for i in range(slots)]
+
+
 def test_rows_keep_their_columns_and_equal_keys_share_a_shard(spark):
     df = spark.createDataFrame([(i % 50, "x") for i in range(200)] + [(None, "x")], "id long, shard string")
     out = S.place_rows(df, S.fill_slots({"a": 1.0, "b": 1.0}, 101), F.col("id"))
     assert out.count() == 201 and set(out.columns) == {"id", "shard", "slot"}
+    assert S.place_rows(df.limit(0), ["a"], F.col("id")).count() == 0
     assert out.groupBy("id").agg(F.count_distinct("shard").alias("n")).where("n != 1").count() == 0
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -44,6 +45,24 @@ def test_edits_take_the_next_document_across_runs(spark):
     assert len(one) == 1 and FP.fingerprint_edits(docs.limit(0), 4).count() == 0
 
 
+def test_likeness_is_near_the_share_of_common_runs():
+    def runs(text: str) -> Counter:
+        lines = [line.encode() for line in text.split("\n") if line]
+        return Counter(line[k : k + 8] for line in lines for k in range(max(1, len(line) - 7)))
+
+    rnd = random.Random(7)
+    words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(4000)]
+    long, short = " ".join(words), "\n".join(words)
+    for text in (long, short, "x" * 80_000, "x" * 80_000 + long, "語" * 3 + "\n" + short):
+        for part in (0, 4, 2):
+            kept = text[: len(text) - len(text) // part] if part else text
+            edited = kept + "".join(rnd.choices("ijkl\n" if text is short else "ijkl", k=len(text) - len(kept)))
+            a, b = runs(text), runs(edited)
+            apart = sum((a[r] - b[r]) ** 2 for r in a | b)
+            wanted = 1 - apart / (sum(n * n for n in a.values()) + sum(n * n for n in b.values()))
+            assert abs(FP.Fingerprint.of(text).likeness(FP.Fingerprint.of(edited)) - wanted) < 0.15
+
+
 def jaccard(a: str, b: str) -> float:
     bags = []
     for text in (a, b):
@@ -82,6 +101,19 @@ def test_classes_are_the_connected_similar_texts(spark):
     assert N.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_text_of_each_class_stays_whatever_its_id(spark):
+    rnd = random.Random(2)
+    a, b, c = (" ".join(f"w{rnd.randrange(10**6)}" for _ in range(80)) for _ in range(3))
+    rows = [(3, a), (5, a), (5, b), (None, c), (None, c + " more"), (None, b), (7, None), (7, None), (8, ""), (9, "")]
+    docs = spark.createDataFrame([(i, t, "x", [n]) for n, (i, t) in enumerate(rows)], "doc_id long, text string, _key string, n array<int>")
+    out = N.without_near_duplicates(docs)
+    assert out.columns == docs.columns and N.without_near_duplicates(docs.limit(0)).count() == 0
+    found = [(r.doc_id, r.text) for r in out.collect()]
+    last = [t for i, t in found if i is None]
+    assert len(last) == 1 and last[0] in (c, c + " more")  # either may stay
+    assert sorted((x for x in found if x[0]), key=str) == sorted([(3, a), (5, b), (7, None), (7, None), (8, "")], key=str)
+
+
 def test_close_pairs_within_a_template_are_found(spark):
     rnd = random.Random(4)
 
@@ -113,7 +145,7 @@ def test_signatures_agree_as_often_as_weights_overlap():
 def test_a_long_chain_is_one_component(spark):
     pairs = [(bytes([i]), bytes([i + 1])) for i in range(40)] + [(b"\xf1", b"\xf0")]
     roots = N.connected(spark.createDataFrame(pairs, "a binary, b binary")).collect()
-    found = {bytes(r.text_key): bytes(r.root) for r in roots}
+    found = {bytes(r.text): bytes(r.root) for r in roots}
     assert found == {bytes([i]): b"\x00" for i in range(1, 41)} | {b"\xf1": b"\xf0"}
 
 

@@ -33,7 +33,7 @@ def test_ids_and_decoded_texts_equal_the_library(tokenizer, library):
     parts = ["a", "th", "ing", "\n", " ", "  ", "é", "1", ".", "ß", "The", "漢", "🙂", "ion", "▁", "'"]
     rnd = random.Random(4)
     texts = ODD + ["".join(rnd.choices(parts, k=rnd.randint(1, 15))) for _ in range(5000)]
-    kept = P.WordIds(tokenizer)
+    kept = P.StretchIds(tokenizer)
     for text in texts:
         ids = library.encode(text)
         assert tokenizer.encode(text) == ids, text
