@@ -37,11 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, and all that have no id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    # The ids grow with the documents, so they are never broadcast.
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct().hint("merge")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    """Keep one document of each class of near duplicates."""
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -51,7 +48,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     are repeated, and of domains that have too much, some are left out.
     """
     labels = source_mixing.labelled_domains(docs, read_table(spark, base_dir, "labels"))
-    model = source_mixing.fit_domains(docs, labels)
+    model = source_mixing.fit_domains(docs, labels, source_mixing.token_counter())
     weights = source_mixing.balanced_weights(model.domains)
     _, rates = source_mixing.mixing_rates(docs.select("text"), model, weights, GROWTH)
     # With the text, so that documents without an id are drawn one by one too.
