@@ -1,317 +1,242 @@
-"""Versioned tables on plain Parquet: history, time travel, restore, retention.
-
-A table folder holds one folder of Parquet files for each written part and one
-small JSON file for each version. A version lists its parts: a full copy of the
-rows, and after it, if there are any, parts with the rows that later versions
-added. In a table with declared ``keys`` such rows replace earlier ones with the
-same keys; in others they are appended. So an upsert or an append writes only
-its own rows, and a restore writes none. :meth:`VersionedTable.compact` makes a
-full copy again when the caller finds reading too slow.
-
-The data is written first and the version's file last, under a temporary name
-and then renamed, which fails if another writer took the version. A job that
-stops on the way leaves only parts that no version lists.
+"""Tables that remember their earlier states, kept as ordinary Parquet rows.
+
+A table is a folder with two Parquet datasets. ``rows`` holds the rows that each
+version wrote, partitioned by ``_version``; ``versions`` has one row for each
+version: when it was written, by which operation, and whether its rows are all
+of the table (``full``) or only what changed. Any state is a query over
+``rows``: the last full version up to the one asked for, and the changes after
+it, of which the latest for each key counts.
+
+A version's row in ``versions`` is written last. What a job that stopped on the
+way left in ``rows`` is not seen, and is replaced when the version is written
+again. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+import itertools
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.operators import changes
 from tessera.operators.changes import CHANGE_COL
 from tessera.operators.dedup import latest_per_key
-from tessera.sources.storage import create_text_file, path_exists, remove_owned_folder
+from tessera.sources.storage import path_exists
 
-HISTORY_SCHEMA = (
-    "version bigint, timestamp timestamp_ntz, operation string, operationParameters map<string,string>, "
-    "readVersion bigint, operationMetrics map<string,string>"
-)
+VERSIONS_SCHEMA = "version bigint, timestamp timestamp_ntz, operation string, parameters map<string,string>, full boolean"
 DEFAULT_RETENTION_HOURS = 168.0
-_VERSION = "_version"
+VERSION = "_version"
 
 
 class VersionExpiredError(RuntimeError):
     """The requested version was given up by retention."""
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
-
-
 class VersionedTable:
     """A table at ``path`` with versions numbered from 0.
 
-    ``keys`` are columns that are unique and not NULL in every row. One writer
-    at a time succeeds. The history is small and is read on the driver.
+    ``keys`` are columns that are unique and not NULL in every full version; a
+    table without them only takes whole states and appended rows. Of several
+    changes of a key, that of the latest version counts, or if ``order`` names
+    columns, the one with the greatest values in them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        clock: Callable[[], dt.datetime] = _now,
-        keys: Sequence[str] | None = None,
-    ):
-        self.spark, self.path, self.clock = spark, path.rstrip("/"), clock
-        self.keys = list(keys or [])
-        self._entries: list[dict] | None = None
-
-    # -- history -------------------------------------------------------------
-    def _records(self, folder: str) -> list[dict]:
-        path = f"{self.path}/{folder}"
-        if not path_exists(self.spark, path):
-            return []
-        return [json.loads(r.value) for r in self.spark.read.text(path).collect()]
-
-    def entries(self) -> list[dict]:
-        """The record of each version, oldest first, as retention left it."""
-        if self._entries is None:
-            self._entries = sorted(self._records("_history"), key=lambda e: e["version"])
-            for change in sorted(self._records("_retention"), key=lambda c: c["at"]):
-                for e in self._entries:
-                    e["expired"] |= e["version"] in change["expired"]
-                    e["parts"] = change["parts"].get(str(e["version"]), e["parts"])
-        return self._entries
-
-    def refresh(self) -> VersionedTable:
-        """Read the history again, e.g. after another job wrote to the table."""
-        self._entries = None
-        return self
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = (VERSION,)):
+        self.spark, self.path, self.keys, self.order = spark, path.rstrip("/"), list(keys), list(order)
+
+    # -- versions --------------------------------------------------------------
+    def versions(self) -> DataFrame:
+        """One row for each version."""
+        if not path_exists(self.spark, f"{self.path}/versions"):
+            return self.spark.createDataFrame([], VERSIONS_SCHEMA)
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.path}/versions")
 
     def exists(self) -> bool:
-        return bool(self.entries())
+        return self.latest_version() >= 0
 
     def latest_version(self) -> int:
-        return self._entry()["version"]
-
-    def _entry(self, version: int | str | None = None) -> dict:
-        if not self.entries():
-            raise LookupError(f"no versioned table at {self.path}")
-        if version is None:
-            return self.entries()[-1]
-        if not 0 <= int(version) < len(self.entries()):
-            raise LookupError(f"version {version} does not exist (latest is {len(self.entries()) - 1})")
-        return self.entries()[int(version)]
-
-    def history(self) -> DataFrame:
-        """One row per version, newest first."""
-        rows = [
-            (e["version"], dt.datetime.fromisoformat(e["timestamp"]), e["operation"], e["parameters"],
-             e["version"] - 1 if e["version"] else None, e["metrics"])
-            for e in reversed(self.entries())
-        ]
-        return self.spark.createDataFrame(rows, HISTORY_SCHEMA)
-
-    def _commit(self, operation: str, parameters: Mapping, metrics: Mapping, schema: StructType, rows: int,
-                parts: list[str], at: dt.datetime | None) -> int:
-        entry = {
-            "version": len(self.entries()),
-            "timestamp": (at or self.clock()).isoformat(),
-            "operation": operation,
-            "parameters": {k: str(v) for k, v in parameters.items()},
-            "metrics": {k: str(v) for k, v in metrics.items()},
-            "columns": schema.jsonValue(),
-            "rows": rows,
-            "parts": parts,
-            "expired": False,
-        }
-        create_text_file(self.spark, f"{self.path}/_history/{entry['version']:020d}.json", json.dumps(entry))
-        self.entries().append(entry)
-        return entry["version"]
-
-    # -- reading -------------------------------------------------------------
-    def schema(self, version: int | str | None = None) -> StructType:
-        return StructType.fromJson(self._entry(version)["columns"])
-
-    def _part(self, part: str) -> str:
-        return f"{self.path}/data/part={part}"
-
-    def _read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._part, parts))
+        """The number of the latest version, -1 without any."""
+        latest = self.versions().agg(F.max("version")).first()[0]
+        return -1 if latest is None else latest
+
+    def _add_versions(self, rows: Sequence[tuple]) -> None:
+        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+
+    def _base(self, version: int | str | None) -> Row:
+        """The ``version`` to read (the latest by default), and the ``base``: the full one that it starts from."""
+        wanted = F.lit(None if version is None else int(version)).cast("long")
+        upto = F.col("version") <= F.coalesce(wanted, F.col("version"))
+        found = self.versions().agg(
+            F.max("version").alias("latest"),
+            F.max(F.when(upto, F.col("version"))).alias("version"),
+            F.max(F.when(upto & F.col("full"), F.col("version"))).alias("base"),
+        ).first()
+        if found.latest is None or version is not None and not 0 <= int(version) <= found.latest:
+            raise LookupError(f"{self.path} has no version {0 if version is None else version}")
+        if found.base is None:
+            raise VersionExpiredError(f"version {found.version} of {self.path} was given up by retention")
+        return found
+
+    # -- reading ---------------------------------------------------------------
+    def _full(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/rows/{VERSION}={version}")
+
+    def _changes(self, schema: StructType, after: int, upto: int) -> DataFrame:
+        """Rows of the versions ``after`` one and ``upto`` another; the scan reads no others."""
+        typed = StructType([*schema.fields, StructField(VERSION, LongType())])
+        rows = self.spark.read.schema(typed).parquet(f"{self.path}/rows")
+        return rows.where((F.col(VERSION) > after) & (F.col(VERSION) <= upto))
 
     def read(self, version: int | str | None = None) -> DataFrame:
         """The rows of ``version`` (a number or its text; the latest by default), in its own columns.
 
         A version that retention gave up raises :class:`VersionExpiredError`.
         """
-        entry, schema = self._entry(version), self.schema(version)
-        if entry["expired"]:
-            raise VersionExpiredError(f"version {entry['version']} of {self.path} was given up by retention")
-        first, *later = entry["parts"]
-        if not later or not self.keys:
-            return self._read_parts(entry["parts"], schema)
-        changed = self._read_parts(later, StructType([*schema.fields]).add(_VERSION, "long"))
-        latest = latest_per_key(changed, self.keys, [_VERSION]).select(*schema.names)
-        kept = self._read_parts([first], schema).join(latest.select(*self.keys), self.keys, "left_anti")
-        return kept.select(*schema.names).union(latest)
-
-    # -- writing -------------------------------------------------------------
-    def _write(self, df: DataFrame) -> tuple[str, dict]:
-        """Write a part; returns its name, its rows, and how many were inserted and updated."""
-        part, seen = uuid.uuid4().hex, Observation()
-        kind = F.col(CHANGE_COL) if CHANGE_COL in df.columns else F.lit(changes.INSERTED)
-        counts = [F.count(F.when(kind == k, 1)).alias(k) for k in (changes.INSERTED, changes.UPDATED, changes.COPIED)]
-        df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).drop(CHANGE_COL).write.parquet(self._part(part))
-        return part, seen.get
-
-    def commit(self, df: DataFrame, operation: str, parameters: Mapping[str, object] | None = None,
-               at: dt.datetime | None = None) -> int:
-        """Write ``df`` as all rows of the next version; returns its number.
-
-        A change column, as :mod:`tessera.operators.changes` adds it, is counted and not stored.
+        found = self._base(version)
+        base = self._full(found.base)
+        if found.version == found.base:
+            return base
+        changed = self._changes(base.schema, found.base, found.version)
+        if not self.keys:
+            return base.union(changed.drop(VERSION))
+        if self.order != [VERSION]:  # a change may not be greater than what is there
+            known = base.join(changed.select(*self.keys).distinct(), self.keys, "left_semi").select(*base.columns)
+            changed = changed.union(known.withColumn(VERSION, F.lit(found.base).cast("long")))
+        latest = latest_per_key(changed, self.keys, self.order).select(*base.columns)
+        kept = base.join(latest.select(*self.keys), self.keys, "left_anti").select(*base.columns)
+        return kept.union(latest)
+
+    def history(self) -> DataFrame:
+        """The versions, newest first, with the rows that each ``inserted`` and ``updated``, and ``rows_after`` it.
+
+        The numbers come from the rows that are still there. In a table with an
+        ``order``, a change counts as an update also where it changed nothing.
         """
-        before = self.entries()[-1]["rows"] if self.entries() else 0
-        part, n = self._write(df)
-        metrics = {"numOutputRows": n["rows"]}
-        if CHANGE_COL in df.columns:
-            metrics |= _merge_metrics(n, before - n["updated"] - n["copied"])
-        return self._commit(operation, parameters or {}, metrics, df.drop(CHANGE_COL).schema, n["rows"], [part], at)
+        by_version = Window.orderBy("version")
+        versions = self.versions().withColumn("base", F.max(F.when(F.col("full"), F.col("version"))).over(by_version))
+        versions = versions.withColumn("_before", F.lag("base").over(by_version))
+        keys = StructType([f for f in self.read().schema if f.name in self.keys])
+        rows = self._changes(keys, -1, self.latest_version())
+        # A key is new if the state before has no row of it.
+        earlier = F.lag(VERSION).over(Window.partitionBy(*self.keys).orderBy(VERSION)) if self.keys else F.lit(None)
+        rows = rows.withColumn("_earlier", earlier.cast("long")).join(versions.select("version", "_before"), F.col(VERSION) == F.col("version"))
+        known = F.coalesce(F.col("_earlier") >= F.col("_before"), F.lit(False))
+        counts = rows.groupBy("version").agg(F.count_if(~known).alias("inserted"), F.count_if(known).alias("updated"))
+        zero = F.lit(0).cast("long")
+        both = versions.join(counts, "version", "left").withColumns(
+            {c: F.coalesce(c, zero) for c in ("inserted", "updated")}
+        )
+        added = F.when(F.col("full"), F.col("inserted") + F.col("updated")).otherwise(F.col("inserted"))
+        after = F.sum(added).over(Window.partitionBy("base").orderBy("version")).alias("rows_after")
+        return both.select(
+            "version", "timestamp", "operation", "parameters", "inserted", "updated", after
+        ).orderBy(F.desc("version"))
+
+    def readable_versions(self) -> DataFrame:
+        """One row per version: whether it can still be read."""
+        oldest = F.min(F.when(F.col("full"), F.col("version"))).over(Window.partitionBy())
+        return self.versions().select("version", (F.col("version") >= oldest).alias("readable"))
+
+    # -- writing ---------------------------------------------------------------
+    def overwrite(self, df: DataFrame, operation: str = "WRITE", parameters: Mapping[str, object] | None = None,
+                  at: dt.datetime | None = None) -> int:
+        """A new version with the rows and columns of ``df``; returns its number.
+
+        A change column, as :mod:`tessera.operators.changes` adds it, is not stored.
+        """
+        version = self.latest_version() + 1
+        df.drop(CHANGE_COL).write.mode("overwrite").parquet(f"{self.path}/rows/{VERSION}={version}")
+        self._add_versions([_version_row(version, operation, parameters, True, at)])
+        return version
 
     def create(self, schema: StructType | str, at: dt.datetime | None = None) -> bool:
         """Create the table as an empty version 0; False if it exists."""
         if self.exists():
             return False
-        self.commit(self.spark.createDataFrame([], schema), "CREATE TABLE", at=at)
+        self.overwrite(self.spark.createDataFrame([], schema), "CREATE TABLE", at=at)
         return True
 
-    def overwrite(self, df: DataFrame, at: dt.datetime | None = None) -> int:
-        """New version holding ``df``, with ``df``'s own columns."""
-        return self.commit(df, "WRITE", {"mode": "Overwrite"}, at)
+    def add(self, df: DataFrame, operation: str = "WRITE", parameters: Mapping[str, object] | None = None,
+            at: dt.datetime | None = None) -> int:
+        """A new version with the rows of ``df`` added, in a table with keys in place of those with the same keys.
+
+        Only these rows are written. Each key occurs once in them.
+        """
+        version = self.latest_version() + 1
+        df.select(*self.read().columns).write.mode("overwrite").parquet(f"{self.path}/rows/{VERSION}={version}")
+        self._add_versions([_version_row(version, operation, parameters, False, at)])
+        return version
+
+    def add_batches(self, df: DataFrame, batch: str, batches: Mapping[int, dt.datetime | None]) -> None:
+        """Add the rows of each of ``batches``, in this order, as a version of its own, written at the given time.
 
-    def append(self, df: DataFrame, at: dt.datetime | None = None) -> int:
-        """New version with the rows of ``df`` added as they are; only these are written."""
-        if self.keys:
-            raise ValueError("a table with keys takes new rows by merge")
-        entry = self._entry()
-        part, n = self._write(df.select(*self.schema().names))
-        rows = entry["rows"] + n["rows"]
-        return self._commit("WRITE", {"mode": "Append"}, {"numOutputRows": n["rows"]}, self.schema(), rows,
-                            [*entry["parts"], part], at)
+        ``df`` has the table's columns and the number of its ``batch``, with each key
+        once in a batch. All are written together; large ones by several tasks.
+        """
+        if not batches:
+            return
+        first = self.latest_version() + 1
+        numbers = [(b, first + i) for i, b in enumerate(batches)]
+        versions = self.spark.createDataFrame(numbers, f"{batch} long, {VERSION} long")
+        rows = df.join(F.broadcast(versions), batch)  # as long as the list that the caller gave
+        rows = rows.select(*self.read().columns, VERSION).hint("rebalance", VERSION)
+        writer = rows.write.partitionBy(VERSION).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/rows")
+        self._add_versions([_version_row(v, "MERGE", {batch: b}, False, batches[b]) for b, v in numbers])
 
     def delete(self, condition: Column | str, at: dt.datetime | None = None) -> int:
-        kept = changes.delete_rows(self.read(), condition).withColumn(CHANGE_COL, F.lit(changes.COPIED))
-        return self.commit(kept, "DELETE", {"predicate": condition}, at)
+        return self.overwrite(changes.delete_rows(self.read(), condition), "DELETE", {"predicate": condition}, at)
 
     def update(self, condition: Column | str, assignments: Mapping[str, object], at: dt.datetime | None = None) -> int:
         changed = changes.update_flagged(self.read(), condition, assignments)
-        return self.commit(changed, "UPDATE", {"predicate": condition}, at)
-
-    def merge(self, source: DataFrame, spec: changes.MergeSpec, parameters: Mapping[str, object] | None = None,
-              at: dt.datetime | None = None) -> int:
-        """Merge ``source`` as ``spec`` says. A plain upsert by the table's keys writes only what it changes."""
-        entry = self._entry()
-        upsert = spec.update == "*" and spec.insert == "*" and spec.source_unique and not spec.delete_matched
-        if not (upsert and self.keys == list(spec.on) and source.schema.names == self.schema().names and entry["rows"]):
-            return self.commit(changes.merge(self.read(), source, spec), "MERGE", parameters, at)
-        matched = self.read().join(source.select(*self.keys), self.keys, "left_semi").withColumn("_known", F.lit(True))
-        same = reduce(Column.__and__, (F.col(f"s.{k}") == F.col(f"t.{k}") for k in self.keys))
-        known = F.col("t._known").isNotNull()
-        condition = F.lit(True) if spec.update_condition is None else changes._is_true(spec.update_condition)
-        rows = source.alias("s").join(matched.alias("t"), same, "left").where(~known | condition)
-        part, n = self._write(
-            rows.select(
-                "s.*",
-                F.lit(entry["version"] + 1).cast("long").alias(_VERSION),
-                F.when(known, changes.UPDATED).otherwise(changes.INSERTED).alias(CHANGE_COL),
-            )
-        )
-        metrics = {"numOutputRows": entry["rows"] + n["inserted"], **_merge_metrics(n)}
-        return self._commit("MERGE", parameters or {}, metrics, self.schema(), entry["rows"] + n["inserted"],
-                            [*entry["parts"], part], at)
-
-    def merge_batches(self, source: DataFrame, batch: str, batches: Sequence[int],
-                      at: Callable[[int], dt.datetime | None]) -> None:
-        """Upsert each of ``batches``, in this order, as a version of its own.
-
-        ``source`` has the table's columns and the number of its ``batch``, with
-        each key once in a batch. The number of Spark jobs doesn't depend on the
-        number of batches: all changes are found and written together, and only
-        the small history files are written one by one.
-        """
-        if not batches:
-            return
-        entry, schema, run = self._entry(), self.schema(), uuid.uuid4().hex
-        versions = self.spark.createDataFrame(
-            [(b, entry["version"] + i, f"{run}-{i}") for i, b in enumerate(batches, 1)],
-            f"{batch} long, {_VERSION} long, part string",
-        )
-        rows = source.join(F.broadcast(versions), batch).select(*schema.names, _VERSION, "part")
-        keys = rows.groupBy(*self.keys).agg(F.min(_VERSION).alias("first"))
-        stored = self.read().select(*self.keys).join(keys, self.keys, "left_semi").withColumn("stored", F.lit(True))
-        news = keys.join(stored, self.keys, "left").where("stored IS NULL").groupBy("first").count().collect()
-        rows.repartition("part").write.partitionBy("part").mode("append").parquet(f"{self.path}/data")
-        sizes = {r[_VERSION]: r["count"] for r in rows.groupBy(_VERSION).count().collect()}
-        inserted, parts, total = {r["first"]: r["count"] for r in news}, entry["parts"], entry["rows"]
-        for i, number in enumerate(batches, 1):
-            version = entry["version"] + i
-            new, size = inserted.get(version, 0), sizes.get(version, 0)
-            total += new
-            parts = [*parts, f"{run}-{i}"] if size else parts
-            metrics = {"numOutputRows": total, **_merge_metrics({"inserted": new, "updated": size - new})}
-            self._commit("MERGE", {batch: number}, metrics, schema, total, parts, at(number))
-
-    def compact(self, at: dt.datetime | None = None) -> int:
-        """New version with the same rows in one full copy."""
-        return self.commit(self.read(), "OPTIMIZE", at=at)
+        return self.overwrite(changed, "UPDATE", {"predicate": condition}, at)
+
+    def merge(self, source: DataFrame, spec: changes.MergeSpec, at: dt.datetime | None = None) -> int:
+        """Merge ``source`` as ``spec`` says; all rows are written."""
+        return self.overwrite(changes.merge(self.read(), source, spec), "MERGE", at=at)
 
     def restore(self, version: int | str, at: dt.datetime | None = None) -> int:
-        """Make ``version`` current again by adding a new version; no data is copied."""
-        self.read(version)
-        old = self._entry(version)
-        return self._commit("RESTORE", {"version": old["version"]}, {"numRestoredRows": old["rows"]},
-                            self.schema(version), old["rows"], old["parts"], at)
-
-    # -- retention -----------------------------------------------------------
-    def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS, now: dt.datetime | None = None,
-               enforce_minimum: bool = True) -> list[str]:
-        """Give up versions that were superseded longer ago, and remove parts that no other version needs.
-
-        Returns the names of the removed parts. A period below 168 hours is
-        refused unless ``enforce_minimum`` is False. The oldest version that
-        stays gets a full copy of its own, so that older rows can go. The history
-        keeps all versions; reading one that was given up fails, also after a
-        later version restored the same rows.
+        """Make ``version`` current again by adding a new version with its rows."""
+        return self.overwrite(self.read(version), "RESTORE", {"version": int(version)}, at)
+
+    # -- retention -------------------------------------------------------------
+    def retain(self, path: str, retention_hours: float = DEFAULT_RETENTION_HOURS, now: dt.datetime | None = None,
+               enforce_minimum: bool = True) -> VersionedTable:
+        """Copy the table to a new ``path`` without the versions that were superseded longer ago.
+
+        All versions keep their row in :meth:`versions`, but reading one that was left
+        out fails. A period below 168 hours is refused unless ``enforce_minimum`` is
+        False. This table stays as it is; delete its folder when no job reads it.
         """
         if enforce_minimum and retention_hours < DEFAULT_RETENTION_HOURS:
             raise ValueError(f"{retention_hours} hours are below the minimum; pass enforce_minimum=False to go on")
-        now = now or self.clock()
-        oldest = (now - dt.timedelta(hours=retention_hours)).isoformat()
-        history = self.entries()
-        expired = [e["version"] for e, after in zip(history, history[1:]) if after["timestamp"] < oldest]
-        kept = [e for e in history if e["version"] not in expired and not e["expired"]]
-        copied, parts = kept[0]["parts"], {}
-        if expired and len(copied) > 1:
-            part, _ = self._write(self.read(kept[0]["version"]))
-            same = [e for e in kept if e["parts"][: len(copied)] == copied]
-            parts = {str(e["version"]): [part, *e["parts"][len(copied) :]] for e in same}
-        needed = {p for e in kept for p in parts.get(str(e["version"]), e["parts"])}
-        unused = sorted({p for e in history if not e["expired"] for p in e["parts"]} - needed)
-        if expired:
-            change = {"at": f"{now.isoformat()} {len(expired)}", "expired": expired, "parts": parts}
-            create_text_file(self.spark, f"{self.path}/_retention/{uuid.uuid4().hex}.json", json.dumps(change))
-            self.refresh()
-        for part in unused:
-            remove_owned_folder(self.spark, self.path, self._part(part))
-        return unused
+        limit = F.lit((now or _now()) - dt.timedelta(hours=retention_hours)).cast("timestamp_ntz")
+        superseded = F.lead("timestamp").over(Window.orderBy("version"))
+        latest = self.latest_version()
+        expired = self.versions().select("version", (superseded < limit).alias("gone")).where("gone")
+        expired = expired.agg(F.max("version")).first()[0]
+        readable = self.readable_versions().where("readable").agg(F.min("version")).first()[0]
+        oldest = max(readable, 0 if expired is None else expired + 1)
+        copy = VersionedTable(self.spark, path, self.keys, self.order)
+        later = sorted(r.version for r in self.versions().where(F.col("full") & (F.col("version") > oldest)).collect())
+        for start, end in itertools.pairwise([oldest, *later, latest + 1]):
+            rows = self.read(start)
+            rows.write.parquet(f"{copy.path}/rows/{VERSION}={start}")
+            if end > start + 1:
+                between = self._changes(rows.schema, start, end - 1).hint("rebalance", VERSION)
+                between.write.partitionBy(VERSION).mode("append").parquet(f"{copy.path}/rows")
+        full = (F.col("version") == oldest) | F.col("full") & (F.col("version") > oldest)
+        self.versions().withColumn("full", full).coalesce(1).write.parquet(f"{copy.path}/versions")
+        return copy
 
-    def readable_versions(self) -> DataFrame:
-        """One row per version: whether it can still be read."""
-        return self.spark.createDataFrame(
-            [(e["version"], not e["expired"]) for e in self.entries()], "version bigint, readable boolean"
-        )
+
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
 
 
-def _merge_metrics(counts: Mapping[str, int], deleted: int = 0) -> dict[str, int]:
-    return {
-        "numTargetRowsInserted": counts["inserted"],
-        "numTargetRowsUpdated": counts["updated"],
-        "numTargetRowsDeleted": max(deleted, 0),
-    }
+def _version_row(version: int, operation: str, parameters: Mapping | None, full: bool, at: dt.datetime | None) -> tuple:
+    return version, at or _now(), operation, {k: str(v) for k, v in (parameters or {}).items()}, full

@@ -146,7 +146,7 @@ def product_append_snapshot(spark: SparkSession, base_dir: str, batch_id: int =
     """Append a batch's rows as plain rows (no key checks) as version 1."""
     table = _fresh_table(spark, "product_append_snapshot")
     table.overwrite(_products(spark, base_dir))
-    table.append(_updates(spark, base_dir).filter(F.col("batch_id") == batch_id).select(*PRODUCT_COLUMNS))
+    table.add(_updates(spark, base_dir).filter(F.col("batch_id") == batch_id).select(*PRODUCT_COLUMNS))
     return table.read()
 
 
@@ -173,7 +173,7 @@ def products_merge_delete_matched(spark: SparkSession, base_dir: str, status: st
     table = _fresh_table(spark, "products_merge_delete_matched")
     table.overwrite(_products(spark, base_dir))
     reported = saved(_updates(spark, base_dir).filter(F.col("status") == status).select(*KEY).distinct(), "reported")
-    table.commit(changes.merge_delete_matching(table.read(), reported, KEY), "MERGE")
+    table.overwrite(changes.merge_delete_matching(table.read(), reported, KEY), "MERGE")
     return table.read()
 
 
@@ -193,22 +193,22 @@ def replay_catalog(
 
     Version 0 is empty, version 1 is the catalogue, then each batch is an upsert
     of its own, in ascending order. All batches that the table doesn't have yet
-    are worked out together, so more batches don't mean more Spark jobs. Rows
-    without an id are quarantined under the table folder. Progress is the
-    table's own history: a rerun after a stop goes on at the first batch that
-    isn't committed. ``commit_time(batch_id)`` fixes commit times (``None`` for
+    are written together, so more batches don't mean more Spark jobs. Rows
+    without an id are quarantined under the table folder. The table's versions
+    tell which batches it has: a rerun after a stop goes on at the first one that
+    is missing. ``commit_time(batch_id)`` fixes commit times (``None`` for
     versions 0 and 1).
     """
     at = commit_time or (lambda _: None)
     table = VersionedTable(spark, table_path, keys=KEY)
     table.create(products.schema, at=at(None))
     if table.latest_version() == 0:
-        table.merge(products, UPSERT_ALL, parameters={"source": "catalogue"}, at=at(None))
+        table.overwrite(products, "MERGE", {"source": "catalogue"}, at(None))
     updates.filter(F.col("product_id").isNull()).write.mode("overwrite").parquet(f"{table.path}/_quarantine")
-    done = {e["parameters"].get("batch_id") for e in table.entries()}
-    batches = [r.batch_id for r in updates.select("batch_id").where("batch_id IS NOT NULL").distinct().collect()]
-    pending = sorted(b for b in batches if str(b) not in done)
-    table.merge_batches(saved(staged_batches(updates), "product-changes"), "batch_id", pending, at)
+    done = table.versions().select(F.col("parameters")["batch_id"].cast("bigint").alias("batch_id"))
+    known = updates.select("batch_id").where("batch_id IS NOT NULL").distinct()
+    pending = sorted(r.batch_id for r in known.join(done, "batch_id", "left_anti").collect())
+    table.add_batches(staged_batches(updates), "batch_id", {b: at(b) for b in pending})
     return table
 
 
@@ -224,17 +224,9 @@ def product_catalog_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def version_summary(table: VersionedTable) -> DataFrame:
-    """Version, operation, batch and row metrics per version, newest first."""
-    h = table.history()
-    m = F.col("operationMetrics")
-    return h.select(
-        F.col("version"),
-        F.col("operation"),
-        F.col("operationParameters")["batch_id"].cast("bigint").alias("batch_id"),
-        m["numOutputRows"].cast("bigint").alias("rows_after"),
-        F.coalesce(m["numTargetRowsInserted"].cast("bigint"), F.lit(0).cast("bigint")).alias("inserted"),
-        F.coalesce(m["numTargetRowsUpdated"].cast("bigint"), F.lit(0).cast("bigint")).alias("updated"),
-    ).orderBy(F.col("version").desc())
+    """Version, operation, batch and row numbers per version, newest first."""
+    batch = F.col("parameters")["batch_id"].cast("bigint").alias("batch_id")
+    return table.history().select("version", "operation", batch, "rows_after", "inserted", "updated")
 
 
 def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,8 +237,8 @@ def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_as_of_version(spark: SparkSession, base_dir: str, batch: int = 24) -> DataFrame:
     """The replayed catalogue as it stood after the last batch not above ``batch``."""
     table = _replayed(spark, base_dir, "product_as_of_version")
-    upto = [e["version"] for e in table.entries() if int(e["parameters"].get("batch_id", batch + 1)) <= batch]
-    return table.read(max(upto, default=1))
+    upto = table.versions().where(F.col("parameters")["batch_id"].cast("bigint") <= batch)
+    return table.read(upto.agg(F.coalesce(F.max("version"), F.lit(1))).first()[0])
 
 
 def version_diff(table: VersionedTable, old: int | str = 1, new: int | str | None = None) -> DataFrame:
@@ -322,9 +314,9 @@ def batch_commit_time(batch_id: int | None) -> dt.datetime:
 def product_retention(spark: SparkSession, base_dir: str, retention_hours: float = 168.0) -> DataFrame:
     """Which versions stay readable after retention one day past the last commit."""
     table = _replayed(spark, base_dir, "product_retention", commit_time=batch_commit_time)
-    last = dt.datetime.fromisoformat(table.entries()[-1]["timestamp"])
-    table.vacuum(retention_hours, now=last + dt.timedelta(days=1))
-    return table.readable_versions()
+    last = table.versions().agg(F.max("timestamp")).first()[0]
+    kept = table.retain(new_work_dir(spark, "product_retained"), retention_hours, now=last + dt.timedelta(days=1))
+    return kept.readable_versions()
 
 
 # --- SQL statements of the same results, over the input tables ----------------

@@ -6,8 +6,6 @@ on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -20,42 +18,3 @@ def _fs_path(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
-
-
-def remove_owned_folder(spark: SparkSession, owner_root: str, path: str) -> bool:
-    """Delete ``path`` recursively; it must lie strictly inside ``owner_root``.
-
-    Used only by tables to drop folders they wrote themselves (expired
-    snapshots). Refuses anything outside the owner's folder.
-    """
-    root = owner_root.rstrip("/") + "/"
-    if not path.startswith(root) or path.rstrip("/") == owner_root.rstrip("/"):
-        raise ValueError(f"refusing to remove {path!r}: not inside {owner_root!r}")
-    fs, p = _fs_path(spark, path)
-    return bool(fs.delete(p, True))
-
-
-def create_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if the file already exists.
-
-    The text is written under another name and renamed when it is whole, so a
-    stop on the way leaves nothing at ``path``, and of two writers one fails.
-    """
-    fs, target = _fs_path(spark, path)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    target = fs.makeQualified(target)
-    whole = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
-    out = fs.create(whole, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    kinds = getattr(hadoop, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(kinds, 1)
-    options[0] = kinds.NONE
-    files = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        files.rename(whole, target, options)
-    except Exception:
-        fs.delete(whole, False)
-        raise

@@ -7,34 +7,28 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.changes import MergeSpec
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.snapshots import VersionedTable
 from tessera.plans.products import PRODUCT_COLUMNS
-from tessera.session import saved
 from tessera.streaming.changelog import file_stream, run_stream
 
 UPDATES_SCHEMA = (
     "batch_id BIGINT, product_id BIGINT, product_name STRING, product_category_name STRING, "
     "product_price DOUBLE, status STRING, updated_at TIMESTAMP_NTZ"
 )
+# A change counts if it is greater in these, then in its values (NULL lowest).
 POSITION = ["_batch_id", "_updated_at"]
 
 
-def _position(prefix: str):
-    """Precedence of a change: batch, then time, then the row values (NULL lowest)."""
-    return F.struct(*[F.col(f"{prefix}.{c}") for c in POSITION + PRODUCT_COLUMNS[1:]])
-
-
 def apply_change_group(table: VersionedTable, changes: DataFrame, quarantine_dir: str, epoch: str) -> None:
-    """Upsert one arriving group of change rows as one table version.
+    """Add one arriving group of change rows as one table version.
 
-    Rows without an id are set aside under ``quarantine_dir``. Per id the
-    group's winner is taken first; it replaces the stored row only if its
-    position is greater than the stored one's, so arrival order never
-    matters. ``epoch`` names the group; one already committed is skipped.
+    Rows without an id are set aside under ``quarantine_dir``. The group's winner
+    of each id is added; of all that were added, the table shows the one with the
+    greatest position, so arrival order never matters. ``epoch`` names the group;
+    one that the table already has is skipped.
     """
-    if any(e["parameters"].get("epoch") == epoch for e in table.entries()):
+    if not table.versions().where(F.col("parameters")["epoch"] == epoch).isEmpty():
         return
     changes.filter(F.col("product_id").isNull()).write.mode("overwrite").parquet(
         f"{quarantine_dir}/_epoch={epoch}"
@@ -42,15 +36,7 @@ def apply_change_group(table: VersionedTable, changes: DataFrame, quarantine_dir
     keyed = changes.filter(F.col("product_id").isNotNull()).select(
         *PRODUCT_COLUMNS, F.col("batch_id").alias("_batch_id"), F.col("updated_at").alias("_updated_at")
     )
-    winners = saved(latest_per_key(keyed, ["product_id"], POSITION).select(*table.schema().names), "product-changes")
-    spec = MergeSpec(
-        on=["product_id"],
-        update="*",
-        update_condition=_position("s") > _position("t"),
-        insert="*",
-        source_unique=True,
-    )
-    table.merge(winners, spec, parameters={"epoch": epoch})
+    table.add(latest_per_key(keyed, ["product_id"], POSITION), "MERGE", {"epoch": epoch})
 
 
 def stream_product_upserts(
@@ -61,7 +47,7 @@ def stream_product_upserts(
     max_files_per_trigger: int | None = None,
 ) -> VersionedTable:
     """Start the table as ``products`` (if absent), then apply the feed in micro-batches."""
-    table = VersionedTable(spark, f"{work_dir}/products", keys=["product_id"])
+    table = VersionedTable(spark, f"{work_dir}/products", ["product_id"], POSITION)
     if not table.exists():
         base = products.select(
             *PRODUCT_COLUMNS, F.lit(None).cast("bigint").alias("_batch_id"),

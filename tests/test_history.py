@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import session
-from tessera.operators import snapshots
 from tessera.operators.snapshots import VersionedTable, VersionExpiredError
 from tessera.plans import delivery_model, products, shop
 
 T0 = dt.datetime(2024, 1, 1)
 
 
-def test_a_stop_before_the_rename_leaves_the_version_free(spark, scratch, monkeypatch):
+def test_a_stop_before_the_version_is_listed_leaves_it_free(spark, scratch, monkeypatch):
     table = VersionedTable(spark, f"{scratch}/t")
     table.overwrite(spark.range(3), at=T0)
 
@@ -23,12 +22,12 @@ def test_a_stop_before_the_rename_leaves_the_version_free(spark, scratch, monkey
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(snapshots, "create_text_file", stop)
-        with pytest.raises(KeyboardInterrupt):
-            table.overwrite(spark.range(5), at=T0)
-    again = VersionedTable(spark, f"{scratch}/t")
-    assert again.latest_version() == 0
-    assert again.overwrite(spark.range(7), at=T0) == 1 and again.read().count() == 7
+        patched.setattr(VersionedTable, "_add_versions", stop)
+        for write in (table.overwrite, table.add):
+            with pytest.raises(KeyboardInterrupt):
+                write(spark.range(5), at=T0)
+    assert table.latest_version() == 0 and table.read().count() == 3
+    assert table.add(spark.range(7), at=T0) == 1 and table.read().count() == 10
 
 
 def test_an_expired_version_stays_unreadable_after_a_restore(spark, scratch):
@@ -36,21 +35,25 @@ def test_an_expired_version_stays_unreadable_after_a_restore(spark, scratch):
     for day in range(3):
         table.overwrite(spark.range(day + 1), at=T0 + dt.timedelta(days=20 * day))
     table.restore(0, at=T0 + dt.timedelta(days=60))
-    table.vacuum(now=T0 + dt.timedelta(days=61))
-    for t in (table, VersionedTable(spark, f"{scratch}/t")):
-        assert t.read().count() == 1
-        assert {r.version: r.readable for r in t.readable_versions().collect()} == {0: False, 1: False, 2: True, 3: True}
-        with pytest.raises(VersionExpiredError):
-            t.read(0)
-
-
-def test_append_writes_only_its_rows_and_compact_keeps_them_all(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t")
-    table.overwrite(spark.range(1000), at=T0)
-    table.append(spark.range(2), at=T0)
-    assert spark.read.parquet(f"{scratch}/t/data/part={table.entries()[-1]['parts'][-1]}").count() == 2
-    table.compact(at=T0)
-    assert len(table.entries()[-1]["parts"]) == 1 and table.read().count() == 1002
+    kept = table.retain(f"{scratch}/kept", now=T0 + dt.timedelta(days=61))
+    assert kept.read().count() == 1 and table.read(0).count() == 1
+    assert {r.version: r.readable for r in kept.readable_versions().collect()} == {0: False, 1: False, 2: True, 3: True}
+    with pytest.raises(VersionExpiredError):
+        kept.read(0)
+    assert kept.add(spark.range(2), at=T0) == 4 and kept.read().count() == 3
+
+
+def test_a_large_batch_is_written_by_several_tasks(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", keys=["id"])
+    table.create("id long")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100kb")
+    try:
+        rows = spark.range(400_000).select("id", F.when(F.col("id") < 300_000, 1).otherwise(2).cast("long").alias("batch"))
+        table.add_batches(rows.repartition(8), "batch", {1: T0, 2: T0})
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = [f for f in table.read(1).inputFiles() if "_version=1/" in f]
+    assert len(files) > 1 and table.read(1).count() == 300_000 and table.read().count() == 400_000
 
 
 def test_replay_needs_as_many_jobs_for_many_batches_as_for_few(spark, scratch, small_dir):

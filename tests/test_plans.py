@@ -53,7 +53,7 @@ def test_snapshot_read_scans_one_snapshot(spark, scratch):
     t.overwrite(spark.range(10).withColumnRenamed("id", "k"))
     t.overwrite(spark.range(3).withColumnRenamed("id", "k"))
     files = t.read(0).inputFiles()
-    assert files and all(f"part={t.entries()[0]['parts'][0]}/" in f for f in files)
+    assert files and all("_version=0/" in f for f in files)
 
 
 def test_approximate_distinct_customers_within_tolerance(spark, small_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,15 +44,16 @@ def test_restore_adds_a_version_and_may_be_empty(spark, scratch):
     t.merge(src, MergeSpec(on=["id"], update="*", insert="*"), at=T0)
     assert t.restore(0, at=T0) == 2 and t.read().count() == 0
     assert t.restore(1, at=T0) == 3 and t.read().count() == 6
-    metrics = {r.version: r.operationMetrics for r in t.history().collect()}
-    assert metrics[1]["numTargetRowsInserted"] == "6"
+    assert {r.version: (r.inserted, r.updated, r.rows_after) for r in t.history().collect()} == {
+        0: (0, 0, 0), 1: (6, 0, 6), 2: (0, 0, 0), 3: (6, 0, 6),
+    }
 
 
 def test_append_keeps_repeats(spark, scratch):
     t = VersionedTable(spark, f"{scratch}/t")
     df = spark.createDataFrame([(1, "a", 1.0)], SCHEMA)
     t.overwrite(df, at=T0)
-    t.append(df.union(df), at=T0)
+    t.add(df.union(df), at=T0)
     assert ids(t.read()) == [1, 1, 1]
 
 
@@ -61,8 +63,8 @@ def test_retention_removes_only_expired_versions(spark, scratch):
     for day in range(1, 5):
         t.overwrite(spark.createDataFrame([(day, "x", 1.0)], SCHEMA), at=T0 + dt.timedelta(days=10 * day))
     with pytest.raises(ValueError):
-        t.vacuum(10, now=T0 + dt.timedelta(days=45))
-    assert t.vacuum(168, now=T0 + dt.timedelta(days=31)) != []
+        t.retain(f"{scratch}/no", 10, now=T0 + dt.timedelta(days=45))
+    t = t.retain(f"{scratch}/kept", 168, now=T0 + dt.timedelta(days=31))
     readable = {r.version: r.readable for r in t.readable_versions().collect()}
     # Run on day 31: versions superseded before day 24 (by day-10 and day-20 commits) expire.
     assert readable == {0: False, 1: False, 2: True, 3: True, 4: True}
@@ -72,15 +74,6 @@ def test_retention_removes_only_expired_versions(spark, scratch):
     assert len(t.history().collect()) == 5
 
 
-def test_a_version_can_be_committed_only_once(spark, scratch):
-    t1 = VersionedTable(spark, f"{scratch}/t")
-    t1.create(SCHEMA, at=T0)
-    t2 = VersionedTable(spark, f"{scratch}/t")
-    t2.overwrite(spark.createDataFrame([(1, "a", 1.0)], SCHEMA), at=T0)
-    with pytest.raises(Exception):
-        t1.overwrite(spark.createDataFrame([(2, "b", 1.0)], SCHEMA), at=T0)
-
-
 def test_replay_resumes_without_applying_a_batch_twice(spark, scratch):
     products = spark.createDataFrame([(1, "a", "c1", 1.0, "active"), (2, "b", "c1", 2.0, None)],
                                      ", ".join(f"{c} {t}" for c, t in zip(P.PRODUCT_COLUMNS, [
@@ -111,60 +104,48 @@ def test_replay_resumes_without_applying_a_batch_twice(spark, scratch):
     assert spark.read.parquet(f"{path}/_quarantine").count() == 1
 
 
-def test_delta_parts_match_copy_on_write_at_every_version(spark, scratch):
-    import random
-
+def test_added_changes_match_whole_copies_at_every_version(spark, scratch):
     rnd = random.Random(9)
-    schema = "id bigint, name string, price double"
     keyed = VersionedTable(spark, f"{scratch}/keyed", keys=["id"])
-    plain = VersionedTable(spark, f"{scratch}/plain")
+    plain = VersionedTable(spark, f"{scratch}/plain", keys=["id"])
     spec = MergeSpec(on=["id"], update="*", insert="*", source_unique=True)
     for t in (keyed, plain):
-        t.create(schema, at=T0)
+        t.create(SCHEMA, at=T0)
     for b in range(7):
-        ids = rnd.sample(range(12), 4)
-        batch = spark.createDataFrame([(i, f"b{b}", float(b)) for i in ids], schema)
-        at = T0 + dt.timedelta(days=b + 1)
-        keyed.merge(batch, spec, at=at)
-        plain.merge(batch, spec, at=at)
-    assert [len(e["parts"]) for e in keyed.entries()] == [1, 1, 2, 3, 4, 5, 6, 7]  # upserts write only their rows
-    for v in range(8):
-        assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect())), v
-    km = {r.version: r.operationMetrics for r in keyed.history().collect()}
-    pm = {r.version: r.operationMetrics for r in plain.history().collect()}
-    for v in range(1, 8):
-        for m in ("numOutputRows", "numTargetRowsInserted", "numTargetRowsUpdated"):
-            assert km[v][m] == pm[v][m], (v, m)
+        batch = spark.createDataFrame([(i, f"b{b}", float(b)) for i in rnd.sample(range(12), 4)], SCHEMA)
+        keyed.add(batch, at=T0 + dt.timedelta(days=b + 1))
+        plain.merge(batch, spec, at=T0 + dt.timedelta(days=b + 1))
+
+    def rows(table, version=None):
+        return sorted(map(tuple, table.read(version).collect()))
+
+    assert all(rows(keyed, v) == rows(plain, v) for v in range(8))
+    after = [r.rows_after for r in keyed.history().collect()]
+    assert after == [r.rows_after for r in plain.history().collect()] == [len(rows(plain, v)) for v in range(7, -1, -1)]
     keyed.restore(5, at=T0 + dt.timedelta(days=9))
-    assert sorted(map(tuple, keyed.read().collect())) == sorted(map(tuple, plain.read(5).collect()))
-    keyed.vacuum(168, now=T0 + dt.timedelta(days=12))
-    readable = {r.version: r.readable for r in keyed.readable_versions().collect()}
+    assert rows(keyed) == rows(plain, 5)
+    kept = keyed.retain(f"{scratch}/kept", 168, now=T0 + dt.timedelta(days=12))
+    readable = {r.version: r.readable for r in kept.readable_versions().collect()}
     # Version 4 was superseded at day 5, exactly 168 hours before the run, so it stays.
     assert [v for v, ok in sorted(readable.items()) if ok] == [4, 5, 6, 7, 8]
-    for v in (4, 6):
-        assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect()))
+    assert all(rows(kept, v) == rows(plain, v) for v in (4, 5, 6, 7)) and rows(kept) == rows(plain, 5)
     with pytest.raises(VersionExpiredError):
-        keyed.read(3)
+        kept.read(3)
 
 
-def test_conditional_delta_upsert_matches_copy_on_write(spark, scratch):
+def test_with_an_order_the_greatest_change_counts_at_every_version(spark, scratch):
     schema = "id bigint, name string, rank bigint"
-    keyed = VersionedTable(spark, f"{scratch}/keyed", keys=["id"])
-    plain = VersionedTable(spark, f"{scratch}/plain")
-    spec = MergeSpec(on=["id"], update="*", insert="*", update_condition="s.rank > t.rank", source_unique=True)
-    start = spark.createDataFrame([(1, "a", 5), (2, "b", None), (3, "c", 1)], schema)
-    for t in (keyed, plain):
-        t.overwrite(start, at=T0)
-    for rows in ([(1, "x", 4), (2, "y", 0), (4, "new", 1)], [(1, "z", 6), (3, "w", None), (4, "n2", 0)]):
-        batch = spark.createDataFrame(rows, schema)
-        keyed.merge(batch, spec, at=T0)
-        plain.merge(batch, spec, at=T0)
-    for v in range(3):
-        assert sorted(map(tuple, keyed.read(v).collect())) == sorted(map(tuple, plain.read(v).collect())), v
-    assert len(keyed.entries()[-1]["parts"]) == 3
-    k = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in keyed.history().collect()}
-    p = {r.version: r.operationMetrics.get("numTargetRowsUpdated") for r in plain.history().collect()}
-    assert k[1] == p[1] and k[2] == p[2]
+    table = VersionedTable(spark, f"{scratch}/t", ["id"], ["rank"])
+    groups = [[(1, "a", 5), (2, "b", None), (3, "c", 1)], [(1, "x", 4), (2, "y", 0), (4, "new", 1)], [(1, "z", 6), (3, "w", None)]]
+    state: dict[int, tuple] = {}
+    for version, group in enumerate(groups):
+        df = spark.createDataFrame(group, schema)
+        assert (table.add(df) if version else table.overwrite(df)) == version
+        for row in group:
+            rank = -1 if row[2] is None else row[2]
+            if row[0] not in state or rank > (-1 if state[row[0]][2] is None else state[row[0]][2]):
+                state[row[0]] = row
+        assert sorted(map(tuple, table.read(version).collect())) == sorted(state.values())
 
 
 def test_price_history_matches_reading_every_version(spark, scratch):
