@@ -63,14 +63,13 @@ def order_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def training_rows(features: DataFrame, cutoff: Column) -> DataFrame:
-    """Orders whose estimated day was over at ``cutoff``, labelled by what was known then.
+    """Orders that were delivered before ``cutoff`` and were due by then, with their label.
 
-    ``late`` is 1.0 for those that came after their day or hadn't come yet.
+    Canceled orders and those still on their way teach nothing. Of orders due later,
+    only the early ones would be known, so none of them is used.
     """
-    day = F.to_date("order_estimated_delivery_date")
-    came, known = F.col("order_delivered_customer_date"), F.col("order_delivered_customer_date") < cutoff
-    in_time = F.coalesce(known & (F.to_date(came) <= day), F.lit(False))
-    return features.where(day < F.to_date(cutoff)).withColumn("late", F.when(in_time, 0.0).otherwise(1.0))
+    known = F.col("late").isNotNull() & (F.col("order_delivered_customer_date") < cutoff)
+    return features.where(known & (F.to_date("order_estimated_delivery_date") < F.to_date(cutoff)))
 
 
 def late_delivery_pipeline() -> Pipeline:

@@ -91,18 +91,26 @@ def test_months_apart_does_not_depend_on_the_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_training_labels_are_those_known_at_the_cutoff(spark):
-    cutoff = dt.datetime(2023, 6, 1)
-    day = dt.datetime(2023, 5, 10)
+def test_the_model_learns_only_from_orders_delivered_before_the_cutoff(spark):
+    cutoff, day, bought = dt.datetime(2023, 6, 1), dt.datetime(2023, 5, 10), dt.datetime(2023, 5, 1)
     rows = [
-        ("in time", dt.datetime(2023, 5, 10, 22), day, 0.0),
-        ("late", dt.datetime(2023, 5, 12), day, 1.0),
-        ("came after the cutoff", dt.datetime(2023, 6, 3), day, 1.0),
-        ("never came", None, day, 1.0),
-        ("not due yet", dt.datetime(2023, 5, 20), dt.datetime(2023, 6, 1), None),
+        ("in time", "delivered", dt.datetime(2023, 5, 10, 22), day, 0.0),
+        ("late", "delivered", dt.datetime(2023, 5, 12), day, 1.0),
+        ("came after the cutoff", "delivered", dt.datetime(2023, 6, 3), day, None),
+        ("on its way", "shipped", None, day, None),
+        ("canceled", "canceled", None, day, None),
+        ("canceled on arrival", "canceled", dt.datetime(2023, 5, 9), day, None),
+        ("not due yet", "delivered", dt.datetime(2023, 5, 20), dt.datetime(2023, 6, 1), None),
     ]
-    df = spark.createDataFrame(
-        [r[:3] for r in rows], "id string, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz"
+    orders = spark.createDataFrame(
+        [(i, "c", status, bought, bought, bought, came, due) for i, status, came, due, _ in rows],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_approved_at "
+        "timestamp_ntz, order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+        "order_estimated_delivery_date timestamp_ntz",
     )
-    found = {r.id: r.late for r in delivery_model.training_rows(df, F.lit(cutoff).cast("timestamp_ntz")).collect()}
-    assert found == {r[0]: r[3] for r in rows if r[3] is not None}
+    payments = spark.createDataFrame(
+        [], "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value double"
+    )
+    features = delivery_model.order_features(orders, payments)
+    found = delivery_model.training_rows(features, F.lit(cutoff).cast("timestamp_ntz")).collect()
+    assert {r.order_id: r.late for r in found} == {i: late for i, *_, late in rows if late is not None}
