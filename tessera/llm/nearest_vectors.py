@@ -4,8 +4,9 @@ Candidates and queries are packed into blocks. For each pair of a query block
 and a candidate block, one product of the vectors rounded to 8 bits gives all
 inner products at once, each with a bound on its rounding error. Only pairs
 whose upper bound reaches the k-th best lower bound can be among the nearest;
-these are computed again in double precision. Every task keeps the best of the
-candidate blocks it sees, and heaps merge the tasks' lists. So the result is
+these are computed again in double precision. Blocks are laid out as a grid, in
+which each task compares some of the queries with some of the candidates. It
+keeps the best of the blocks it sees, and heaps merge the tasks' lists. So the result is
 exact, whatever the data.
 """
 
@@ -24,8 +25,8 @@ from tessera.session import saved
 from tessera.sources.tables import read_table
 
 CANDIDATES_AT_ONCE, QUERIES_AT_ONCE = 4096, 512
-# Queries whose best candidates a task holds before it passes them on.
-MOST_HELD = 500_000
+# Queries whose best candidates one task looks for.
+QUERIES_PER_TASK = 50_000
 
 
 def usable(vector: str) -> Column:
@@ -75,8 +76,10 @@ def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return codes, scale, np.linalg.norm(vectors, axis=1), np.linalg.norm(vectors - codes * scale, axis=1)
 
 
-def _tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[list]:
-    """For each query, its ``k`` nearest of one block as (-score, id), nearest first."""
+def _tile(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minus the scores and the ids of each query's ``k`` nearest of one block, nearest first; infinite where there are fewer."""
     a, a_scale, a_size, a_lost = _rounded(queries)
     b, b_scale, b_size, b_lost = _rounded(vectors)
     # Sums of products of 8-bit numbers are exact in 32-bit floats up to 1,000 components.
@@ -92,9 +95,13 @@ def _tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
         part = slice(i, i + 100_000)
         scores[part] = (queries[row[part]] * vectors[column[part]]).sum(axis=1)
     order = np.lexsort((ids[column], -scores, row))
-    starts = np.searchsorted(row[order], np.arange(len(queries) + 1))
-    found = list(zip((-scores[order]).tolist(), ids[column[order]].tolist(), strict=True))
-    return [found[s : min(e, s + k)] for s, e in itertools.pairwise(starts)]
+    row = row[order]
+    nth = np.arange(len(row)) - np.searchsorted(row, row)
+    best = nth < k
+    away, found = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+    away[row[best], nth[best]] = -scores[order][best]
+    found[row[best], nth[best]] = ids[column[order]][best]
+    return away, found
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -110,31 +117,36 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """
     vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & usable("embedding"))
     vectors = saved(vectors.distinct(), "vectors")
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(parts, vectors.count() // CANDIDATES_AT_ONCE))
-    # Every part of the candidates meets every query block.
-    part = F.pmod(F.xxhash64("ids"), F.lit(parts)).alias("part")
-    candidates = _packed(vectors, CANDIDATES_AT_ONCE, copies=k + 1).select(part, "length", "ids", "vectors")
+    cells = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = max(1, -(-vectors.where(is_query).count() // QUERIES_PER_TASK))
+    rows = max(1, min(-(-cells // columns), vectors.count() // CANDIDATES_AT_ONCE))
+    # Each part of the candidates meets each part of the queries in one cell.
+    part = F.pmod(F.xxhash64("ids"), F.lit(rows)).alias("row")
+    candidates = _packed(vectors, CANDIDATES_AT_ONCE, copies=k + 1).select(
+        part, F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"), "length", "ids", "vectors"
+    )
     queries = _packed(vectors.where(is_query), QUERIES_AT_ONCE).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(rows - 1).cast("long"))).alias("row"),
+        F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int").alias("column"),
         "length",
         F.col("ids").alias("query_ids"),
         F.col("vectors").alias("queries"),
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, list] = {}
+        best: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}  # of each block of queries
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 numbers = [np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids")]
                 blocks = [np.frombuffer(row[c]).reshape(-1, row["length"]) for c in ("queries", "vectors")]
-                for query, found in zip(numbers[0].tolist(), _tile(numbers[0], blocks[0], numbers[1], blocks[1], k)):
-                    best[query] = list(itertools.islice(heapq.merge(best.get(query, []), found), k))
-            if len(best) > MOST_HELD:
-                yield _lists(best)
-                best = {}
-        if best:
-            yield _lists(best)
+                away, found = _tile(numbers[0], blocks[0], numbers[1], blocks[1], k)
+                if known := best.get(row["query_ids"]):
+                    away, found = np.hstack([known[0], away]), np.hstack([known[1], found])
+                    order = np.lexsort((found, away), axis=1)[:, :k]
+                    away, found = (np.take_along_axis(x, order, axis=1) for x in (away, found))
+                best[row["query_ids"]] = away, found
+        for ids, (away, found) in best.items():
+            yield _lists(np.frombuffer(ids, np.int64), away, found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,17 +161,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "rank", "vec_id", "score"]
             )
 
-    found = candidates.join(queries, ["part", "length"]).mapInArrow(
+    found = candidates.join(queries, ["row", "column", "length"]).mapInArrow(
         compare, "query_id long, found array<struct<away: double, vec_id: long>>"
     )
     lists = found.groupBy("query_id").agg(F.collect_list("found").alias("lists"))
     return lists.mapInArrow(merge, "query_id long, rank int, vec_id long, score double")
 
 
-def _lists(best: dict[int, list]) -> pa.RecordBatch:
-    kind = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
-    rows = [[{"away": a, "vec_id": i} for a, i in found] for found in best.values()]
-    return pa.RecordBatch.from_arrays([pa.array(list(best), pa.int64()), pa.array(rows, kind)], ["query_id", "found"])
+def _lists(queries: np.ndarray, away: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    there = np.isfinite(away)
+    ends = np.concatenate([[0], np.cumsum(there.sum(axis=1))])
+    pairs = pa.StructArray.from_arrays([pa.array(away[there]), pa.array(found[there])], ["away", "vec_id"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(queries), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], ["query_id", "found"]
+    )
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
