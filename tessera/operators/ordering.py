@@ -40,3 +40,18 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
         (F.col("_off") + low + 1).alias(name), *[F.col(c) for c in df.columns]
     )
     return out
+
+
+def with_neighbour(
+    df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str], step: int, name: str
+) -> DataFrame:
+    """``df`` with ``name``, a struct of ``columns`` from the row before (``step`` -1) or after (1) of the same ``key``.
+
+    It is missing for the first or last row of a key. Like ``lag`` and ``lead``, but
+    rows are spread by ``key`` and ``order`` together, so those of a frequent key are
+    not brought into one task.
+    """
+    placed = with_global_position(df, [F.col(key), *order], "_at")
+    other = placed.select((F.col("_at") - step).alias("_at"), F.col(key).alias("_key"), F.struct(*columns).alias(name))
+    same = F.col("_key").eqNullSafe(F.col(key)) & F.col(name).isNotNull()
+    return placed.join(other, "_at", "left").select(*df.columns, F.when(same, F.col(name)).alias(name))

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from tessera.operators import changes
 from tessera.operators.changes import CHANGE_COL, MergeSpec
 from tessera.operators.dedup import latest_per_key
+from tessera.operators.ordering import with_neighbour
 from tessera.operators.snapshots import VersionedTable
+from tessera.plans.warehouse import publish_in_own_database
 from tessera.session import new_work_dir, saved
 from tessera.sources.tables import read_table
 
@@ -303,6 +305,37 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_history(_products(spark, base_dir), _updates(spark, base_dir))
 
 
+def validity_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """The states of each product with the time from which and until which each was valid.
+
+    A product's catalogue row is its first state, without a ``valid_from``. Each
+    change with an id is the whole state from ``updated_at`` on, in whatever order
+    changes arrive. Of changes at the same time, the one of the last batch counts,
+    then the greatest. A change that changes nothing starts no period.
+    """
+    state, start = PRODUCT_COLUMNS[1:], [F.col("valid_from").asc_nulls_first()]
+    changes = updates.where(F.col("product_id").isNotNull()).withColumnRenamed("updated_at", "valid_from")
+    known = products.select(*PRODUCT_COLUMNS).withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+    states = known.withColumn("batch_id", F.lit(None).cast("long")).unionByName(
+        changes.select(*PRODUCT_COLUMNS, "valid_from", "batch_id")
+    )
+    states = latest_per_key(states, ["product_id", "valid_from"], ["batch_id"])
+    compared = with_neighbour(states, "product_id", start, state, -1, "before")
+    begun = compared.where(~F.col("before").eqNullSafe(F.struct(*state))).drop("before")
+    ended = with_neighbour(begun, "product_id", start, ["valid_from"], 1, "after")
+    return ended.select("product_id", "valid_from", F.col("after.valid_from").alias("valid_to"), *state)
+
+
+def product_dimension_periods(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Write the products with their validity periods as ``table`` and read it; a second run replaces it.
+
+    A fact matches the row where ``valid_from`` is missing or not after it, and
+    ``valid_to`` is missing or after it. Without a name, the table is made in a new database.
+    """
+    periods = validity_periods(_products(spark, base_dir), _updates(spark, base_dir))
+    return publish_in_own_database(periods, "product_periods", table)
+
+
 RETENTION_EPOCH = dt.datetime(2021, 1, 1)
 
 
@@ -453,3 +486,22 @@ UNION ALL SELECT b.version, 'MERGE', b.batch_id,
        CAST(base.n + sum(b.inserted) OVER (ORDER BY b.version) AS BIGINT), b.inserted, b.updated
 FROM batches b, base
 """
+
+PRODUCT_DIMENSION_PERIODS_SQL = """
+WITH s AS (SELECT product_id, NULL::TIMESTAMP AS valid_from, 0 AS batch_id, product_name, product_category_name,
+                  product_price, status FROM products
+           UNION ALL SELECT product_id, updated_at, batch_id, product_name, product_category_name, product_price, status
+           FROM product_updates WHERE product_id IS NOT NULL),
+w AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY product_id, valid_from ORDER BY batch_id DESC,
+        product_name DESC NULLS LAST, product_category_name DESC NULLS LAST, product_price DESC NULLS LAST,
+        status DESC NULLS LAST) = 1),
+c AS (SELECT *, row_number() OVER p = 1
+        OR product_name IS DISTINCT FROM lag(product_name) OVER p
+        OR product_category_name IS DISTINCT FROM lag(product_category_name) OVER p
+        OR product_price IS DISTINCT FROM lag(product_price) OVER p OR status IS DISTINCT FROM lag(status) OVER p AS begun
+      FROM w WINDOW p AS (PARTITION BY product_id ORDER BY valid_from NULLS FIRST))
+SELECT product_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+       product_name, product_category_name, product_price, status
+FROM c WHERE begun
+"""

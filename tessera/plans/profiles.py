@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.similar_sets import most_similar
 from tessera.sources.tables import read_table
 
 
@@ -182,3 +183,26 @@ SELECT profile_id, string_split(name, ',') AS name_parts, CAST(len(string_split(
   string_split(name, ',')[1] AS first_part, string_split(name, ',')[3] AS third_part
 FROM profiles
 """
+
+
+def profiles_most_similar(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` people whose skills are most like each person's; case, spaces, order and repeats don't matter."""
+    skills = F.array_distinct(F.transform("skills", lambda s: F.lower(F.trim(s))))
+    people = _profiles(spark, base_dir).select(F.col("profile_id").alias("id"), F.filter(skills, lambda s: s != "").alias("items"))
+    return most_similar(people, k).select(
+        F.col("id").alias("profile_id"), "rank", "similar_id", F.col("shared").alias("shared_skills"), "similarity"
+    )
+
+
+PROFILES_MOST_SIMILAR_SQL = """
+WITH s AS (SELECT DISTINCT profile_id, lower(trim(s)) AS s FROM (SELECT profile_id, unnest(skills) AS s FROM profiles)
+           WHERE trim(s) <> ''),
+n AS (SELECT profile_id, count(*) AS n FROM s GROUP BY 1),
+p AS (SELECT a.profile_id, b.profile_id AS similar_id, count(*) AS shared
+      FROM s a JOIN s b ON a.s = b.s AND a.profile_id <> b.profile_id GROUP BY 1, 2),
+r AS (SELECT p.profile_id, similar_id, shared, shared / (x.n + y.n - shared) AS similarity
+      FROM p JOIN n x ON x.profile_id = p.profile_id JOIN n y ON y.profile_id = similar_id)
+SELECT profile_id, CAST(row_number() OVER (PARTITION BY profile_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, CAST(shared AS INTEGER) AS shared_skills, similarity
+FROM r QUALIFY rank <= 5
+"""

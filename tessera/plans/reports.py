@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions import exact_sum, tiered_deduction
 from tessera.operators.ordering import with_global_position
+from tessera.operators.profiling import column_profiles
 from tessera.plans.hr import distinct_employees
 from tessera.plans.shop import dedup_latest_orders
-from tessera.plans.warehouse import create_database, publish_managed
+from tessera.plans.warehouse import create_database, publish_in_own_database, publish_managed
 from tessera.session import new_work_dir, unique_name
 from tessera.sources.tables import read_table, read_tables
 
@@ -190,6 +191,75 @@ HR_REFERENCE_CHECK_SQL = " UNION ALL ".join(
     for t, c, u, k in HR_REFERENCES
 )
 
+
+
+def employees_under_pseudonyms(employees: DataFrame, dependents: DataFrame, secret: str) -> DataFrame:
+    """Employees without names, contact data and ids, with keys that still tell who reports to whom.
+
+    A key is the SHA-256 digest of ``secret``, a colon and the employee's id. Whoever
+    has the secret can work out the keys of known ids, so keep it from the readers.
+    """
+
+    def key(column: str) -> Column:
+        return F.sha2(F.concat(F.lit(f"{secret}:"), F.col(column).cast("string")), 256)
+
+    each = dependents.groupBy("employee_id").agg(F.count_distinct("dependent_id").alias("dependents"))
+    people = employees.select("employee_id", "manager_id", "hire_date", "job_id", "department_id", "salary")
+    return people.dropDuplicates(["employee_id"]).join(each, "employee_id", "left").select(
+        key("employee_id").alias("person_key"),
+        key("manager_id").alias("manager_key"),
+        F.year("hire_date").alias("hire_year"),
+        "job_id",
+        "department_id",
+        "salary",
+        F.coalesce("dependents", F.lit(0)).cast("long").alias("dependents"),
+    )
+
+
+def hr_pseudonymised_extract(
+    spark: SparkSession, base_dir: str, secret: str = "example-secret", table: str | None = None
+) -> DataFrame:
+    """Write the employees under pseudonyms as ``table`` and read it; a second run replaces it.
+
+    Rows are stored in order of their keys, so their place tells nothing about the
+    ids. Without a name, the table is made in a new database.
+    """
+    people = employees_under_pseudonyms(*read_tables(spark, base_dir, "employees", "dependents"), secret)
+    return publish_in_own_database(people.orderBy("person_key"), "employee_extract", table)
+
+
+HR_PSEUDONYMISED_EXTRACT_SQL = """
+WITH d AS (SELECT employee_id, count(DISTINCT dependent_id) AS n FROM dependents GROUP BY 1),
+e AS (SELECT DISTINCT employee_id, manager_id, hire_date, job_id, department_id, salary FROM employees)
+SELECT sha256('example-secret:' || e.employee_id) AS person_key, sha256('example-secret:' || manager_id) AS manager_key,
+       CAST(year(hire_date) AS INTEGER) AS hire_year, job_id, department_id, salary, coalesce(n, 0) AS dependents
+FROM e LEFT JOIN d ON e.employee_id = d.employee_id
+"""
+
+# --- all tables ---------------------------------------------------------------
+
+PROFILED_TABLES = [
+    "regions", "countries", "locations", "departments", "jobs", "employees", "dependents",
+    "shop_orders", "payments", "games", "products", "product_updates", "profiles",
+]
+
+
+def tables_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How filled, varied and uneven each column of the HR, shop, games, product and people tables is."""
+    return column_profiles({name: read_table(spark, base_dir, name) for name in PROFILED_TABLES})
+
+
+TABLES_PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, column_name, CAST(sum(n) AS BIGINT) AS row_count,
+       CAST(coalesce(sum(n) FILTER (v IS NULL), 0) AS BIGINT) AS nulls, count(v) AS distinct_values,
+       coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count,
+       CAST(coalesce(sum(n) FILTER (v LIKE ' %' OR v LIKE '% '), 0) AS BIGINT) AS padded
+FROM (SELECT column_name, v, count(*) AS n
+      FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {t}) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+      GROUP BY 1, 2) GROUP BY column_name"""
+    for t in PROFILED_TABLES
+)
+
 # --- shop ---------------------------------------------------------------------
 
 

@@ -32,6 +32,15 @@ def publish_managed(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def publish_in_own_database(df: DataFrame, label: str, table: str | None = None) -> DataFrame:
+    """Save ``df`` as the managed ``table`` and read it; without a name, as ``label`` in a new database."""
+    spark = df.sparkSession
+    if table is None:
+        table = f"`{create_database(spark, unique_name(label), f'{new_work_dir(spark, label)}/db')}`.{label}"
+    publish_managed(df, table)
+    return spark.table(table)
+
+
 def _same_rows(source: DataFrame, published: DataFrame) -> None:
     """Fail unless the published object has as many rows as its source."""
     there, here = published.count(), source.count()

@@ -9,10 +9,10 @@ import inspect
 
 import pytest
 
-from tessera.plans import games, hr, ingest, products, profiles, reports, shop, star, warehouse
+from tessera.plans import games, hr, ingest, planning, products, profiles, reports, shop, star, warehouse
 from tests.helpers import compare, duck_views
 
-MODULES = [games, hr, ingest, products, profiles, reports, shop, star, warehouse]
+MODULES = [games, hr, ingest, planning, products, profiles, reports, shop, star, warehouse]
 # Jobs that replay every batch of the change feed as versions; checked once on odd data.
 SLOW = {"product_as_of_version", "product_restore", "product_history"}
 ORDERED = {"games_yearly_stats", "games_segment_revenue", "games_gross_profit", "games_yearly_profit",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans.products import PRODUCT_COLUMNS, replay_catalog
 from tessera.plans.shop import dedup_latest_orders
 from tessera.streaming.orders import ORDERS_SCHEMA, stream_daily_order_counts, stream_latest_orders
+from tessera.streaming.paid_orders import PAYMENTS_SCHEMA, stream_paid_orders
 from tessera.streaming.products import UPDATES_SCHEMA, current_products, stream_product_upserts
 
 T = dt.datetime(2022, 3, 1, 10, 0)
@@ -89,3 +90,32 @@ def test_product_stream_equals_replay_in_any_arrival_order(spark, scratch):
     assert as_set(current_products(table)) == as_set(replayed.read().select(*PRODUCT_COLUMNS))
     versions = [r.version for r in table.history().collect()]
     assert versions == list(range(len(versions) - 1, -1, -1)) and len(versions) == 5
+
+
+def test_paid_orders_resume_and_match_batch(spark, scratch):
+    orders = made_up_orders()
+    rnd = random.Random(4)
+    # Some orders have several payments, some none; some payments have no order, and some come twice.
+    payments = [(f"o{i:03d}", n + 1, "voucher", 1, 0.1 * i + n) for i in range(0, 80, 2) for n in range(1 + i % 3)]
+    payments += payments[:15]
+    rnd.shuffle(payments)
+    landed, work = f"{scratch}/landing", f"{scratch}/work"
+
+    def expected(some_orders, some_payments):
+        bought, paid = {}, {}
+        for r in some_orders:
+            bought[r[0]] = min(r[3], bought.get(r[0], r[3]))
+        for p in set(some_payments):
+            paid.setdefault(p[0], []).append(p[4])
+        return {o: (t, len(paid[o]), round(sum(paid[o]), 6)) for o, t in bought.items() if o in paid}
+
+    def arrive(some_orders, some_payments, start):
+        write_parts(spark, some_orders, ORDERS_SCHEMA, f"{landed}/orders", start, 3)
+        write_parts(spark, some_payments, PAYMENTS_SCHEMA, f"{landed}/payments", start, 2)
+        rows = stream_paid_orders(spark, f"{landed}/orders/*", f"{landed}/payments/*", work, 2).collect()
+        found = {r.order_id: (r.purchase_time, r.payments, round(r.total_paid, 6)) for r in rows}
+        assert len(found) == len(rows)
+        return found
+
+    assert arrive(orders[:20], payments[:50], 0) == expected(orders[:20], payments[:50])
+    assert arrive(orders[20:], payments[50:], 3) == expected(orders, payments)
