@@ -37,7 +37,9 @@ def _ordered_by_rarity(sets: DataFrame) -> DataFrame:
 def _neighbours(wanted: DataFrame, sets: DataFrame, members: DataFrame, tenths: int, count: int) -> DataFrame:
     """Up to ``count`` nearest members for each set of ``wanted``, of those that are similar enough for the round."""
     key = _rarest("items", tenths)
-    left = wanted.select("set_id", "items", key.alias("keys")).withColumn("key", F.explode("keys"))
+    # Few rows can make many pairs, so they are spread over more tasks than their size asks for.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = wanted.repartition(tasks).select("set_id", "items", key.alias("keys")).withColumn("key", F.explode("keys"))
     right = sets.select(F.col("set_id").alias("other_id"), F.col("items").alias("other"), key.alias("other_keys"))
     right = right.withColumn("key", F.explode("other_keys"))
     shared = F.size(F.array_intersect("items", "other"))

@@ -192,7 +192,6 @@ HR_REFERENCE_CHECK_SQL = " UNION ALL ".join(
 )
 
 
-
 def employees_under_pseudonyms(employees: DataFrame, dependents: DataFrame, secret: str) -> DataFrame:
     """Employees without names, contact data and ids, with keys that still tell who reports to whom.
 
