@@ -8,11 +8,13 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from tessera.llm import language_id as L
 from tessera.llm import source_mixing as M
 from tessera.llm import toxicity as X
+from tessera.llm.piece_tokenizer import default_model
 from tessera.sources.tables import read_table
 
 EDGE = [(1, None, "x", "k"), (2, "", "x", "k"), (3, "123 -- 456", "x", "k"), (4, "of the and " * 20_000, "x", "k")]
@@ -136,6 +138,40 @@ def test_rates_meet_the_targets_and_are_not_negative(spark, small_dir):
     assert min(r.rate for r in rows) >= 0
 
 
+def test_every_labelled_text_counts_in_full(spark):
+    rnd = random.Random(6)
+    # Made-up texts; the ends of long ones have longer words than their starts.
+    texts = {d: [" ".join(rnd.choices([d, "x", "yy", "é"], k=rnd.randint(1, 9))) for _ in range(n)] for d, n in (("a", 2500), ("b", 300))}
+    texts["b"] += ["b " * 2500 + "longer " * rnd.randint(500, 900) + "end" for _ in range(20)]
+    rows = [(i, t, d) for i, (d, t) in enumerate((d, t) for d in texts for t in texts[d])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = M.fit_domains(docs.drop("domain"), docs.drop("text"), lambda words: len(words.split(" ")))
+    start = [math.log(len(texts[d]) / len(rows)) for d in "ab"]
+    for word in {w for t in texts["a"] + texts["b"] for w in t.split()}:
+        shares = [(sum(word in t.split() for t in texts[d]) + 0.5) / (len(texts[d]) + 1) for d in "ab"]
+        assert np.allclose(model.weights[word], [math.log(s / (1 - s)) / M.SOFTNESS for s in shares])
+        start = [x + math.log(1 - s) / M.SOFTNESS for x, s in zip(start, shares, strict=True)]
+    assert np.allclose(model.start, start)
+    wanted = [sum(len(t.split(" ")) for t in texts[d]) / len("".join(texts[d]).encode()) for d in "ab"]
+    assert np.allclose(model.density, wanted)
+    alone = M.fit_domains(docs, docs.limit(0), lambda words: len(words.split(" ")))
+    joined = texts["a"] + texts["b"]
+    assert alone.domains == ["all"]
+    assert np.allclose(alone.density, sum(len(t.split(" ")) for t in joined) / len("".join(joined).encode()))
+
+
+def test_tokens_of_words_are_close_to_the_librarys(spark, small_dir):
+    library = sentencepiece.SentencePieceProcessor(model_proto=default_model())
+    words = ["the", "of", " b", "🙂", "a.b\n(c)", "-]^"]
+    table = spark.createDataFrame([(w,) for w in words], "words string")
+    assert [r[0] for r in table.select(M.token_counter()).collect()] == [len(library.encode(w)) for w in words]
+    docs = read_table(spark, small_dir, "documents").where("text IS NOT NULL AND lang IS NOT NULL")
+    model = M.fit_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")), M.token_counter())
+    for domain, density in zip(model.domains, model.density, strict=True):
+        texts = [r.text for r in docs.where(F.col("lang") == domain).collect()]
+        assert abs(density / (sum(map(len, library.encode(texts))) / sum(len(t.encode()) for t in texts)) - 1) < 0.03
+
+
 def test_probabilities_and_rates_equal_a_plain_version(spark):
     rnd = random.Random(2)
     weights = {f"w{i}": [rnd.uniform(-1, 1) for _ in range(3)] for i in range(20)}
