@@ -35,6 +35,23 @@ def test_mixed_domains_get_their_shares_of_the_tokens(spark, scratch):
     assert all(abs(tokens[d] / tokens.total() - share) < 0.015 for d, share in targets.items()), tokens
 
 
+def test_mix_counts_long_texts_to_their_ends(spark, scratch):
+    rnd = random.Random(8)
+    # Made-up texts; after plain words, those of one language go on with words that take far more tokens.
+    ends = {"en": ["the", "and", "with"], "de": ["ßqx", "üxq", "qüß"]}
+    starts = {"en": ["of", "that", "this"], "de": ["der", "und", "die"]}
+    docs = []
+    for lang, size in {"en": 150, "de": 250}.items():
+        for _ in range(size):
+            docs.append((len(docs), " ".join(rnd.choices(starts[lang], k=1500) + rnd.choices(ends[lang], k=1500)), lang))
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    folder = write_tables(spark, scratch, {"labels": table.select("doc_id", F.lit(1).alias("quality"))})
+    count, tokens = sentencepiece.SentencePieceProcessor(model_proto=default_model()), Counter()
+    for row in corpus_pipeline.mix_domains(spark, table, folder).collect():
+        tokens[row.lang] += len(count.encode(row.text))
+    assert abs(tokens["en"] / tokens.total() - 0.5) < 0.04, tokens
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
