@@ -172,6 +172,14 @@ def test_tokens_of_words_are_close_to_the_librarys(spark, small_dir):
         assert abs(density / (sum(map(len, library.encode(texts))) / sum(len(t.encode()) for t in texts)) - 1) < 0.03
 
 
+def test_plans_that_count_tokens_stay_short(spark, capsys):
+    words = spark.createDataFrame([("a", "of the"), ("b", "und")], "domain string, words string")
+    counted = words.groupBy("domain").agg(F.sum(M.token_counter()))
+    assert sum(r[1] for r in counted.collect()) == 3
+    counted.explain(extended=True)
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_probabilities_and_rates_equal_a_plain_version(spark):
     rnd = random.Random(2)
     weights = {f"w{i}": [rnd.uniform(-1, 1) for _ in range(3)] for i in range(20)}
